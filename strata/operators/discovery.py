@@ -1,9 +1,11 @@
 """Distributed discovery of the paths inside JSON documents.
 
 Every row's document is walked on the executors with higher-order functions
-over its objects, emitting one (part, path, expandable) node per key. A
-single aggregation then keeps distinct paths; only that small set reaches
-the driver. Arrays are never descended into, so flattening adds no rows.
+over its objects, emitting one node per key: which part of the document it
+belongs to, its path, whether it is a non-empty object, and optionally its
+JSON type. Arrays are never entered, so the walk adds no rows beyond one per
+node. A single aggregation keeps distinct paths; only that small set ever
+reaches the driver.
 """
 
 from __future__ import annotations
@@ -18,97 +20,130 @@ from strata.functions.json import document, json_field
 ENVELOPE = 0
 PAYLOAD = 1
 
-_NODE_TYPE = "array<struct<part:int,path:array<string>,expandable:boolean>>"
+# Depth the walk goes down to when the caller sets no cap. A document nested
+# deeper makes the job fail rather than silently lose paths.
+DEFAULT_DEPTH_LIMIT = 16
 
+_NODE = "struct<part:int,path:array<string>,depth:int,branch:boolean,kind:string>"
+_NODES = f"array<{_NODE}>"
 
-def _as_object(value: Column) -> Column:
+
+def as_object(value: Column) -> Column:
+    """A VARIANT object as map<string,variant>; NULL for anything else."""
     return value.try_cast("map<string,variant>")
 
 
-def _nodes(obj: Column, prefix: Column, depth: int, cap: int, part: int,
-           ignore: Sequence[str]) -> Column:
-    """All nodes under ``obj`` (a map<string,variant>) down to depth ``cap``.
+def json_kind(value: Column) -> Column:
+    """JSON type of a VARIANT: object, array, string, number, boolean or null."""
+    scalar = F.schema_of_variant(value)
+    return (F.when(value.isNull(), F.lit(None))
+            .when(as_object(value).isNotNull(), "object")
+            .when(value.try_cast("array<variant>").isNotNull(), "array")
+            .when(scalar == "VOID", "null")
+            .when(scalar == "STRING", "string")
+            .when(scalar == "BOOLEAN", "boolean")
+            .otherwise("number"))
 
-    A node is expandable when it is a non-empty object above the cap; its
-    children are then emitted as well.
-    """
+
+def _walk(obj: Column, prefix: Column, depth: int, cap: int, part: int,
+          ignore: Sequence[str], with_kind: bool, strict: bool) -> Column:
+    """Nodes under ``obj`` (a map<string,variant>) from ``depth`` to ``cap``."""
     entries = F.map_entries(obj)
     if ignore:
         entries = F.filter(entries, lambda e: ~e["key"].isin(list(ignore)))
 
     def one(e: Column) -> Column:
         path = F.concat(prefix, F.array(e["key"]))
-        if depth >= cap:
-            return F.array(F.struct(F.lit(part).alias("part"), path.alias("path"),
-                                    F.lit(False).alias("expandable")))
-        child = _as_object(e["value"])
-        expandable = F.coalesce(F.size(child) > 0, F.lit(False))
+        child = as_object(e["value"])
+        branch = F.coalesce(F.size(child) > 0, F.lit(False))
+        if depth >= cap and strict:
+            branch = F.when(branch, F.raise_error(
+                F.lit(f"JSON nested deeper than {cap} levels; raise the depth limit")
+            ).cast("boolean")).otherwise(F.lit(False))
+        kind = json_kind(e["value"]) if with_kind else F.lit(None).cast("string")
         node = F.array(F.struct(F.lit(part).alias("part"), path.alias("path"),
-                                expandable.alias("expandable")))
-        below = _nodes(child, path, depth + 1, cap, part, ())
-        return F.concat(node, F.coalesce(below, F.array().cast(_NODE_TYPE)))
+                                F.lit(depth).alias("depth"), branch.alias("branch"),
+                                kind.alias("kind")))
+        if depth >= cap:
+            return node
+        below = _walk(child, path, depth + 1, cap, part, (), with_kind, strict)
+        return F.concat(node, F.coalesce(below, F.array().cast(_NODES)))
 
     return F.flatten(F.transform(entries, one))
 
 
-def path_nodes(doc: Column, *, payload_key: str | None, levels: int,
-               ignore: Sequence[str] = (), with_envelope: bool = True) -> Column:
+def path_nodes(doc: Column, *, payload_key: str | None, max_depth: int | None = None,
+               ignore: Sequence[str] = (), with_envelope: bool = True,
+               with_kind: bool = False) -> Column:
     """Array of nodes of one parsed document.
 
     With ``payload_key`` the document is an envelope: its other top-level
     keys are envelope nodes (part 0) and the object under ``payload_key`` is
     walked as the payload (part 1). Without it the whole document is the
-    payload.
+    payload. ``max_depth`` caps the walk; without it the walk fails on
+    documents deeper than ``DEFAULT_DEPTH_LIMIT``.
     """
     empty = F.array().cast("array<string>")
-    if payload_key is None:
-        return F.coalesce(_nodes(_as_object(doc), empty, 1, levels, PAYLOAD, ignore),
-                          F.array().cast(_NODE_TYPE))
-    payload = json_field(doc, [payload_key])
-    parts = [_nodes(_as_object(payload), empty, 1, levels, PAYLOAD, ignore)]
-    if with_envelope:
-        parts.insert(0, _nodes(_as_object(doc), empty, 1, 1, ENVELOPE,
-                               [payload_key, *ignore]))
-    parts = [F.coalesce(p, F.array().cast(_NODE_TYPE)) for p in parts]
+    cap = max_depth if max_depth is not None else DEFAULT_DEPTH_LIMIT
+    strict = max_depth is None
+    payload = doc if payload_key is None else json_field(doc, [payload_key])
+    parts = [_walk(as_object(payload), empty, 1, cap, PAYLOAD, ignore, with_kind, strict)]
+    if payload_key is not None and with_envelope:
+        parts.insert(0, _walk(as_object(doc), empty, 1, 1, ENVELOPE,
+                              [payload_key, *ignore], with_kind, False))
+    parts = [F.coalesce(p, F.array().cast(_NODES)) for p in parts]
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
+def explode_nodes(df: DataFrame, column: str, *, keep: Sequence[str] = (),
+                  **kwargs) -> DataFrame:
+    """One row per node of each document, beside the ``keep`` columns.
+
+    Node columns: part, path, depth, branch (non-empty object), kind.
+    """
+    nodes = path_nodes(document(column), **kwargs)
+    return (df.select(*keep, F.explode(nodes).alias("n"))
+            .select(*keep, "n.part", "n.path", "n.depth", "n.branch", "n.kind"))
+
+
 def discover_paths(df: DataFrame, column: str, *, payload_key: str | None = None,
                    where: Column | str | None = None, ignore: Iterable[str] = (),
-                   levels: int = 1, sample_rows: int | None = None,
+                   levels: int = 1, max_depth: int | None = None,
+                   sample_rows: int | None = None,
                    with_envelope: bool = True) -> DataFrame:
-    """Distinct leaf paths of the documents in ``column``.
-
-    Returns ``part`` (0 envelope, 1 payload) and ``path`` (array of keys).
-    A path that is a non-empty object above depth ``levels`` in any row is
-    replaced by its children; objects at the cap, arrays, empty objects and
-    scalars are leaves. ``where`` restricts the rows looked at;
-    ``sample_rows`` looks at only that many of them (the cheap mode, which
-    can miss keys).
+    """Distinct paths that flattening at ``levels`` turns into columns.
+
+    Returns ``part`` (0 envelope, 1 payload), ``path`` (array of keys),
+    ``depth`` and ``is_object`` (a non-empty object in some row). A path that
+    is a non-empty object in any row and lies above depth ``levels`` is
+    replaced by its descendants; every other path is kept, objects included.
+    ``max_depth`` caps the walk, so objects at that depth are leaves.
+    ``where`` restricts the rows looked at; ``sample_rows`` looks at only
+    that many of them (the cheap mode, which can miss keys).
     """
     if levels < 1:
         raise ValueError("levels must be at least 1")
     src = df if where is None else df.where(where)
     if sample_rows is not None:
         src = src.limit(sample_rows)
-    nodes = path_nodes(document(column), payload_key=payload_key, levels=levels,
+    nodes = path_nodes(document(column), payload_key=payload_key, max_depth=max_depth,
                        ignore=tuple(ignore), with_envelope=with_envelope)
     return (src.select(F.explode(nodes).alias("n"))
-            .select("n.part", "n.path", "n.expandable")
-            .groupBy("part", "path")
-            .agg(F.max("expandable").alias("expandable"))
-            .where(~F.col("expandable"))
-            .select("part", "path"))
+            .groupBy("n.part", "n.path")
+            .agg(F.max("n.depth").alias("depth"), F.max("n.branch").alias("is_object"))
+            .where(~(F.col("is_object") & (F.col("depth") < levels)))
+            .select("part", "path", "depth", "is_object"))
 
 
 def collect_paths(paths: DataFrame, max_paths: int = 5000) -> tuple[list[tuple[str, ...]], list[tuple[str, ...]]]:
-    """Bring discovered paths to the driver, sorted by original spelling.
+    """Bring discovered paths to the driver, sorted key by key in code-point
+    order.
 
     Returns (envelope paths, payload paths). Fails past ``max_paths``: keys
     that are data (ids used as object keys) would otherwise produce an
     unbounded number of columns.
     """
-    rows = paths.limit(max_paths + 1).collect()
+    rows = paths.select("part", "path").limit(max_paths + 1).collect()
     if len(rows) > max_paths:
         raise ValueError(f"more than {max_paths} distinct JSON paths; pass explicit paths")
     envelope = sorted(tuple(r["path"]) for r in rows if r["part"] == ENVELOPE)

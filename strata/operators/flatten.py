@@ -62,7 +62,7 @@ def project_paths(df: DataFrame, column: str, payload_paths: Sequence[Sequence[s
 
 def flatten_json(df: DataFrame, column: str, *, payload_key: str | None = None,
                  keep: Iterable[str | Column] = (), where: Column | str | None = None,
-                 ignore: Iterable[str] = (), levels: int = 1,
+                 ignore: Iterable[str] = (), levels: int = 1, max_depth: int | None = None,
                  latest_by: str | None = None,
                  paths: Sequence[str | Sequence[str]] | None = None,
                  sample_rows: int | None = None, max_paths: int = 5000) -> DataFrame:
@@ -74,7 +74,8 @@ def flatten_json(df: DataFrame, column: str, *, payload_key: str | None = None,
     - ``where``: predicate on input rows, applied to discovery and output.
     - ``ignore``: envelope keys and top-level payload keys left out, with
       their subtrees.
-    - ``levels``: depth down to which objects are replaced by their keys.
+    - ``levels``: objects above this depth are replaced by their descendants.
+    - ``max_depth``: depth at which the walk stops; objects there are leaves.
     - ``latest_by``: keep only rows of the newest UTC load day of this
       column, taken over the unfiltered input.
     - ``paths``: explicit dotted payload paths; skips discovery, envelope
@@ -91,7 +92,8 @@ def flatten_json(df: DataFrame, column: str, *, payload_key: str | None = None,
         return project_paths(selected, column, [_split(p) for p in paths],
                              payload_key=payload_key, keep=keep)
     found = discover_paths(df, column, payload_key=payload_key, where=where,
-                           ignore=ignore, levels=levels, sample_rows=sample_rows)
+                           ignore=ignore, levels=levels, max_depth=max_depth,
+                           sample_rows=sample_rows)
     envelope, payload = collect_paths(found, max_paths)
     return project_paths(selected, column, payload, payload_key=payload_key,
                          envelope_paths=envelope, keep=keep)

@@ -64,7 +64,7 @@ def bronze(raw: DataFrame, *, where: Column | None = None, ignore=(),
            sample_rows: int | None = None) -> DataFrame:
     """Newest load day of a raw feed, one string column per JSON path."""
     return flatten_json(raw, DOC, payload_key=PAYLOAD, keep=PASS_THROUGH, where=where,
-                        ignore=ignore, levels=LEVELS, latest_by=LOADED_AT,
+                        ignore=ignore, levels=LEVELS, max_depth=LEVELS, latest_by=LOADED_AT,
                         sample_rows=sample_rows)
 
 
