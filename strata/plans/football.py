@@ -44,7 +44,8 @@ PASS_THROUGH = ("run_id", LOADED_AT)
 LEVELS = 3
 
 # Match statuses the feed documents.
-MATCH_STATUSES = ("SCHEDULED", "TIMED", "IN_PLAY", "FINISHED", "POSTPONED", "CANCELLED")
+MATCH_STATUSES = ("SCHEDULED", "TIMED", "IN_PLAY", "PAUSED", "FINISHED", "POSTPONED",
+                  "SUSPENDED", "CANCELLED")
 # Documented value sets of silver columns.
 RESULTS = ("HOME_TEAM", "AWAY_TEAM", "DRAW")
 DURATIONS = ("REGULAR", "EXTRA_TIME", "PENALTY_SHOOTOUT")
@@ -64,7 +65,8 @@ def bronze(raw: DataFrame, *, where: Column | None = None, ignore=(),
            sample_rows: int | None = None) -> DataFrame:
     """Newest load day of a raw feed, one string column per JSON path."""
     return flatten_json(raw, DOC, payload_key=PAYLOAD, keep=PASS_THROUGH, where=where,
-                        ignore=ignore, levels=LEVELS, max_depth=LEVELS, latest_by=LOADED_AT,
+                        ignore=ignore, levels=LEVELS, max_depth=LEVELS,
+                        latest_by=LOADED_AT,
                         sample_rows=sample_rows)
 
 
