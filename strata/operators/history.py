@@ -54,10 +54,11 @@ def scd2_history(df: DataFrame, keys: Sequence[str], tracked: Sequence[str], ts:
                       F.row_number().over(order).alias("__rn"),
                       *[F.lag(c).over(order).alias(f"__prev_{c}") for c in tracked])
     starts = prev.where((F.col("__rn") == 1) | ~same_values(tracked))
-    versions = Window.partitionBy(*keys).orderBy(F.col(ts))
-    return (starts.select(*keys, *tracked, F.col(ts).alias(VALID_FROM))
+    versions = Window.partitionBy(*keys).orderBy(F.col("__rn"))
+    return (starts.select(*keys, *tracked, F.col(ts).alias(VALID_FROM), "__rn")
             .withColumn(VALID_TO, F.lead(VALID_FROM).over(versions))
-            .withColumn(IS_CURRENT, F.col(VALID_TO).isNull()))
+            .withColumn(IS_CURRENT, F.lead("__rn").over(versions).isNull())
+            .drop("__rn"))
 
 
 def scd2_apply_snapshot(history: DataFrame, snapshot: DataFrame, keys: Sequence[str],

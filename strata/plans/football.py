@@ -22,7 +22,9 @@ from strata.functions.scalars import (
     utc_date,
     utc_timestamp,
 )
-from strata.operators.flatten import flatten_json
+from strata.operators.flatten import flatten_json, project_paths
+from strata.operators.snapshots import filter_latest_load
+from strata.session import configure
 from strata.sources.raw import read_feed
 from strata.sources.tables import replace_table, stored_table
 
@@ -245,3 +247,84 @@ def refresh_source(spark: SparkSession, raw_dir: str) -> DataFrame:
         stored = build_silver(spark, model)
         rows.append((SILVER, table_name(SILVER, model), stored.count()))
     return spark.createDataFrame(rows, "namespace string, table_name string, row_count bigint")
+
+
+# Envelope keys and payload paths each silver model reads. Building silver
+# from these alone skips the discovery job and parses only what is used;
+# it gives the same rows and values as silver over a discovered bronze.
+SILVER_INPUTS = {
+    "matches": (("match_id", "season"),
+                ("matchday", "stage", "utcDate", "competition.id", "competition.name",
+                 "competition.code", "homeTeam.id", "homeTeam.name", "homeTeam.shortName",
+                 "homeTeam.tla", "awayTeam.id", "awayTeam.name", "awayTeam.shortName",
+                 "awayTeam.tla", "score.winner", "score.duration", "score.fullTime.home",
+                 "score.fullTime.away", "score.halfTime.home", "score.halfTime.away")),
+    "standings": (("team_id", "season", "standing_type"),
+                  ("team.name", "team.shortName", "team.tla", "position", "points",
+                   "playedGames", "won", "draw", "lost", "goalsFor", "goalsAgainst",
+                   "goalDifference", "form")),
+    "top_scorers": (("player_id", "season"),
+                    ("player.name", "player.firstName", "player.lastName",
+                     "player.dateOfBirth", "player.nationality", "player.position",
+                     "team.id", "team.name", "team.shortName", "team.tla", "goals",
+                     "assists", "penalties", "playedMatches")),
+}
+SILVER_FILTERS = {"matches": is_finished}
+
+
+def bronze_for_silver(raw: DataFrame, model: str) -> DataFrame:
+    """Newest load day of a raw feed with only the columns silver reads."""
+    envelope, payload = SILVER_INPUTS[model]
+    rows = filter_latest_load(raw, LOADED_AT)
+    if model in SILVER_FILTERS:
+        rows = rows.where(SILVER_FILTERS[model]())
+    return project_paths(rows, DOC, [tuple(p.split(".")) for p in payload],
+                         payload_key=PAYLOAD, envelope_paths=[(k,) for k in envelope],
+                         keep=PASS_THROUGH)
+
+
+def silver_from_raw(spark: SparkSession, raw_dir: str, model: str) -> DataFrame:
+    """A silver table computed lazily from its raw feed, without storing."""
+    configure(spark)
+    feed, _, build = MODELS[model]
+    return build(bronze_for_silver(read_feed(spark, raw_dir, feed), model))
+
+
+# ----- one entry point per stored table -----
+
+def bronze_matches_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build and store brz_football__matches; returns the stored table."""
+    return build_bronze(configure(spark), raw_dir, "matches")
+
+
+def bronze_standings_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return build_bronze(configure(spark), raw_dir, "standings")
+
+
+def bronze_top_scorers_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return build_bronze(configure(spark), raw_dir, "top_scorers")
+
+
+def bronze_teams_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return build_bronze(configure(spark), raw_dir, "teams")
+
+
+def bronze_competitions_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return build_bronze(configure(spark), raw_dir, "competitions")
+
+
+def silver_matches_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build and store bronze then silver matches; returns the stored silver."""
+    return build_model(configure(spark), raw_dir, "matches")
+
+
+def silver_standings_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return build_model(configure(spark), raw_dir, "standings")
+
+
+def silver_top_scorers_table(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return build_model(configure(spark), raw_dir, "top_scorers")
+
+
+def refresh_football_source(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return refresh_source(configure(spark), raw_dir)

@@ -24,13 +24,13 @@ from strata.plans.football import (
     table_name,
 )
 from strata.sources.raw import read_feed
+from strata.session import configure
 from strata.sources.tables import stored_table
 
 
 def silver(spark: SparkSession, raw_dir: str, model: str) -> DataFrame:
     """A silver table computed lazily from the raw feed, without storing it."""
-    feed, build_bronze, build_silver = football.MODELS[model]
-    return build_silver(build_bronze(read_feed(spark, raw_dir, feed)))
+    return football.silver_from_raw(spark, raw_dir, model)
 
 
 def penalty_goals_not_null(scorers: DataFrame) -> DataFrame:
@@ -147,15 +147,18 @@ def unique_matches(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def accepted_statuses(spark: SparkSession, raw_dir: str) -> DataFrame:
+    configure(spark)
     return status_accepted(read_feed(spark, raw_dir, MATCHES))
 
 
 def scorer_relationships(spark: SparkSession, raw_dir: str) -> DataFrame:
+    configure(spark)
     return scorer_team_known(silver(spark, raw_dir, "top_scorers"),
                              read_feed(spark, raw_dir, MATCHES))
 
 
 def team_names_single(spark: SparkSession, raw_dir: str) -> DataFrame:
+    configure(spark)
     return team_single_name(read_feed(spark, raw_dir, MATCHES))
 
 
@@ -181,6 +184,7 @@ def scorers_with_defaults(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def suite_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The seven source checks summarised as one pass/fail row each."""
+    configure(spark)
     matches = silver(spark, raw_dir, "matches")
     standings = silver(spark, raw_dir, "standings")
     scorers = silver(spark, raw_dir, "top_scorers")
@@ -196,9 +200,16 @@ def suite_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     })
 
 
+def outside(df: DataFrame, column: str, values) -> DataFrame:
+    """Rows whose non-NULL ``column`` is not one of ``values``."""
+    return df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
+
+
 def source_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store the silver tables, then run the source's eight data
-    tests on the stored tables."""
+    tests on the stored tables. Every failure count is of violating rows,
+    except unique_match_id, which counts repeated match ids."""
+    configure(spark)
     for model in football.MODELS:
         football.build_model(spark, raw_dir, model)
     m = stored_table(spark, SILVER, table_name(SILVER, "matches"))
@@ -209,9 +220,9 @@ def source_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
         "not_null_team_id": check_not_null(s, "team_id"),
         "not_null_player_id": check_not_null(t, "player_id"),
         "unique_match_id": check_unique(m, "match_id"),
-        "accepted_result": check_accepted_values(m, "result", RESULTS),
-        "accepted_duration": check_accepted_values(m, "match_duration", DURATIONS),
-        "accepted_standing_type": check_accepted_values(s, "standing_type", STANDING_TYPES),
+        "accepted_result": outside(m, "result", RESULTS),
+        "accepted_duration": outside(m, "match_duration", DURATIONS),
+        "accepted_standing_type": outside(s, "standing_type", STANDING_TYPES),
         "points_rule": check_business_rule(
             s, F.col("points") == 3 * F.col("won") + F.col("drawn")),
     }, name_column="test_name")

@@ -26,12 +26,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir``; a cluster names a folder every
-    executor can reach. Raises when it is unset, since a machine-local folder
-    would not survive a lost executor.
+    executor can reach. When it is unset, a ``_checkpoints`` folder under the
+    warehouse directory is used, which is where the layer tables live too.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        value = f"{warehouse.rstrip('/')}/_checkpoints"
     return value
