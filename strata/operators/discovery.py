@@ -117,12 +117,15 @@ def discover_paths(df: DataFrame, column: str, *, payload_key: str | None = None
     ``depth`` and ``is_object`` (a non-empty object in some row). A path that
     is a non-empty object in any row and lies above depth ``levels`` is
     replaced by its descendants; every other path is kept, objects included.
+    One level lists the top-level keys only.
     ``max_depth`` caps the walk, so objects at that depth are leaves.
     ``where`` restricts the rows looked at; ``sample_rows`` looks at only
     that many of them (the cheap mode, which can miss keys).
     """
     if levels < 1:
         raise ValueError("levels must be at least 1")
+    if levels == 1:
+        max_depth = 1
     src = df if where is None else df.where(where)
     if sample_rows is not None:
         src = src.limit(sample_rows)
