@@ -123,3 +123,61 @@ def team_name_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
                 F.count(F.lit(1)).alias("exact_names"),
                 F.count_distinct("normal").alias("normal_names"))
             .where(F.col("exact_names") >= 2))
+
+
+# Reference SQL (DuckDB) for the audits, over views named like the feeds.
+# UTC load day of execution_date text: offsets are converted, text without
+# one is UTC, and text must start with a date.
+_SQL_LOAD_DAY = (r"CASE WHEN regexp_matches(execution_date, '^\s*\d{4}-\d{2}-\d{2}') THEN "
+                 r"CAST(CASE WHEN regexp_matches(execution_date, '(Z|[+-]\d{2}:?\d{2})$') "
+                 r"THEN timezone('UTC', TRY_CAST(execution_date AS TIMESTAMPTZ)) "
+                 r"ELSE TRY_CAST(execution_date AS TIMESTAMP) END AS DATE) END")
+_SQL_ALL_FEEDS = " UNION ALL ".join(
+    f"SELECT '{f}' AS table_name, run_id, execution_date, data FROM {f}" for f in FEEDS)
+
+LATEST_LOAD_DATE_SQL = f"""
+WITH feeds AS ({_SQL_ALL_FEEDS}),
+dated AS (SELECT table_name, run_id, {_SQL_LOAD_DAY} AS day FROM feeds),
+newest AS (SELECT table_name, max(day) AS latest_day FROM dated GROUP BY table_name)
+SELECT n.table_name, n.latest_day, count(*) AS rows_on_day,
+       count(DISTINCT d.run_id) AS runs_on_day
+FROM newest n JOIN dated d ON d.table_name = n.table_name AND d.day = n.latest_day
+GROUP BY n.table_name, n.latest_day
+"""
+
+RAW_LOAD_AUDIT_SQL = f"""
+WITH feeds AS ({_SQL_ALL_FEEDS}),
+tagged AS (
+  SELECT table_name, run_id, execution_date, data, {_SQL_LOAD_DAY} AS day,
+         NOT coalesce(CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' END, false) AS bad
+  FROM feeds),
+distinct_pairs AS (
+  SELECT table_name, run_id, count(*) AS n
+  FROM (SELECT DISTINCT table_name, run_id, execution_date, data FROM tagged)
+  GROUP BY table_name, run_id)
+SELECT t.table_name, t.run_id, max(t.day) AS load_day, count(*) AS rows,
+       max(p.n) AS distinct_rows, count(*) - max(p.n) AS repeated_rows,
+       count(*) FILTER (WHERE t.bad) AS bad_documents,
+       count(*) FILTER (WHERE t.execution_date IS NULL) AS null_dates
+FROM tagged t JOIN distinct_pairs p ON p.table_name = t.table_name AND p.run_id = t.run_id
+GROUP BY t.table_name, t.run_id
+"""
+
+SAME_DAY_RELOADS_SQL = f"""
+WITH feeds AS ({_SQL_ALL_FEEDS}),
+dated AS (SELECT table_name, run_id, {_SQL_LOAD_DAY} AS day FROM feeds)
+SELECT table_name, day AS load_day, list_sort(list(DISTINCT run_id)) AS run_ids,
+       count(*) AS rows
+FROM dated WHERE day IS NOT NULL
+GROUP BY table_name, day
+HAVING count(DISTINCT run_id) >= 2
+"""
+
+MISSING_LOAD_DAYS_SQL = f"""
+WITH days AS (SELECT DISTINCT {_SQL_LOAD_DAY.replace('execution_date', 'm.execution_date')} AS day
+              FROM football_matches m),
+bounds AS (SELECT min(day) AS lo, max(day) AS hi FROM days)
+SELECT CAST(g.d AS DATE) AS missing_day
+FROM bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) AS g(d)
+WHERE CAST(g.d AS DATE) NOT IN (SELECT day FROM days WHERE day IS NOT NULL)
+"""

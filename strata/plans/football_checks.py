@@ -226,3 +226,14 @@ def source_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
         "points_rule": check_business_rule(
             s, F.col("points") == 3 * F.col("won") + F.col("drawn")),
     }, name_column="test_name")
+
+
+# Reference SQL (DuckDB): undocumented match statuses over the whole feed.
+ACCEPTED_STATUS_SQL = f"""
+SELECT status, count(*) AS rows
+FROM (SELECT CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT'
+                   THEN json_extract_string(data, '$.raw_json.status') END AS status
+      FROM football_matches)
+WHERE status IS NOT NULL AND status NOT IN ({", ".join(f"'{s}'" for s in MATCH_STATUSES)})
+GROUP BY status
+"""
