@@ -47,3 +47,39 @@ def stored_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
         spark.catalog.createTable(name, path=table_location(spark, namespace, table),
                                   source="parquet")
     return spark.table(name)
+
+
+def _versions(spark: SparkSession, location: str) -> list[int]:
+    """Complete versions under ``location`` (folders v=<n> with _SUCCESS)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
+                status.getPath(), "_SUCCESS")):
+            found.append(int(name[2:]))
+    return sorted(found)
+
+
+def write_version(df: DataFrame, location: str, version: int) -> None:
+    """Write ``df`` whole as version ``version`` of the table at ``location``.
+
+    Rewriting a version replaces it, so a replayed streaming batch that
+    writes its own batch id again leaves the same table.
+    """
+    df.write.mode("overwrite").parquet(f"{location.rstrip('/')}/v={version}")
+
+
+def read_version(spark: SparkSession, location: str, before: int | None = None,
+                 schema: str | None = None) -> DataFrame | None:
+    """Newest complete version of a versioned table, optionally the newest
+    one older than ``before``; None (or an empty frame of ``schema``) when
+    there is none."""
+    versions = [v for v in _versions(spark, location) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], schema) if schema else None
+    return spark.read.parquet(f"{location.rstrip('/')}/v={versions[-1]}")
