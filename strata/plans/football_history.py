@@ -241,3 +241,65 @@ def position_movements(spark: SparkSession, raw_dir: str) -> DataFrame:
         "team_id", F.col("load_ts").alias("latest_ts"),
         F.col("position").alias("latest_position"), "previous_position",
         (F.col("previous_position") - F.col("position")).alias("change"))
+
+
+def upsert_match_current_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fold every load of the match feed, in load order, into a stored
+    current-state table keyed by match id.
+
+    The observations are first written once, partitioned by their load's
+    position in load order, so each fold reads only its own load. Fold i
+    writes version i of the state: the previous version upserted with the
+    load's rows, where a row replaces the stored row of its match only if it
+    is a later observation. A stop at any point resumes from the newest
+    complete version; folding a load again rewrites the same version.
+    """
+    import hashlib
+    import os
+
+    from strata.sources.tables import read_version, write_version
+
+    configure(spark)
+    key = hashlib.sha1(os.path.abspath(raw_dir).encode()).hexdigest()[:12]
+    root = f"{checkpoint_dir(spark).rstrip('/')}/match_current_state_{key}"
+    obs = _matches(spark, raw_dir).where(F.col("match_id").isNotNull())
+    loads = obs.groupBy("run_id").agg(F.max("load_ts").alias("load_instant"))
+    order = Window.orderBy("load_instant", "run_id")
+    numbered = loads.select("run_id", F.row_number().over(order).alias("load_no"))
+    staged = f"{root}/observations"
+    if not os.path.exists(f"{staged}/_SUCCESS") and not _exists(spark, f"{staged}/_SUCCESS"):
+        (obs.join(numbered, "run_id").write.mode("overwrite").partitionBy("load_no")
+         .parquet(staged))
+    staged_obs = spark.read.parquet(staged)
+    total = staged_obs.agg(F.max("load_no")).first()[0] or 0
+    state_dir = f"{root}/state"
+    columns = ["match_id", "run_id", "load_ts", *MATCH_STATE]
+    current = read_version(spark, state_dir)
+    done = 0 if current is None else max(_complete_versions(spark, state_dir))
+    for load_no in range(done + 1, total + 1):
+        load = latest_per_key(staged_obs.where(F.col("load_no") == load_no), ["match_id"],
+                              "load_ts", "run_id", list(MATCH_STATE)).select(*columns)
+        if load_no == 1:
+            merged = load
+        else:
+            # Loads are folded in observation order, so a load's row is later
+            # than the stored row of its match unless the stored one is a
+            # later observation already (a rerun of an older load).
+            previous = spark.read.parquet(f"{state_dir}/v={load_no - 1}")
+            merged = latest_per_key(previous.unionByName(load), ["match_id"], "load_ts",
+                                    "run_id", list(MATCH_STATE)).select(*columns)
+        write_version(merged.coalesce(max(1, spark.sparkContext.defaultParallelism)),
+                      state_dir, load_no)
+    return read_version(spark, state_dir).select(*columns)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _complete_versions(spark: SparkSession, location: str) -> list[int]:
+    from strata.sources.tables import _versions
+
+    return _versions(spark, location)

@@ -66,3 +66,12 @@ def test_streams_resume_and_match_batch_results(spark):
 
     again = football_stream.stream_load_counts(spark, folder, max_files_per_trigger=1)
     assert _sorted(again) == _sorted(counts)
+
+
+def test_per_load_upsert_equals_latest_state_and_resumes(spark):
+    folder = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    for i in range(3):
+        _write_load(spark, folder, i)
+    first = football_history.upsert_match_current_state(spark, folder)
+    assert _sorted(first) == _sorted(football_history.latest_match_state(spark, folder))
+    assert _sorted(football_history.upsert_match_current_state(spark, folder)) == _sorted(first)
