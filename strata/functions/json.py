@@ -43,3 +43,18 @@ def json_scalar(variant: Column, segments: Sequence[str] = ()) -> Column:
     value = json_field(variant, segments)
     is_container = F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
     return F.when(~is_container, value.cast("string"))
+
+
+def with_document(df, column: str, keep=(), alias: str = "__doc", objects_only: bool = False):
+    """``keep`` columns plus the document of ``column`` parsed once, as
+    ``alias``.
+
+    The parse sits in a one-element generator, so later filters on the
+    parsed value cannot be pushed below it and re-parse the text; every
+    field read afterwards walks the same VARIANT. The row count is kept
+    unless ``objects_only`` drops rows whose document is not a JSON object.
+    """
+    out = df.select(*keep, F.explode(F.array(document(column))).alias(alias))
+    if objects_only:
+        out = out.where(F.col(alias).try_cast("map<string,variant>").isNotNull())
+    return out

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.json import document, json_field
+from strata.functions.json import json_field, with_document
 
 ENVELOPE = 0
 PAYLOAD = 1
@@ -101,8 +101,9 @@ def explode_nodes(df: DataFrame, column: str, *, keep: Sequence[str] = (),
 
     Node columns: part, path, depth, branch (non-empty object), kind.
     """
-    nodes = path_nodes(document(column), **kwargs)
-    return (df.select(*keep, F.explode(nodes).alias("n"))
+    parsed = with_document(df, column, keep=keep)
+    nodes = path_nodes(F.col("__doc"), **kwargs)
+    return (parsed.select(*keep, F.explode(nodes).alias("n"))
             .select(*keep, "n.part", "n.path", "n.depth", "n.branch", "n.kind"))
 
 
@@ -129,9 +130,9 @@ def discover_paths(df: DataFrame, column: str, *, payload_key: str | None = None
     src = df if where is None else df.where(where)
     if sample_rows is not None:
         src = src.limit(sample_rows)
-    nodes = path_nodes(document(column), payload_key=payload_key, max_depth=max_depth,
+    nodes = path_nodes(F.col("__doc"), payload_key=payload_key, max_depth=max_depth,
                        ignore=tuple(ignore), with_envelope=with_envelope)
-    return (src.select(F.explode(nodes).alias("n"))
+    return (with_document(src, column).select(F.explode(nodes).alias("n"))
             .groupBy("n.part", "n.path")
             .agg(F.max("n.depth").alias("depth"), F.max("n.branch").alias("is_object"))
             .where(~(F.col("is_object") & (F.col("depth") < levels)))

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.json import document, json_scalar
+from strata.functions.json import json_scalar, with_document
 from strata.operators.discovery import collect_paths, discover_paths
 from strata.operators.snapshots import filter_latest_load
 
@@ -39,8 +39,8 @@ def project_paths(df: DataFrame, column: str, payload_paths: Sequence[Sequence[s
                   keep: Iterable[str | Column] = ()) -> DataFrame:
     """One select: kept columns, then envelope scalars, then payload scalars.
 
-    The document is parsed once in a projection of its own and every column
-    reads that VARIANT.
+    The document is parsed once, behind a one-element generator, and every
+    column reads that VARIANT.
     """
     keep = [F.expr(c) if isinstance(c, str) else c for c in keep]
     keep_names = [df.select(c).columns[0] for c in keep]
@@ -50,8 +50,8 @@ def project_paths(df: DataFrame, column: str, payload_paths: Sequence[Sequence[s
     _check_names(names, keep_names + [".".join(p) for p in env] +
                  [".".join(p) for p in pay])
     tmp = "__strata_doc"
-    parsed = df.select(*[c.alias(n) for c, n in zip(keep, keep_names)],
-                       document(column).alias(tmp))
+    parsed = with_document(df.select(*[c.alias(n) for c, n in zip(keep, keep_names)], column),
+                           column, keep=keep_names, alias=tmp)
     doc = F.col(tmp)
     prefix = [] if payload_key is None else [payload_key]
     cols = [F.col(n) for n in keep_names]

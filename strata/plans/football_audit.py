@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from strata.functions.json import document, json_scalar
+from strata.functions.json import json_scalar, with_document
 from strata.functions.scalars import cast_int64
 from strata.operators.audit import missing_days, newest_load, reload_days, run_audit, split_invalid
 from strata.operators.flatten import flatten_json
@@ -95,8 +95,7 @@ def team_names(spark: SparkSession, raw_dir: str) -> DataFrame:
     doc = F.col("__doc")
 
     def pairs(feed: str, roles: list[list[str]]) -> DataFrame:
-        parsed = (read_feed(spark, raw_dir, feed).where(is_json_object(DOC))
-                  .select(document(DOC).alias("__doc")))
+        parsed = with_document(read_feed(spark, raw_dir, feed), DOC, objects_only=True)
         structs = F.array(*[F.struct(
             cast_int64(json_scalar(doc, [PAYLOAD, *r, "id"])).alias("team_id"),
             json_scalar(doc, [PAYLOAD, *r, "name"]).alias("name")) for r in roles])

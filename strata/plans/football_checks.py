@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.json import document, json_scalar
+from strata.functions.json import json_scalar, with_document
 from strata.functions.scalars import safe_divide
 from strata.operators.modelling import handle_nulls
 from strata.operators.profile import is_json_object
@@ -43,15 +43,15 @@ def match_id_unique(matches: DataFrame) -> DataFrame:
 
 
 def status_accepted(raw_matches: DataFrame) -> DataFrame:
-    statuses = raw_matches.where(is_json_object(DOC)).select(
-        json_scalar(document(DOC), [PAYLOAD, "status"]).alias("status"))
+    statuses = with_document(raw_matches, DOC, objects_only=True).select(
+        json_scalar(F.col("__doc"), [PAYLOAD, "status"]).alias("status"))
     return check_accepted_values(statuses, "status", MATCH_STATUSES)
 
 
 def match_team_names(raw_matches: DataFrame) -> DataFrame:
     """(team_id, name) of both roles of every parseable match row."""
     doc = F.col("__doc")
-    parsed = raw_matches.where(is_json_object(DOC)).select(document(DOC).alias("__doc"))
+    parsed = with_document(raw_matches, DOC, objects_only=True)
     roles = F.array(*[F.struct(
         json_scalar(doc, [PAYLOAD, role, "id"]).try_cast("long").alias("team_id"),
         json_scalar(doc, [PAYLOAD, role, "name"]).alias("name"))

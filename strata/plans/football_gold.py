@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.json import document, json_scalar
+from strata.functions.json import document, json_scalar, with_document
 from strata.functions.scalars import cast_int64, load_timestamp, safe_divide, utc_timestamp
 from strata.operators.snapshots import filter_latest_load
 from strata.plans import football
@@ -41,10 +41,11 @@ def finished_newest_day(raw: DataFrame) -> DataFrame:
     """Deduplicated finished matches of the newest load day, with the team
     attributes of both roles: the row of the latest load instant per
     match id, ties broken by the greater run id."""
-    rows = filter_latest_load(raw, LOADED_AT).where(is_finished())
+    rows = filter_latest_load(raw, LOADED_AT)
     loaded = load_timestamp(F.col(LOADED_AT), raw.schema[LOADED_AT].dataType)
-    parsed = rows.select("run_id", loaded.alias("load_ts"), document(DOC).alias("__doc"))
     doc = F.col("__doc")
+    parsed = with_document(rows.select("run_id", loaded.alias("load_ts"), DOC), DOC,
+                           keep=["run_id", "load_ts"]).where(_p(doc, "status") == "FINISHED")
     values = [
         json_scalar(doc, ["season"]).alias("season"),
         cast_int64(_p(doc, "competition", "id")).alias("competition_id"),
@@ -247,8 +248,7 @@ def approx_distinct_teams(spark: SparkSession, raw_dir: str) -> DataFrame:
     configure(spark)
     raw = read_feed(spark, raw_dir, MATCHES)
     doc = F.col("__doc")
-    parsed = raw.select(document(DOC).alias("__doc")).where(
-        doc.try_cast("map<string,variant>").isNotNull())
+    parsed = with_document(raw, DOC, objects_only=True)
     teams = F.array(*[cast_int64(_p(doc, role, "id")) for role in ("homeTeam", "awayTeam")])
     rows = parsed.select(cast_int64(_p(doc, "competition", "id")).alias("competition_id"),
                          F.explode(teams).alias("team_id"))

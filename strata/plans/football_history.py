@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.json import document, json_scalar
+from strata.functions.json import json_scalar, with_document
 from strata.functions.scalars import cast_int64, load_timestamp, utc_timestamp
 from strata.operators.history import (
     latest_per_key,
@@ -38,9 +38,9 @@ def observations(raw: DataFrame, fields: dict) -> DataFrame:
     """Parseable rows with a readable load instant: run_id, load_ts and the
     given fields, each a function of the parsed document."""
     loaded = load_timestamp(F.col(LOADED_AT), raw.schema[LOADED_AT].dataType)
-    parsed = (raw.where(is_json_object(DOC))
-              .select("run_id", loaded.alias("load_ts"), document(DOC).alias("__doc"))
-              .where(F.col("load_ts").isNotNull()))
+    parsed = with_document(raw.select("run_id", loaded.alias("load_ts"), DOC), DOC,
+                           keep=["run_id", "load_ts"], objects_only=True) \
+        .where(F.col("load_ts").isNotNull())
     doc = F.col("__doc")
     return parsed.select("run_id", "load_ts", *[f(doc).alias(n) for n, f in fields.items()])
 

@@ -7,9 +7,22 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_feed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read the raw table ``name`` stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+def read_feed(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read the raw table ``name`` stored as ``<base_dir>/<name>.parquet``.
+
+    JSON parsing dominates the cost of every job on a feed, and a small
+    feed stored as one row group is scanned by a single task. With
+    ``spread``, a scan that yields fewer partitions than the cluster has
+    cores is spread over all of them with a round-robin repartition; a
+    large feed, whose scan already yields enough partitions, is read as is
+    and never shuffled.
+    """
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_feeds(spark: SparkSession, base_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
