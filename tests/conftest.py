@@ -14,7 +14,6 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
-         .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .getOrCreate())
