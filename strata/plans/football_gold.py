@@ -338,3 +338,105 @@ def gold_metrics_for_bi(spark: SparkSession, raw_dir: str) -> DataFrame:
         stored = replace_table(df, GOLD, table_name(GOLD, name))
         rows.append((GOLD, table_name(GOLD, name), stored.count()))
     return spark.createDataFrame(rows, "namespace string, table_name string, row_count bigint")
+
+
+# Reference SQL (DuckDB) for the fact table and the reports built on it,
+# over views named like the feeds. A field is the text of a JSON scalar;
+# objects and arrays give NULL.
+def _sql_field(path: str) -> str:
+    return (f"CASE WHEN json_valid(data) THEN CASE WHEN json_type(data, '{path}') "
+            f"NOT IN ('OBJECT', 'ARRAY') THEN json_extract_string(data, '{path}') END END")
+
+
+_SQL_LOAD_TS = (r"CASE WHEN regexp_matches(execution_date, '^\s*\d{4}-\d{2}-\d{2}') THEN "
+                r"CASE WHEN regexp_matches(execution_date, '(Z|[+-]\d{2}:?\d{2})$') "
+                r"THEN timezone('UTC', TRY_CAST(execution_date AS TIMESTAMPTZ)) "
+                r"ELSE TRY_CAST(execution_date AS TIMESTAMP) END END")
+
+MATCH_FACT_SQL = f"""
+WITH dated AS (
+  SELECT run_id, data, {_SQL_LOAD_TS} AS load_ts FROM football_matches),
+newest AS (SELECT max(CAST(load_ts AS DATE)) AS day FROM dated),
+parsed AS (
+  SELECT d.run_id, d.load_ts, d.data FROM dated d, newest n
+  WHERE CAST(d.load_ts AS DATE) = n.day AND coalesce(json_valid(d.data), false)),
+rows AS (
+  SELECT CAST({_sql_field('$.match_id')} AS BIGINT) AS match_id, load_ts, run_id,
+         {_sql_field('$.season')} AS season,
+         CAST({_sql_field('$.raw_json.competition.id')} AS BIGINT) AS competition_id,
+         {_sql_field('$.raw_json.competition.type')} AS competition_type,
+         CAST({_sql_field('$.raw_json.matchday')} AS BIGINT) AS matchday,
+         timezone('UTC', CAST({_sql_field('$.raw_json.utcDate')} AS TIMESTAMPTZ)) AS match_ts,
+         CAST({_sql_field('$.raw_json.homeTeam.id')} AS BIGINT) AS home_team_id,
+         CAST({_sql_field('$.raw_json.awayTeam.id')} AS BIGINT) AS away_team_id,
+         CAST({_sql_field('$.raw_json.score.fullTime.home')} AS BIGINT) AS full_time_home,
+         CAST({_sql_field('$.raw_json.score.fullTime.away')} AS BIGINT) AS full_time_away,
+         CAST({_sql_field('$.raw_json.score.halfTime.home')} AS BIGINT) AS half_time_home,
+         CAST({_sql_field('$.raw_json.score.halfTime.away')} AS BIGINT) AS half_time_away,
+         {_sql_field('$.raw_json.score.winner')} AS result,
+         {_sql_field('$.raw_json.score.duration')} AS duration
+  FROM parsed WHERE {_sql_field('$.raw_json.status')} = 'FINISHED'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY load_ts DESC, run_id DESC,
+                               full_time_home DESC, full_time_away DESC) AS rn
+  FROM rows WHERE match_id IS NOT NULL)
+SELECT match_id, season, competition_id, competition_type, matchday, match_ts, home_team_id,
+       away_team_id, full_time_home, full_time_away, half_time_home, half_time_away, result,
+       duration
+FROM ranked WHERE rn = 1
+"""
+
+LEAGUE_TABLE_SQL = f"""
+WITH fact AS ({MATCH_FACT_SQL}),
+known AS (
+  SELECT * FROM fact
+  WHERE home_team_id IS NOT NULL AND away_team_id IS NOT NULL
+    AND full_time_home IS NOT NULL AND full_time_away IS NOT NULL),
+sides AS (
+  SELECT competition_id, season, home_team_id AS team_id, full_time_home AS gf,
+         full_time_away AS ga FROM known
+  UNION ALL
+  SELECT competition_id, season, away_team_id, full_time_away, full_time_home FROM known),
+records AS (
+  SELECT competition_id, season, team_id, count(*) AS played,
+         count(*) FILTER (WHERE gf > ga) AS won, count(*) FILTER (WHERE gf = ga) AS drawn,
+         count(*) FILTER (WHERE gf < ga) AS lost,
+         CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against
+  FROM sides GROUP BY competition_id, season, team_id)
+SELECT competition_id, season, team_id, played, won, drawn, lost, goals_for, goals_against,
+       goals_for - goals_against AS goal_difference, 3 * won + drawn AS points,
+       CAST(rank() OVER (PARTITION BY competition_id, season
+                         ORDER BY 3 * won + drawn DESC, goals_for - goals_against DESC,
+                                  goals_for DESC) AS INTEGER) AS rank
+FROM records
+"""
+
+RESULT_DISTRIBUTION_SQL = f"""
+WITH fact AS ({MATCH_FACT_SQL}),
+counts AS (
+  SELECT competition_id, season, count(*) AS matches,
+         count(*) FILTER (WHERE result = 'HOME_TEAM') AS home_wins,
+         count(*) FILTER (WHERE result = 'DRAW') AS draws,
+         count(*) FILTER (WHERE result = 'AWAY_TEAM') AS away_wins
+  FROM fact GROUP BY competition_id, season)
+SELECT competition_id, season, matches, home_wins, draws, away_wins,
+       home_wins / matches AS home_win_rate, draws / matches AS draw_rate,
+       away_wins / matches AS away_win_rate
+FROM counts
+"""
+
+HEAD_TO_HEAD_SQL = f"""
+WITH fact AS ({MATCH_FACT_SQL}),
+pairs AS (
+  SELECT least(home_team_id, away_team_id) AS team_a,
+         greatest(home_team_id, away_team_id) AS team_b,
+         CASE WHEN home_team_id <= away_team_id THEN full_time_home ELSE full_time_away END AS a,
+         CASE WHEN home_team_id <= away_team_id THEN full_time_away ELSE full_time_home END AS b
+  FROM fact
+  WHERE home_team_id IS NOT NULL AND away_team_id IS NOT NULL
+    AND full_time_home IS NOT NULL AND full_time_away IS NOT NULL)
+SELECT team_a, team_b, count(*) AS matches, count(*) FILTER (WHERE a > b) AS team_a_wins,
+       count(*) FILTER (WHERE a < b) AS team_b_wins, count(*) FILTER (WHERE a = b) AS draws,
+       CAST(sum(a) AS BIGINT) AS team_a_goals, CAST(sum(b) AS BIGINT) AS team_b_goals
+FROM pairs GROUP BY team_a, team_b
+"""
