@@ -303,3 +303,68 @@ def _complete_versions(spark: SparkSession, location: str) -> list[int]:
     from strata.sources.tables import _versions
 
     return _versions(spark, location)
+
+
+# Reference SQL (DuckDB) for queries over every load, over views named like
+# the feeds. Observations are parseable rows with a readable load instant.
+def _sql_field(path: str) -> str:
+    return (f"CASE WHEN json_valid(data) THEN CASE WHEN json_type(data, '{path}') "
+            f"NOT IN ('OBJECT', 'ARRAY') THEN json_extract_string(data, '{path}') END END")
+
+
+_SQL_OBSERVATIONS = f"""
+obs AS (
+  SELECT run_id,
+         CASE WHEN regexp_matches(execution_date, '^\\s*\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN
+           CASE WHEN regexp_matches(execution_date, '(Z|[+-]\\d{{2}}:?\\d{{2}})$')
+           THEN timezone('UTC', TRY_CAST(execution_date AS TIMESTAMPTZ))
+           ELSE TRY_CAST(execution_date AS TIMESTAMP) END END AS load_ts,
+         CAST({_sql_field('$.match_id')} AS BIGINT) AS match_id,
+         {_sql_field('$.raw_json.status')} AS status,
+         timezone('UTC', CAST({_sql_field('$.raw_json.utcDate')} AS TIMESTAMPTZ)) AS utc_ts,
+         CAST({_sql_field('$.raw_json.competition.id')} AS BIGINT) AS competition_id,
+         CAST({_sql_field('$.raw_json.homeTeam.id')} AS BIGINT) AS home_team_id,
+         CAST({_sql_field('$.raw_json.awayTeam.id')} AS BIGINT) AS away_team_id,
+         CAST({_sql_field('$.raw_json.score.fullTime.home')} AS BIGINT) AS full_time_home,
+         CAST({_sql_field('$.raw_json.score.fullTime.away')} AS BIGINT) AS full_time_away,
+         {_sql_field('$.raw_json.score.winner')} AS winner
+  FROM football_matches
+  WHERE CASE WHEN json_valid(data) THEN json_type(data) = 'OBJECT' ELSE false END),
+valid AS (SELECT * FROM obs WHERE load_ts IS NOT NULL AND match_id IS NOT NULL)
+"""
+
+MATCH_SCRAPE_COVERAGE_SQL = f"""
+WITH {_SQL_OBSERVATIONS},
+last_seen AS (
+  SELECT match_id, status AS last_status,
+         row_number() OVER (PARTITION BY match_id ORDER BY load_ts DESC, run_id DESC,
+                            status DESC NULLS LAST) AS rn
+  FROM valid)
+SELECT v.match_id, count(DISTINCT v.run_id) AS loads, min(v.load_ts) AS first_seen,
+       max(v.load_ts) AS last_seen, coalesce(bool_or(v.status = 'FINISHED'), false) AS finished_seen,
+       any_value(l.last_status) AS last_status
+FROM valid v JOIN last_seen l ON l.match_id = v.match_id AND l.rn = 1
+GROUP BY v.match_id
+"""
+
+SCORE_CORRECTIONS_SQL = f"""
+WITH {_SQL_OBSERVATIONS},
+finished AS (
+  SELECT * FROM valid
+  WHERE status = 'FINISHED' AND full_time_home IS NOT NULL AND full_time_away IS NOT NULL),
+ordered AS (
+  SELECT match_id, full_time_home, full_time_away,
+         row_number() OVER (PARTITION BY match_id ORDER BY load_ts, run_id, full_time_home,
+                            full_time_away) AS first_rn,
+         row_number() OVER (PARTITION BY match_id ORDER BY load_ts DESC, run_id DESC,
+                            full_time_home DESC, full_time_away DESC) AS last_rn
+  FROM finished),
+versions AS (
+  SELECT match_id, count(DISTINCT (full_time_home, full_time_away)) AS versions
+  FROM finished GROUP BY match_id HAVING count(DISTINCT (full_time_home, full_time_away)) >= 2)
+SELECT v.match_id, f.full_time_home AS first_home, f.full_time_away AS first_away,
+       l.full_time_home AS final_home, l.full_time_away AS final_away, v.versions
+FROM versions v
+JOIN ordered f ON f.match_id = v.match_id AND f.first_rn = 1
+JOIN ordered l ON l.match_id = v.match_id AND l.last_rn = 1
+"""
