@@ -88,7 +88,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
     raise RuntimeError("components did not converge")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
              max_iterations: int = 2000) -> DataFrame:
     """(node, score) of the weighted PageRank of ``edges`` (src, dst, weight).
 

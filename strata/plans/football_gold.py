@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.json import document, json_scalar, with_document
+from strata.functions.json import document, json_field, json_scalar, with_document
 from strata.functions.scalars import cast_int64, load_timestamp, safe_divide, utc_timestamp
 from strata.operators.snapshots import filter_latest_load
 from strata.plans import football
@@ -37,10 +37,11 @@ def _p(doc: Column, *path: str) -> Column:
     return json_scalar(doc, [PAYLOAD, *path])
 
 
-def finished_newest_day(raw: DataFrame) -> DataFrame:
+def finished_newest_day(raw: DataFrame, extra: dict | None = None) -> DataFrame:
     """Deduplicated finished matches of the newest load day, with the team
     attributes of both roles: the row of the latest load instant per
-    match id, ties broken by the greater run id."""
+    match id, ties broken by the greater run id. ``extra`` adds columns,
+    each a function of the parsed document returning an orderable value."""
     rows = filter_latest_load(raw, LOADED_AT)
     loaded = load_timestamp(F.col(LOADED_AT), raw.schema[LOADED_AT].dataType)
     doc = F.col("__doc")
@@ -64,8 +65,9 @@ def finished_newest_day(raw: DataFrame) -> DataFrame:
     roles = [_p(doc, role, attr).alias(f"{prefix}_{attr}")
              for role, prefix in (("homeTeam", "home"), ("awayTeam", "away"))
              for attr in TEAM_ATTRIBUTES]
+    more = [fn(doc).alias(name) for name, fn in (extra or {}).items()]
     typed = parsed.select(cast_int64(json_scalar(doc, ["match_id"])).alias("match_id"),
-                          "load_ts", "run_id", *values, *roles)
+                          "load_ts", "run_id", *values, *roles, *more)
     rest = [c for c in typed.columns if c not in ("match_id", "load_ts", "run_id")]
     best = F.max(F.struct("load_ts", "run_id", *rest)).alias("__best")
     return (typed.where(F.col("match_id").isNotNull()).groupBy("match_id").agg(best)
@@ -82,6 +84,33 @@ def match_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _deduplicated(spark, raw_dir).select(*FACT_COLUMNS)
 
 
+def referee_workload(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Matches officiated per referee in the deduplicated finished matches:
+    total, as main referee, and distinct competitions, with the name and
+    nationality from the official's latest match."""
+    configure(spark)
+    officials = {"referees": lambda doc: F.to_json(json_field(doc, [PAYLOAD, "referees"]))}
+    matches = finished_newest_day(read_feed(spark, raw_dir, MATCHES), extra=officials)
+    people = matches.select(
+        "match_id", "match_ts", "competition_id",
+        F.explode(F.try_parse_json("referees").try_cast("array<variant>")).alias("r"))
+    rows = people.select(
+        "match_id", "match_ts", "competition_id",
+        cast_int64(json_scalar(F.col("r"), ["id"])).alias("referee_id"),
+        json_scalar(F.col("r"), ["name"]).alias("name"),
+        json_scalar(F.col("r"), ["nationality"]).alias("nationality"),
+        json_scalar(F.col("r"), ["type"]).alias("role"))
+    return (rows.where(F.col("referee_id").isNotNull()).groupBy("referee_id").agg(
+        F.max(F.struct("match_ts", "match_id", "name", "nationality")).alias("__last"),
+        F.count_distinct("match_id").alias("matches"),
+        F.count_distinct(F.when(F.col("role") == "REFEREE", F.col("match_id")))
+        .alias("as_referee"),
+        F.count_distinct("competition_id").alias("competitions"))
+        .select("referee_id", F.col("__last.name").alias("name"),
+                F.col("__last.nationality").alias("nationality"), "matches", "as_referee",
+                "competitions"))
+
+
 def team_dimension_of(matches: DataFrame) -> DataFrame:
     """One row per team from both roles: attributes from its latest match
     (by kick-off, then match id, home before away) and its match count."""
