@@ -108,7 +108,7 @@ def explode_nodes(df: DataFrame, column: str, *, keep: Sequence[str] = (),
 
 
 def discover_paths(df: DataFrame, column: str, *, payload_key: str | None = None,
-                   where: Column | str | None = None, ignore: Iterable[str] = (),
+                   where=None, ignore: Iterable[str] = (),
                    levels: int = 1, max_depth: int | None = None,
                    sample_rows: int | None = None,
                    with_envelope: bool = True) -> DataFrame:
@@ -120,19 +120,23 @@ def discover_paths(df: DataFrame, column: str, *, payload_key: str | None = None
     replaced by its descendants; every other path is kept, objects included.
     One level lists the top-level keys only.
     ``max_depth`` caps the walk, so objects at that depth are leaves.
-    ``where`` restricts the rows looked at; ``sample_rows`` looks at only
+    ``where`` (a predicate on the input columns, or a function of the parsed
+    document) restricts the rows looked at; ``sample_rows`` looks at only
     that many of them (the cheap mode, which can miss keys).
     """
     if levels < 1:
         raise ValueError("levels must be at least 1")
     if levels == 1:
         max_depth = 1
-    src = df if where is None else df.where(where)
+    if callable(where):
+        src = with_document(df, column).where(where(F.col("__doc")))
+    else:
+        src = with_document(df if where is None else df.where(where), column)
     if sample_rows is not None:
         src = src.limit(sample_rows)
     nodes = path_nodes(F.col("__doc"), payload_key=payload_key, max_depth=max_depth,
                        ignore=tuple(ignore), with_envelope=with_envelope)
-    return (with_document(src, column).select(F.explode(nodes).alias("n"))
+    return (src.select(F.explode(nodes).alias("n"))
             .groupBy("n.part", "n.path")
             .agg(F.max("n.depth").alias("depth"), F.max("n.branch").alias("is_object"))
             .where(~(F.col("is_object") & (F.col("depth") < levels)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +36,13 @@ def _check_names(names: list[str], sources: list[str]) -> None:
 def project_paths(df: DataFrame, column: str, payload_paths: Sequence[Sequence[str]], *,
                   payload_key: str | None = None,
                   envelope_paths: Sequence[Sequence[str]] = (),
-                  keep: Iterable[str | Column] = ()) -> DataFrame:
+                  keep: Iterable[str | Column] = (),
+                  doc_where: Callable[[Column], Column] | None = None) -> DataFrame:
     """One select: kept columns, then envelope scalars, then payload scalars.
 
     The document is parsed once, behind a one-element generator, and every
-    column reads that VARIANT.
+    column reads that VARIANT. ``doc_where`` filters rows by a predicate on
+    the parsed document, so the filter reads the same VARIANT.
     """
     keep = [F.expr(c) if isinstance(c, str) else c for c in keep]
     keep_names = [df.select(c).columns[0] for c in keep]
@@ -53,6 +55,8 @@ def project_paths(df: DataFrame, column: str, payload_paths: Sequence[Sequence[s
     parsed = with_document(df.select(*[c.alias(n) for c, n in zip(keep, keep_names)], column),
                            column, keep=keep_names, alias=tmp)
     doc = F.col(tmp)
+    if doc_where is not None:
+        parsed = parsed.where(doc_where(doc))
     prefix = [] if payload_key is None else [payload_key]
     cols = [F.col(n) for n in keep_names]
     cols += [json_scalar(doc, list(p)).alias(column_name(p)) for p in env]
@@ -61,7 +65,8 @@ def project_paths(df: DataFrame, column: str, payload_paths: Sequence[Sequence[s
 
 
 def flatten_json(df: DataFrame, column: str, *, payload_key: str | None = None,
-                 keep: Iterable[str | Column] = (), where: Column | str | None = None,
+                 keep: Iterable[str | Column] = (),
+                 where: Column | str | Callable[[Column], Column] | None = None,
                  ignore: Iterable[str] = (), levels: int = 1, max_depth: int | None = None,
                  latest_by: str | None = None,
                  paths: Sequence[str | Sequence[str]] | None = None,
@@ -71,7 +76,9 @@ def flatten_json(df: DataFrame, column: str, *, payload_key: str | None = None,
     - ``payload_key``: the documents are envelopes; their other top-level
       keys become columns and the object under this key is flattened.
     - ``keep``: input columns (or SQL expressions) emitted first, unchanged.
-    - ``where``: predicate on input rows, applied to discovery and output.
+    - ``where``: predicate on input rows, applied to discovery and output;
+      either on the input columns or, as a function of the parsed document,
+      on the document itself (which then is parsed only once).
     - ``ignore``: envelope keys and top-level payload keys left out, with
       their subtrees.
     - ``levels``: objects above this depth are replaced by their descendants.
@@ -86,14 +93,15 @@ def flatten_json(df: DataFrame, column: str, *, payload_key: str | None = None,
     with no qualifying rows still yields every column.
     """
     selected = df if latest_by is None else filter_latest_load(df, latest_by)
-    if where is not None:
+    doc_where = where if callable(where) else None
+    if where is not None and doc_where is None:
         selected = selected.where(where)
     if paths is not None:
         return project_paths(selected, column, [_split(p) for p in paths],
-                             payload_key=payload_key, keep=keep)
+                             payload_key=payload_key, keep=keep, doc_where=doc_where)
     found = discover_paths(df, column, payload_key=payload_key, where=where,
                            ignore=ignore, levels=levels, max_depth=max_depth,
                            sample_rows=sample_rows)
     envelope, payload = collect_paths(found, max_paths)
     return project_paths(selected, column, payload, payload_key=payload_key,
-                         envelope_paths=envelope, keep=keep)
+                         envelope_paths=envelope, keep=keep, doc_where=doc_where)

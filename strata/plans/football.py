@@ -59,11 +59,16 @@ def payload_value(*path: str) -> Column:
     return json_scalar(document(DOC), [PAYLOAD, *path])
 
 
+def finished(doc: Column) -> Column:
+    """The parsed document's payload status is exactly FINISHED."""
+    return json_scalar(doc, [PAYLOAD, "status"]) == "FINISHED"
+
+
 def is_finished() -> Column:
     return payload_value("status") == "FINISHED"
 
 
-def bronze(raw: DataFrame, *, where: Column | None = None, ignore=(),
+def bronze(raw: DataFrame, *, where=None, ignore=(),
            sample_rows: int | None = None) -> DataFrame:
     """Newest load day of a raw feed, one string column per JSON path."""
     return flatten_json(raw, DOC, payload_key=PAYLOAD, keep=PASS_THROUGH, where=where,
@@ -74,7 +79,7 @@ def bronze(raw: DataFrame, *, where: Column | None = None, ignore=(),
 
 def bronze_matches(raw: DataFrame, sample_rows: int | None = None) -> DataFrame:
     """Finished matches of the newest load day; odds and referees left out."""
-    return bronze(raw, where=is_finished(), ignore=("odds", "referees"),
+    return bronze(raw, where=finished, ignore=("odds", "referees"),
                   sample_rows=sample_rows)
 
 
