@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.iterative import connected_components, pagerank, replay_ratings
+from strata.operators.poisson import poisson_strengths
 from strata.plans.football_gold import match_fact, scored, team_results
 
 
@@ -70,6 +71,20 @@ def team_power_rank(spark: SparkSession, raw_dir: str) -> DataFrame:
     return pagerank(edges).select(F.col("node").alias("team_id"), "score")
 
 
+def team_strength_poisson(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Attack and defence strength of every team from a Poisson goals model
+    with a home advantage, fitted to the deduplicated finished matches with
+    both teams and both scores known; attack and defence carry an L2 penalty
+    of 0.01, the overall rate ``mu`` and ``home`` none."""
+    fact = scored(match_fact(spark, raw_dir)).where(
+        F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull())
+    fit = poisson_strengths(fact, home="home_team_id", away="away_team_id",
+                            home_goals="full_time_home", away_goals="full_time_away",
+                            penalty=0.01, job="team_strength_poisson")
+    return fit.select(F.col("team").cast("bigint").alias("team_id"), "attack",
+                      F.col("defence"), "mu", "home")
+
+
 TRAIN_BEFORE = dt.datetime(2025, 3, 1)
 OUTCOMES = ("home", "draw", "away")
 

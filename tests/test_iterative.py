@@ -1,10 +1,12 @@
-"""Iterative graph jobs against plain Python versions on small graphs."""
+"""Iterative jobs against plain Python versions on small inputs."""
 
+import math
 import random
 
 import pytest
 
 from strata.operators.iterative import connected_components, pagerank, replay_ratings
+from strata.operators.poisson import poisson_strengths
 
 
 def _elo(matches):
@@ -65,3 +67,44 @@ def test_pagerank_matches_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
     for v, score in expected.items():
         assert got[v] == pytest.approx(score, rel=1e-6)
+
+
+def _penalised_gradient(matches, fit, penalty):
+    """Gradient of the penalised Poisson log-likelihood, match by match."""
+    mu, adv = next(iter(fit.values()))[2:]
+    g = {"mu": 0.0, "home": 0.0}
+    for t, (att, dfn, _, _) in fit.items():
+        g[("att", t)] = -2 * penalty * att
+        g[("def", t)] = -2 * penalty * dfn
+    for h, a, hg, ag in matches:
+        if None in (h, a, hg, ag):
+            continue
+        rh = hg - math.exp(mu + adv + fit[h][0] - fit[a][1])
+        ra = ag - math.exp(mu + fit[a][0] - fit[h][1])
+        g["mu"] += rh + ra
+        g["home"] += rh
+        g[("att", h)] += rh
+        g[("def", a)] -= rh
+        g[("att", a)] += ra
+        g[("def", h)] -= ra
+    return g
+
+
+def test_poisson_strengths_reach_the_optimum(spark):
+    # Invented results: a repeated pairing, a team meeting itself, and rows
+    # with a missing team or score that the fit must ignore.
+    matches = [(1, 2, 3, 1), (1, 2, 2, 2), (2, 3, 0, 1), (3, 1, 4, 0), (3, 4, 1, 1),
+               (4, 1, 0, 2), (4, 2, 5, 3), (2, 4, 0, 0), (4, 4, 1, 2),
+               (None, 1, 2, 0), (2, None, 1, 1), (1, 3, None, 2), (3, 2, 1, None)]
+    df = spark.createDataFrame(matches, "home bigint, away bigint, home_goals int, away_goals int")
+    fit = {r.team: (r.attack, r.defence, r.mu, r.home)
+           for r in poisson_strengths(df, penalty=0.01).collect()}
+    assert set(fit) == {1, 2, 3, 4}
+    assert len({v[2:] for v in fit.values()}) == 1
+    for value in _penalised_gradient(matches, fit, 0.01).values():
+        assert value == pytest.approx(0.0, abs=1e-7)
+
+
+def test_poisson_strengths_of_an_empty_input(spark):
+    df = spark.createDataFrame([], "home bigint, away bigint, home_goals int, away_goals int")
+    assert poisson_strengths(df).count() == 0

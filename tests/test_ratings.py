@@ -6,7 +6,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans.football_ratings import TRAIN_BEFORE, _decided, elo_ratings, predict_match_outcomes
+from strata.plans.football_gold import match_fact
+from strata.plans.football_ratings import (
+    TRAIN_BEFORE, _decided, elo_ratings, predict_match_outcomes, team_strength_poisson)
 
 SF = "sf0.01"
 
@@ -49,3 +51,26 @@ def test_elo_equals_sequential_replay(spark, data_dir):
     for team, (r, n) in got.items():
         assert r == pytest.approx(rating[team], abs=1e-6)
         assert n == played[team]
+
+
+def test_poisson_strengths_zero_the_gradient_on_the_feed(spark, data_dir):
+    raw = f"{data_dir}/{SF}"
+    rows = [(r.home_team_id, r.away_team_id, r.full_time_home, r.full_time_away)
+            for r in match_fact(spark, raw).collect()]
+    fit = {r.team_id: (r.attack, r.defence, r.mu, r.home)
+           for r in team_strength_poisson(spark, raw).collect()}
+    known = [m for m in rows if None not in m]
+    assert set(fit) == {t for m in known for t in m[:2]}
+    mu, adv = next(iter(fit.values()))[2:]
+    grad_mu = grad_home = 0.0
+    grad_att = {t: -0.02 * v[0] for t, v in fit.items()}
+    for h, a, hg, ag in known:
+        rh = hg - math.exp(mu + adv + fit[h][0] - fit[a][1])
+        ra = ag - math.exp(mu + fit[a][0] - fit[h][1])
+        grad_mu += rh + ra
+        grad_home += rh
+        grad_att[h] += rh
+        grad_att[a] += ra
+    assert grad_mu == pytest.approx(0.0, abs=1e-6)
+    assert grad_home == pytest.approx(0.0, abs=1e-6)
+    assert max(abs(v) for v in grad_att.values()) < 1e-6
