@@ -469,3 +469,66 @@ SELECT team_a, team_b, count(*) AS matches, count(*) FILTER (WHERE a > b) AS tea
        CAST(sum(a) AS BIGINT) AS team_a_goals, CAST(sum(b) AS BIGINT) AS team_b_goals
 FROM pairs GROUP BY team_a, team_b
 """
+
+# Both sides of every deduplicated match with a known score, as the team's
+# own goals for and against; shared by the per-team reports below.
+_SIDES_SQL = f"""
+fact AS ({MATCH_FACT_SQL}),
+known AS (
+  SELECT * FROM fact WHERE full_time_home IS NOT NULL AND full_time_away IS NOT NULL),
+sides AS (
+  SELECT match_id, match_ts, competition_id, competition_type, matchday,
+         home_team_id AS team_id, 'home' AS venue, full_time_home AS gf, full_time_away AS ga
+  FROM known
+  UNION ALL
+  SELECT match_id, match_ts, competition_id, competition_type, matchday,
+         away_team_id, 'away', full_time_away, full_time_home
+  FROM known)
+"""
+
+HOME_AWAY_SPLITS_SQL = f"""
+WITH {_SIDES_SQL},
+records AS (
+  SELECT team_id, venue, count(*) AS played, count(*) FILTER (WHERE gf > ga) AS won,
+         count(*) FILTER (WHERE gf = ga) AS drawn, count(*) FILTER (WHERE gf < ga) AS lost,
+         CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against
+  FROM sides WHERE team_id IS NOT NULL GROUP BY team_id, venue)
+SELECT *, 3 * won + drawn AS points, CAST(3 * won + drawn AS DOUBLE) / played AS points_per_game
+FROM records
+"""
+
+TEAM_FORM_LAST_FIVE_SQL = f"""
+WITH {_SIDES_SQL},
+ordered AS (
+  SELECT team_id, match_ts,
+         CASE WHEN gf > ga THEN 'W' WHEN gf = ga THEN 'D' ELSE 'L' END AS letter,
+         row_number() OVER (PARTITION BY team_id
+                            ORDER BY match_ts DESC NULLS LAST, match_id DESC) AS n
+  FROM sides WHERE team_id IS NOT NULL)
+SELECT team_id, string_agg(letter, '' ORDER BY n) AS form, max(match_ts) AS last_match_ts
+FROM ordered WHERE n <= 5 GROUP BY team_id
+"""
+
+GOALS_BY_MATCHDAY_SQL = f"""
+WITH fact AS ({MATCH_FACT_SQL})
+SELECT competition_id, matchday, count(*) AS matches,
+       CAST(sum(full_time_home + full_time_away) AS BIGINT) AS goals,
+       CASE WHEN count(full_time_home + full_time_away) > 0
+            THEN CAST(sum(full_time_home + full_time_away) AS DOUBLE)
+                 / count(full_time_home + full_time_away) END AS goals_per_match
+FROM fact WHERE matchday IS NOT NULL GROUP BY competition_id, matchday
+"""
+
+POINTS_PROGRESSION_SQL = f"""
+WITH {_SIDES_SQL},
+per_day AS (
+  SELECT competition_id, team_id, matchday,
+         CAST(sum(CASE WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END) AS BIGINT) AS points
+  FROM sides
+  WHERE competition_type = 'LEAGUE' AND matchday IS NOT NULL AND team_id IS NOT NULL
+  GROUP BY competition_id, team_id, matchday)
+SELECT *, CAST(sum(points) OVER (PARTITION BY competition_id, team_id ORDER BY matchday
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+          AS cumulative_points
+FROM per_day
+"""
