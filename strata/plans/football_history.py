@@ -252,7 +252,9 @@ def upsert_match_current_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     writes version i of the state: the previous version upserted with the
     load's rows, where a row replaces the stored row of its match only if it
     is a later observation. A stop at any point resumes from the newest
-    complete version; folding a load again rewrites the same version.
+    complete version; folding a load again rewrites the same version. A
+    version is removed once the next one is complete, so the stored state
+    stays the size of one version.
     """
     import hashlib
     import os
@@ -276,6 +278,7 @@ def upsert_match_current_state(spark: SparkSession, raw_dir: str) -> DataFrame:
     columns = ["match_id", "run_id", "load_ts", *MATCH_STATE]
     current = read_version(spark, state_dir)
     done = 0 if current is None else max(_complete_versions(spark, state_dir))
+    written: set[int] = set()
     for load_no in range(done + 1, total + 1):
         load = latest_per_key(staged_obs.where(F.col("load_no") == load_no), ["match_id"],
                               "load_ts", "run_id", list(MATCH_STATE)).select(*columns)
@@ -290,9 +293,21 @@ def upsert_match_current_state(spark: SparkSession, raw_dir: str) -> DataFrame:
                                     "run_id", list(MATCH_STATE)).select(*columns)
         write_version(merged.coalesce(max(1, spark.sparkContext.defaultParallelism)),
                       state_dir, load_no)
+        written.add(load_no)
+        # Only the newest version is needed to go on or to resume; the one
+        # before it is dropped once the new one is complete, if this run
+        # wrote it.
+        if load_no - 1 in written:
+            _delete(spark, f"{state_dir}/v={load_no - 1}")
     return read_version(spark, state_dir).select(*columns)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
