@@ -23,10 +23,12 @@ class Materializer:
 
     ``step`` caches a new state and frees the previous one; every
     ``write_every`` steps the state is first written to a new folder of the
-    job's scratch area and read back. Calling it writes and reads back at
-    once. A round that reads its input state k times multiplies the plan by
-    k, so ``write_every`` is kept small enough that k ** write_every stays
-    small.
+    job's scratch area and read back. Once a state is written, the state
+    written before it is no longer read by anything and is removed, so the
+    scratch area holds one state however many rounds run. Calling it writes
+    and reads back at once, and those tables are kept until ``close``. A
+    round that reads its input state k times multiplies the plan by k, so
+    ``write_every`` is kept small enough that k ** write_every stays small.
     """
 
     def __init__(self, spark: SparkSession, job: str, write_every: int = 3):
@@ -35,17 +37,38 @@ class Materializer:
         self.count = 0
         self.write_every = write_every
         self.current: DataFrame | None = None
+        self.written_state: str | None = None
 
     def __call__(self, df: DataFrame) -> DataFrame:
+        return self.spark.read.parquet(self._write(df))
+
+    def _write(self, df: DataFrame) -> str:
         self.count += 1
         path = f"{self.root}/step_{self.count:05d}"
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return path
+
+    def _delete(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+    def close(self) -> None:
+        """Remove the job's scratch area; call it only once no result reads
+        from it."""
+        if self.current is not None:
+            self.current.unpersist()
+            self.current = None
+        self._delete(self.root)
 
     def step(self, df: DataFrame) -> DataFrame:
         self.count += 1
         if self.count % self.write_every == 0:
-            df = self(df)
+            path = self._write(df)
+            df = self.spark.read.parquet(path)
+            if self.written_state is not None:
+                self._delete(self.written_state)
+            self.written_state = path
         df = df.cache()
         if self.current is not None:
             self.current.unpersist()

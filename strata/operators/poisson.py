@@ -131,6 +131,7 @@ def poisson_strengths(matches: DataFrame, *, home: str = "home", away: str = "aw
         T.StructField("defence", T.DoubleType()), T.StructField("mu", T.DoubleType()),
         T.StructField("home", T.DoubleType())])
     if not ids:
+        keep.close()
         return spark.createDataFrame([], out_schema)
     teams = len(ids)
     size = 2 + 2 * teams
@@ -199,4 +200,5 @@ def poisson_strengths(matches: DataFrame, *, home: str = "home", away: str = "aw
 
     rows = [(t, float(theta[2 + k]), float(theta[2 + teams + k]), float(theta[0]),
              float(theta[1])) for k, t in enumerate(ids)]
+    keep.close()
     return spark.createDataFrame(rows, out_schema)
