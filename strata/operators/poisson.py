@@ -52,8 +52,10 @@ def _entries(teams: int) -> F.Column:
 
     Entry (-1, -1) is the log-likelihood (without the constant factorial
     terms), (i, -1) the gradient at parameter i and (i, j) the Fisher
-    information. Parameter 0 is mu, 1 home advantage, 2 + k the attack and
-    2 + teams + k the defence of the team with index k.
+    information; the matrix is symmetric, so each pair emits one triangle
+    and the reader adds the off-diagonal entries at (j, i) too. Parameter 0
+    is mu, 1 home advantage, 2 + k the attack and 2 + teams + k the defence
+    of the team with index k.
     """
     mu, adv = F.col("mu"), F.col("adv")
     eta_h = mu + adv + F.col("att_h") - F.col("def_a")
@@ -76,8 +78,8 @@ def _entries(teams: int) -> F.Column:
         out.append(entry(idx, -1, res * sign))
     for support, rate in (([(0, 1), (1, 1), (att_h, 1), (def_a, -1)], rate_h),
                           ([(0, 1), (att_a, 1), (def_h, -1)], rate_a)):
-        for i, si in support:
-            for j, sj in support:
+        for pos, (i, si) in enumerate(support):
+            for j, sj in support[pos:]:
                 out.append(entry(i, j, rate * (si * sj)))
     return F.array(*out)
 
@@ -178,10 +180,11 @@ def poisson_strengths(matches: DataFrame, *, home: str = "home", away: str = "aw
         np.add.at(grad, i[g], v[g])
         grad -= 2 * penalty * penalised * theta
         h = (i >= 0) & (j >= 0)
+        off = h & (i != j)
         diag = np.arange(size)[penalised > 0]
-        info_i = np.r_[i[h], diag]
-        info_j = np.r_[j[h], diag]
-        info_v = np.r_[v[h], np.full(diag.shape[0], 2 * penalty)]
+        info_i = np.r_[i[h], j[off], diag]
+        info_j = np.r_[j[h], i[off], diag]
+        info_v = np.r_[v[h], v[off], np.full(diag.shape[0], 2 * penalty)]
         return objective, grad, (info_i, info_j, info_v)
 
     objective, grad, info = evaluate(theta)
