@@ -1,11 +1,13 @@
 """Iterative jobs against plain Python versions on small inputs."""
 
 import math
+import os
 import random
 
 import pytest
 
-from strata.operators.iterative import connected_components, pagerank, replay_ratings
+from strata.operators.iterative import (
+    Materializer, connected_components, pagerank, replay_ratings)
 from strata.operators.poisson import poisson_strengths
 
 
@@ -108,3 +110,19 @@ def test_poisson_strengths_reach_the_optimum(spark):
 def test_poisson_strengths_of_an_empty_input(spark):
     df = spark.createDataFrame([], "home bigint, away bigint, home_goals int, away_goals int")
     assert poisson_strengths(df).count() == 0
+
+
+def test_materializer_keeps_one_written_state(spark):
+    keep = Materializer(spark, "cleanup_check", write_every=1)
+    base = keep(spark.range(10).withColumnRenamed("id", "x"))
+    state = base
+    for _ in range(5):
+        state = keep.step(state.select((state.x + 1).alias("x")))
+    assert sorted(r.x for r in state.collect()) == list(range(5, 15))
+    # The table written directly stays; of the five written states only the
+    # newest is left.
+    folders = sorted(os.listdir(keep.root))
+    assert len(folders) == 2 and folders[0] == "step_00001"
+    assert f"{keep.root}/{folders[1]}" == keep.written_state
+    keep.close()
+    assert not os.path.exists(keep.root)
