@@ -26,11 +26,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm import words
+from strata.llm import packing, words
 
 BLOCK_BYTES = 2 << 20
 NO_ID = np.iinfo(np.int64).max
-_ENTRIES = "bucket long, block long, entries binary"
 _ANSWERS = "block long, kind int, answers binary"
 
 
@@ -122,43 +121,6 @@ def read_slices(docs: pa.Table, windows: Windows) -> Iterator[Slice]:
                     run_first, run_last, anchors, contexts, ids[low:high][doc_of])
 
 
-def _pack(*columns: np.ndarray) -> bytes:
-    """Columns of unsigned numbers, the ones after the first in as few bytes as they need."""
-    arrays = [np.ascontiguousarray(c, np.uint64) for c in columns]
-    kinds = [np.min_scalar_type(int(a.max()) if len(a) else 0) for a in arrays]
-    head = np.array([len(arrays[0]), *(k.itemsize for k in kinds)], np.int64)
-    return b"".join([head.tobytes(), *(a.astype(k).tobytes() for a, k in zip(arrays, kinds))])
-
-
-def _unpack(packed: bytes, columns: int) -> list[np.ndarray]:
-    head = np.frombuffer(packed, np.int64, columns + 1)
-    out, at = [], head.nbytes
-    for width in head[1:]:
-        out.append(np.frombuffer(packed, f"u{width}", int(head[0]), at).astype(np.uint64))
-        at += int(head[0] * width)
-    return out
-
-
-def _gather(table: pa.Table, column: str, columns: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """All packed rows of a table as one set of columns, and the row of each entry."""
-    parts = [_unpack(x.as_buffer(), columns) for x in table.column(column)]
-    if not parts:
-        return [np.zeros(0, np.uint64)] * columns, np.zeros(0, np.int64)
-    rows = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
-    return [np.concatenate(c) for c in zip(*parts)], rows
-
-
-def _groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort order by the keys, first place of each group in it, group of each sorted row."""
-    order = np.lexsort(keys[::-1]) if len(keys) > 1 else np.argsort(keys[0], kind="stable")
-    new = np.zeros(len(order), bool)
-    new[:1] = True
-    for key in keys:
-        ordered = key[order]
-        new[1:] |= ordered[1:] != ordered[:-1]
-    return order, np.flatnonzero(new), np.cumsum(new) - 1
-
-
 def _combine(values: np.ndarray, firsts: np.ndarray, windows: Windows) -> np.ndarray:
     """Smallest document id of each group, or its number of places, of which two are enough."""
     if not len(firsts):
@@ -172,22 +134,11 @@ def _own_values(part: Slice, windows: Windows) -> np.ndarray:
     return part.run_docs.astype(np.uint64) if windows.first_stays else np.ones(len(part.run_docs), np.uint64)
 
 
-def _send(block: int, buckets: int, key: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    """One row per bucket of keys."""
-    bucket = (key >> np.uint64(20)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    bounds = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-    used = np.flatnonzero(np.diff(bounds))
-    packed = [_pack(*(c[order[bounds[b]:bounds[b + 1]]] for c in (key, *columns))) for b in used]
-    return pa.table({"bucket": pa.array(used, pa.int64()), "block": pa.array([block] * len(used), pa.int64()),
-                     "entries": pa.array(packed, pa.binary())})
-
-
 def _answer(blocks: np.ndarray, kind: int, *columns: np.ndarray) -> pa.Table:
     """One row per block that gets answers."""
-    order, firsts, _ = _groups(blocks)
+    order, firsts, _ = packing.groups(blocks)
     bounds = np.append(firsts, len(order))
-    packed = [_pack(*(c[order[a:b]] for c in columns)) for a, b in zip(bounds[:-1], bounds[1:])]
+    packed = [packing.pack(*(c[order[a:b]] for c in columns)) for a, b in zip(bounds[:-1], bounds[1:])]
     return pa.table({"block": pa.array(blocks[order[firsts]], pa.int64()),
                      "kind": pa.array([kind] * len(packed), pa.int32()), "answers": pa.array(packed, pa.binary())})
 
@@ -196,10 +147,10 @@ def _runs_of_block(windows: Windows, buckets: int) -> Callable:
     def send(key, docs):
         found = [(p.anchors, p.contexts, _own_values(p, windows)) for p in read_slices(docs, windows)]
         anchors, contexts, values = (np.concatenate(c) for c in zip(*found))
-        order, firsts, _ = _groups(run_keys(anchors, contexts))
+        order, firsts, _ = packing.groups(run_keys(anchors, contexts))
         values = _combine(values[order], firsts, windows)
         kept = order[firsts]
-        return _send(key[0].as_py(), buckets, anchors[kept], contexts[kept], values)
+        return packing.send(key[0].as_py(), buckets, anchors[kept], contexts[kept], values)
     return send
 
 
@@ -208,9 +159,9 @@ _SETTLED, _ASKED, _WINDOW = 0, 1, 2
 
 def _settle_runs(windows: Windows) -> Callable:
     def settle(table):
-        (anchors, contexts, values), rows = _gather(table, "entries", 3)
+        (anchors, contexts, values), rows = packing.gather(table, "entries", 3)
         blocks = table.column("block").to_numpy()[rows]
-        order, firsts, group = _groups(anchors, contexts)
+        order, firsts, group = packing.groups(anchors, contexts)
         anchors, contexts, values, blocks = anchors[order], contexts[order], values[order], blocks[order]
         total = _combine(values, firsts, windows)
         keys = run_keys(anchors, contexts)
@@ -234,7 +185,7 @@ def _settle_runs(windows: Windows) -> Callable:
 def _answers_of(table: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys of one kind with their values."""
     chosen = table.filter(pc.equal(table.column("kind"), kind))
-    (keys, values), _ = _gather(chosen, "answers", 2)
+    (keys, values), _ = packing.gather(chosen, "answers", 2)
     keys, places = np.unique(keys, return_index=True)
     return keys, values[places]
 
@@ -272,19 +223,19 @@ def _windows_of_block(windows: Windows, buckets: int) -> Callable:
             found.append((words.span_hashes(part.sums, place, place + windows.size),
                           value[runs][owner], keys[runs][owner]))
         hashes, values, keys = (np.concatenate(c) for c in zip(*found))
-        order, firsts, _ = _groups(hashes, keys)
+        order, firsts, _ = packing.groups(hashes, keys)
         hashes, values = hashes[order[firsts]], values[order[firsts]]
-        order, firsts, _ = _groups(hashes)
+        order, firsts, _ = packing.groups(hashes)
         values = values[order]
         most = np.maximum.reduceat(values, firsts) if len(firsts) else values
-        return _send(key[0].as_py(), buckets, hashes[order[firsts]], _combine(values, firsts, windows), most)
+        return packing.send(key[0].as_py(), buckets, hashes[order[firsts]], _combine(values, firsts, windows), most)
     return send
 
 
 def _settle_windows(windows: Windows) -> Callable:
     def settle(table):
-        (hashes, values, most), rows = _gather(table, "entries", 3)
-        order, firsts, group = _groups(hashes)
+        (hashes, values, most), rows = packing.gather(table, "entries", 3)
+        order, firsts, group = packing.groups(hashes)
         total = _combine(values[order], firsts, windows)[group]
         told = most[order] > total if windows.first_stays else total > 1
         return _answer(table.column("block").to_numpy()[rows][order][told], _WINDOW, hashes[order][told], total[told])
@@ -320,7 +271,7 @@ def _mark_block(windows: Windows, report: Callable) -> Callable:
         if not parts:
             return report([], [])
         keys = np.concatenate([p.keys for p in parts])
-        order, firsts, _ = _groups(keys)
+        order, firsts, _ = packing.groups(keys)
         values = np.concatenate([_own_values(p, windows) for p in parts])
         own = keys[order[firsts]], _combine(values[order], firsts, windows)
         settled, single = _answers_of(answers, _SETTLED), _answers_of(answers, _WINDOW)
@@ -339,8 +290,8 @@ def report_repeats(docs: DataFrame, windows: Windows, report: Callable, schema:
     buckets = max(1, blocks // 2)
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
     by_block = dealt.groupBy("block")
-    runs = (by_block.applyInArrow(_runs_of_block(windows, buckets), _ENTRIES)
+    runs = (by_block.applyInArrow(_runs_of_block(windows, buckets), packing.ENTRIES)
             .groupBy("bucket").applyInArrow(_settle_runs(windows), _ANSWERS))
-    single = (by_block.cogroup(runs.groupBy("block")).applyInArrow(_windows_of_block(windows, buckets), _ENTRIES)
+    single = (by_block.cogroup(runs.groupBy("block")).applyInArrow(_windows_of_block(windows, buckets), packing.ENTRIES)
               .groupBy("bucket").applyInArrow(_settle_windows(windows), _ANSWERS))
     return by_block.cogroup(runs.unionByName(single).groupBy("block")).applyInArrow(_mark_block(windows, report), schema)
