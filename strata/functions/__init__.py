@@ -1,6 +1,6 @@
 """Column -> Column functions built from Spark's own expressions."""
 
-from strata.functions.json import document, json_field, json_scalar, json_path
+from strata.functions.json import document, json_field, json_scalar
 from strata.functions.scalars import (
     cast_int64,
     int_difference,
@@ -18,7 +18,6 @@ __all__ = [
     "document",
     "json_field",
     "json_scalar",
-    "json_path",
     "cast_int64",
     "int_difference",
     "load_day",

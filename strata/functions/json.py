@@ -6,6 +6,7 @@ lookup is a binary path walk on that value instead of a new text parse.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -17,21 +18,29 @@ def document(col: Column | str) -> Column:
     return F.try_parse_json(F.col(col) if isinstance(col, str) else col)
 
 
-def json_path(segments: Sequence[str]) -> str:
-    """Render path segments as a JSON path that tolerates dots and spaces."""
-    parts = []
-    for seg in segments:
-        if '"' in seg or "\\" in seg:
-            raise ValueError(f"JSON key {seg!r} cannot be addressed by path")
-        parts.append(f'["{seg}"]')
-    return "$" + "".join(parts)
+# Characters that a key inside a JSON path must not hold.
+_NOT_IN_PATHS = re.compile(r'["\\?]')
 
 
-def json_field(variant: Column, segments: Sequence[str]) -> Column:
-    """Sub-value of a VARIANT at a path; NULL when the path is missing."""
+def _at(variant: Column, segments: Sequence[str]) -> Column:
     if not segments:
         return variant
-    return F.try_variant_get(variant, json_path(segments), "variant")
+    return F.try_variant_get(variant, "$" + "".join(f'["{s}"]' for s in segments), "variant")
+
+
+def json_field(variant: Column, segments: Sequence[str]) -> Column:
+    """Sub-value of a VARIANT at a path; NULL when the path is missing.
+
+    A key that no JSON path can name is looked up in the object as a map.
+    """
+    plain: list[str] = []
+    for seg in segments:
+        if seg and not _NOT_IN_PATHS.search(seg):
+            plain.append(seg)
+            continue
+        variant = F.try_element_at(_at(variant, plain).try_cast("map<string,variant>"), F.lit(seg))
+        plain = []
+    return _at(variant, plain)
 
 
 def json_scalar(variant: Column, segments: Sequence[str] = ()) -> Column:

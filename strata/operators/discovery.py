@@ -15,14 +15,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.json import json_field, with_document
+from strata.functions.json import document, json_field, with_document
 
 ENVELOPE = 0
 PAYLOAD = 1
 
-# Depth the walk goes down to when the caller sets no cap. A document nested
-# deeper makes the job fail rather than silently lose paths.
-DEFAULT_DEPTH_LIMIT = 16
+# Depth the walk goes down to before it looks for documents nested deeper.
+FIRST_DEPTH = 16
 
 _NODE = "struct<part:int,path:array<string>,depth:int,branch:boolean,kind:string>"
 _NODES = f"array<{_NODE}>"
@@ -45,8 +44,30 @@ def json_kind(value: Column) -> Column:
             .otherwise("number"))
 
 
+def _holds_object(value: Column, depth: int) -> Column:
+    """Whether an object lies ``depth`` keys below ``value``."""
+    if depth == 0:
+        return as_object(value).isNotNull()
+    return F.exists(F.map_values(as_object(value)), lambda v: _holds_object(v, depth - 1))
+
+
+def nesting_depth(df: DataFrame, column: str) -> int:
+    """A depth that no object in the documents exceeds.
+
+    Doubles the depth until no document goes deeper. A text is parsed for this
+    only if it has more opening braces than the depth under test.
+    """
+    depth = FIRST_DEPTH
+    braces = F.length(column) - F.length(F.replace(F.col(column), F.lit("{")))
+    while True:
+        deep = df.where(braces > depth).select(document(column).alias("__doc"))
+        if deep.where(_holds_object(F.col("__doc"), depth)).isEmpty():
+            return depth
+        depth *= 2
+
+
 def _walk(obj: Column, prefix: Column, depth: int, cap: int, part: int,
-          ignore: Sequence[str], with_kind: bool, strict: bool) -> Column:
+          ignore: Sequence[str], with_kind: bool) -> Column:
     """Nodes under ``obj`` (a map<string,variant>) from ``depth`` to ``cap``."""
     entries = F.map_entries(obj)
     if ignore:
@@ -56,53 +77,52 @@ def _walk(obj: Column, prefix: Column, depth: int, cap: int, part: int,
         path = F.concat(prefix, F.array(e["key"]))
         child = as_object(e["value"])
         branch = F.coalesce(F.size(child) > 0, F.lit(False))
-        if depth >= cap and strict:
-            branch = F.when(branch, F.raise_error(
-                F.lit(f"JSON nested deeper than {cap} levels; raise the depth limit")
-            ).cast("boolean")).otherwise(F.lit(False))
         kind = json_kind(e["value"]) if with_kind else F.lit(None).cast("string")
         node = F.array(F.struct(F.lit(part).alias("part"), path.alias("path"),
                                 F.lit(depth).alias("depth"), branch.alias("branch"),
                                 kind.alias("kind")))
         if depth >= cap:
             return node
-        below = _walk(child, path, depth + 1, cap, part, (), with_kind, strict)
+        below = _walk(child, path, depth + 1, cap, part, (), with_kind)
         return F.concat(node, F.coalesce(below, F.array().cast(_NODES)))
 
     return F.flatten(F.transform(entries, one))
 
 
-def path_nodes(doc: Column, *, payload_key: str | None, max_depth: int | None = None,
+def path_nodes(doc: Column, *, payload_key: str | None, max_depth: int,
                ignore: Sequence[str] = (), with_envelope: bool = True,
-               with_kind: bool = False) -> Column:
+               with_kind: bool = False, with_root: bool = False) -> Column:
     """Array of nodes of one parsed document.
 
     With ``payload_key`` the document is an envelope: its other top-level
     keys are envelope nodes (part 0) and the object under ``payload_key`` is
     walked as the payload (part 1). Without it the whole document is the
-    payload. ``max_depth`` caps the walk; without it the walk fails on
-    documents deeper than ``DEFAULT_DEPTH_LIMIT``.
+    payload. The walk stops at ``max_depth``. ``with_root`` adds a payload
+    node with an empty path for every document that is an object.
     """
     empty = F.array().cast("array<string>")
-    cap = max_depth if max_depth is not None else DEFAULT_DEPTH_LIMIT
-    strict = max_depth is None
     payload = doc if payload_key is None else json_field(doc, [payload_key])
-    parts = [_walk(as_object(payload), empty, 1, cap, PAYLOAD, ignore, with_kind, strict)]
+    parts = [_walk(as_object(payload), empty, 1, max_depth, PAYLOAD, ignore, with_kind)]
     if payload_key is not None and with_envelope:
         parts.insert(0, _walk(as_object(doc), empty, 1, 1, ENVELOPE,
-                              [payload_key, *ignore], with_kind, False))
+                              [payload_key, *ignore], with_kind))
+    if with_root:
+        root = F.struct(F.lit(PAYLOAD).alias("part"), empty.alias("path"), F.lit(0).alias("depth"),
+                        F.lit(True).alias("branch"), F.lit(None).cast("string").alias("kind"))
+        parts.append(F.when(as_object(doc).isNotNull(), F.array(root)))
     parts = [F.coalesce(p, F.array().cast(_NODES)) for p in parts]
     return F.concat(*parts) if len(parts) > 1 else parts[0]
 
 
 def explode_nodes(df: DataFrame, column: str, *, keep: Sequence[str] = (),
-                  **kwargs) -> DataFrame:
+                  max_depth: int | None = None, **kwargs) -> DataFrame:
     """One row per node of each document, beside the ``keep`` columns.
 
-    Node columns: part, path, depth, branch (non-empty object), kind.
+    Node columns: part, path, depth, branch (non-empty object), kind. Without
+    ``max_depth`` every document is walked to its end.
     """
     parsed = with_document(df, column, keep=keep)
-    nodes = path_nodes(F.col("__doc"), **kwargs)
+    nodes = path_nodes(F.col("__doc"), max_depth=max_depth or nesting_depth(df, column), **kwargs)
     return (parsed.select(*keep, F.explode(nodes).alias("n"))
             .select(*keep, "n.part", "n.path", "n.depth", "n.branch", "n.kind"))
 
@@ -119,7 +139,8 @@ def discover_paths(df: DataFrame, column: str, *, payload_key: str | None = None
     is a non-empty object in any row and lies above depth ``levels`` is
     replaced by its descendants; every other path is kept, objects included.
     One level lists the top-level keys only.
-    ``max_depth`` caps the walk, so objects at that depth are leaves.
+    Envelope keys are always kept, whatever they hold.
+    ``max_depth`` ends the walk, so objects at that depth are leaves.
     ``where`` (a predicate on the input columns, or a function of the parsed
     document) restricts the rows looked at; ``sample_rows`` looks at only
     that many of them (the cheap mode, which can miss keys).
@@ -128,6 +149,9 @@ def discover_paths(df: DataFrame, column: str, *, payload_key: str | None = None
         raise ValueError("levels must be at least 1")
     if levels == 1:
         max_depth = 1
+    elif max_depth is None:
+        max_depth = nesting_depth(df, column)
+    expanded = F.col("is_object") & (F.col("part") == PAYLOAD) & (F.col("depth") < min(levels, max_depth))
     if callable(where):
         src = with_document(df, column).where(where(F.col("__doc")))
     else:
@@ -139,20 +163,22 @@ def discover_paths(df: DataFrame, column: str, *, payload_key: str | None = None
     return (src.select(F.explode(nodes).alias("n"))
             .groupBy("n.part", "n.path")
             .agg(F.max("n.depth").alias("depth"), F.max("n.branch").alias("is_object"))
-            .where(~(F.col("is_object") & (F.col("depth") < levels)))
+            .where(~expanded)
             .select("part", "path", "depth", "is_object"))
 
 
-def collect_paths(paths: DataFrame, max_paths: int = 5000) -> tuple[list[tuple[str, ...]], list[tuple[str, ...]]]:
+def collect_paths(paths: DataFrame, max_paths: int | None = None
+                  ) -> tuple[list[tuple[str, ...]], list[tuple[str, ...]]]:
     """Bring discovered paths to the driver, sorted key by key in code-point
     order.
 
-    Returns (envelope paths, payload paths). Fails past ``max_paths``: keys
-    that are data (ids used as object keys) would otherwise produce an
-    unbounded number of columns.
+    Returns (envelope paths, payload paths), which become the columns of one
+    projection. With ``max_paths`` more paths than that fail, for feeds in
+    which ids serve as object keys.
     """
-    rows = paths.select("part", "path").limit(max_paths + 1).collect()
-    if len(rows) > max_paths:
+    chosen = paths.select("part", "path")
+    rows = (chosen if max_paths is None else chosen.limit(max_paths + 1)).collect()
+    if max_paths is not None and len(rows) > max_paths:
         raise ValueError(f"more than {max_paths} distinct JSON paths; pass explicit paths")
     envelope = sorted(tuple(r["path"]) for r in rows if r["part"] == ENVELOPE)
     payload = sorted(tuple(r["path"]) for r in rows if r["part"] == PAYLOAD)

@@ -16,9 +16,10 @@ _SEPARATORS = re.compile(r"[ \-]")
 
 
 def column_name(path: Sequence[str]) -> str:
-    """Output name of a path: lower case, segments joined by ``__``, spaces
-    and dashes turned into ``_``. Camel case is not split."""
-    return "__".join(_SEPARATORS.sub("_", seg.lower()) for seg in path)
+    """Output name of a path: lower case, segments joined by ``__`` (which also
+    stands for a dot inside a key), spaces and dashes turned into ``_``. Camel
+    case is not split."""
+    return _SEPARATORS.sub("_", ".".join(path).lower()).replace(".", "__")
 
 
 def _split(path: str | Sequence[str]) -> tuple[str, ...]:
@@ -70,7 +71,7 @@ def flatten_json(df: DataFrame, column: str, *, payload_key: str | None = None,
                  ignore: Iterable[str] = (), levels: int = 1, max_depth: int | None = None,
                  latest_by: str | None = None,
                  paths: Sequence[str | Sequence[str]] | None = None,
-                 sample_rows: int | None = None, max_paths: int = 5000) -> DataFrame:
+                 sample_rows: int | None = None, max_paths: int | None = None) -> DataFrame:
     """Flatten the JSON documents in ``column`` into string columns.
 
     - ``payload_key``: the documents are envelopes; their other top-level
@@ -88,6 +89,7 @@ def flatten_json(df: DataFrame, column: str, *, payload_key: str | None = None,
     - ``paths``: explicit dotted payload paths; skips discovery, envelope
       columns and ``ignore``.
     - ``sample_rows``: discover from that many qualifying rows only.
+    - ``max_paths``: fail if discovery finds more paths than this.
 
     Discovery runs over all qualifying rows before the day filter, so a day
     with no qualifying rows still yields every column.

@@ -1,11 +1,10 @@
 """Iterative jobs over graphs of keys: connected components, PageRank and
 sequential rating replays.
 
-Each iteration is a join and an aggregation planned by Spark. The state
-that carries from one iteration to the next (one row per node) is cached
-each round and written to a fresh folder under the checkpoint directory
-every few rounds and read back, which cuts the lineage: a lost executor
-only recomputes the rounds since the last write, and plans stay small.
+Each iteration is a join and an aggregation planned by Spark. The state that
+carries from one iteration to the next (one row per node) is written to shared
+storage and read back, so every state is computed once, plans stay small and a
+lost executor costs no more than the current iteration.
 """
 
 from __future__ import annotations
@@ -19,28 +18,18 @@ from strata.session import checkpoint_dir
 
 
 class Materializer:
-    """Keeps the states of one iterative job.
-
-    ``step`` caches a new state and frees the previous one; every
-    ``write_every`` steps the state is first written to a new folder of the
-    job's scratch area and read back. Once a state is written, the state
-    written before it is no longer read by anything and is removed, so the
-    scratch area holds one state however many rounds run. Calling it writes
-    and reads back at once, and those tables are kept until ``close``. A
-    round that reads its input state k times multiplies the plan by k, so
-    ``write_every`` is kept small enough that k ** write_every stays small.
+    """Scratch tables of one iterative job, in a folder of their own.
+
+    Calling it writes a table and reads it back. ``step`` does the same for a
+    state that replaces the one before it, which is then removed. ``finish``
+    hands the result to Spark's own checkpoints and removes the folder.
     """
 
-    def __init__(self, spark: SparkSession, job: str, write_every: int = 3):
+    def __init__(self, spark: SparkSession, job: str):
         self.spark = spark
         self.root = f"{checkpoint_dir(spark).rstrip('/')}/{job}_{uuid.uuid4().hex}"
         self.count = 0
-        self.write_every = write_every
-        self.current: DataFrame | None = None
-        self.written_state: str | None = None
-
-    def __call__(self, df: DataFrame) -> DataFrame:
-        return self.spark.read.parquet(self._write(df))
+        self.states: dict[str, str] = {}
 
     def _write(self, df: DataFrame) -> str:
         self.count += 1
@@ -48,32 +37,32 @@ class Materializer:
         df.write.parquet(path)
         return path
 
-    def _delete(self, path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    def __call__(self, df: DataFrame) -> DataFrame:
+        return self.spark.read.schema(df.schema).parquet(self._write(df))
+
+    def step(self, df: DataFrame, state: str = "state") -> DataFrame:
+        path = self._write(df)
+        if state in self.states:
+            self._delete(self.states[state])
+        self.states[state] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        context = self.spark.sparkContext
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(checkpoint_dir(self.spark))
+        kept = result.checkpoint()
+        self.close()
+        return kept
 
     def close(self) -> None:
-        """Remove the job's scratch area; call it only once no result reads
-        from it."""
-        if self.current is not None:
-            self.current.unpersist()
-            self.current = None
+        """Remove the folder; call it only once no result reads from it."""
         self._delete(self.root)
 
-    def step(self, df: DataFrame) -> DataFrame:
-        self.count += 1
-        if self.count % self.write_every == 0:
-            path = self._write(df)
-            df = self.spark.read.parquet(path)
-            if self.written_state is not None:
-                self._delete(self.written_state)
-            self.written_state = path
-        df = df.cache()
-        if self.current is not None:
-            self.current.unpersist()
-        self.current = df
-        return df
+    def _delete(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -83,32 +72,32 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame | None = None,
-                         max_iterations: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """(node, component): the smallest node id reachable from each node.
 
-    Minimum-label propagation: every round each node takes the smallest
-    label among itself and its neighbours, until no label changes; the
-    number of rounds is the graph's diameter.
+    Every round each node takes the smallest label among its own and its
+    neighbours', and so does the node that its old label names; it then takes
+    the label which that node carries. Whole groups merge at once this way, and
+    about log(nodes) rounds settle a component. Ends when no label changes.
     """
-    spark = edges.sparkSession
-    keep = Materializer(spark, "components", write_every=4)
+    keep = Materializer(edges.sparkSession, "components")
     links = keep(undirected(edges))
     ids = links.select(F.col("src").alias("node"))
     if nodes is not None:
         ids = ids.unionByName(nodes.select(F.col(nodes.columns[0]).alias("node")))
-    labels = keep(ids.distinct().select("node", F.col("node").alias("component")))
-    for _ in range(max_iterations):
-        offered = (links.join(labels, links["src"] == labels["node"])
-                   .groupBy(F.col("dst").alias("node"))
-                   .agg(F.min("component").alias("offer")))
-        updated = keep.step(labels.join(offered, "node", "left").select(
-            "node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-            F.coalesce(F.col("offer") < F.col("component"), F.lit(False)).alias("changed")))
-        labels = updated.select("node", "component")
-        if not updated.where("changed").limit(1).count():
-            return labels
-    raise RuntimeError("components did not converge")
+    labels = keep.step(ids.distinct().select("node", F.col("node").alias("component"), F.lit(True).alias("changed")))
+    while not labels.where("changed").isEmpty():
+        source = labels.select(F.col("node").alias("src"), F.col("component").alias("offer"))
+        target = labels.select(F.col("node").alias("dst"), F.col("component").alias("root"))
+        offered = (links.join(source, "src").join(target, "dst").where("offer < root")
+                   .select(F.explode(F.array("dst", "root")).alias("node"), "offer")
+                   .groupBy("node").agg(F.min("offer").alias("offer")))
+        nearer = labels.join(offered, "node", "left").select(
+            "node", F.col("component").alias("before"), F.least("component", "offer").alias("near"))
+        further = labels.select(F.col("node").alias("near"), "component")
+        labels = keep.step(nearer.join(further, "near").select(
+            "node", "component", (F.col("component") < F.col("before")).alias("changed")))
+    return keep.finish(labels.select("node", "component"))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
@@ -118,10 +107,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
     Scores sum to 1. Mass of nodes without out-edges is spread evenly over
     all nodes. Iterates until no score moves by more than ``tol`` of its
     value in one round; the remaining error is then below about
-    tol * damping / (1 - damping).
+    tol * damping / (1 - damping). Fails if ``max_iterations`` don't suffice.
     """
     spark = edges.sparkSession
-    keep = Materializer(spark, "pagerank", write_every=4)
+    keep = Materializer(spark, "pagerank")
     weighted = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
     out = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
     links = keep(weighted.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w"))
@@ -132,6 +121,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
                        "node", "left")
                  .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling")))
     n = nodes.count()
+    if not n:
+        return keep.finish(nodes.select("node", F.lit(0.0).alias("score")))
     rank = keep.step(nodes.select("node", "dangling", F.lit(1.0 / n).alias("score"),
                                   F.lit(None).cast("double").alias("before")))
     dangling = rank.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
@@ -148,8 +139,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
             F.max(F.abs(F.col("score") - F.col("before")) / F.col("score")),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0))).first()
         if moved < tol:
-            break
-    return rank.select("node", "score")
+            return keep.finish(rank.select("node", "score"))
+    raise RuntimeError(f"PageRank did not converge in {max_iterations} rounds")
+
+
+FIXTURE_ROUNDS = 10
 
 
 def replay_ratings(matches: DataFrame, *, initial: float = 1500.0, k: float = 20.0,
@@ -162,10 +156,11 @@ def replay_ratings(matches: DataFrame, *, initial: float = 1500.0, k: float = 20
     have been. Every round applies, as one join, each match whose two teams
     are both due it next; the number of rounds is the longest chain of
     dependent matches, not the number of matches, and the result equals a
-    one-by-one replay in order.
+    one-by-one replay in order. Applied matches leave the fixture table every
+    FIXTURE_ROUNDS rounds. A team that meets itself makes the replay fail.
     """
     spark = matches.sparkSession
-    keep = Materializer(spark, "ratings", write_every=2)
+    keep = Materializer(spark, "ratings")
     sides = F.array(F.struct(F.col("home").alias("team"), F.lit(True).alias("is_home")),
                     F.struct(F.col("away").alias("team"), F.lit(False).alias("is_home")))
     played = matches.select("match_id", "order", F.inline(sides))
@@ -174,13 +169,17 @@ def replay_ratings(matches: DataFrame, *, initial: float = 1500.0, k: float = 20
     numbered = played.select("match_id", "team", "is_home", F.row_number().over(seq).alias("nth"))
     home_n = numbered.where("is_home").select("match_id", F.col("nth").alias("home_nth"))
     away_n = numbered.where("NOT is_home").select("match_id", F.col("nth").alias("away_nth"))
-    fixtures = keep(matches.join(home_n, "match_id").join(away_n, "match_id")
-                    .select("match_id", "home", "away", "score", "home_nth", "away_nth"))
-    state = keep(numbered.groupBy("team").agg(F.lit(initial).alias("rating"),
+    fixtures = keep.step(matches.join(home_n, "match_id").join(away_n, "match_id")
+                    .select("match_id", "home", "away", "score", "home_nth", "away_nth"), "fixtures")
+    state = keep.step(numbered.groupBy("team").agg(F.lit(initial).alias("rating"),
                                               F.lit(0).cast("long").alias("matches")))
     total = fixtures.count()
-    done = 0
+    done = rounds = 0
     while done < total:
+        rounds += 1
+        if rounds % FIXTURE_ROUNDS == 0:
+            played_by = state.select(F.col("team").alias("home"), "matches")
+            fixtures = keep.step(fixtures.join(played_by, "home").where("home_nth > matches").drop("matches"), "fixtures")
         h = state.select(F.col("team").alias("home"), F.col("rating").alias("rh"),
                          (F.col("matches") + 1).alias("home_nth"))
         a = state.select(F.col("team").alias("away"), F.col("rating").alias("ra"),
@@ -198,4 +197,4 @@ def replay_ratings(matches: DataFrame, *, initial: float = 1500.0, k: float = 20
         if applied == done:
             raise RuntimeError("rating replay made no progress")
         done = applied
-    return state
+    return keep.finish(state)

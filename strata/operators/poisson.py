@@ -32,12 +32,6 @@ from pyspark.sql import types as T
 
 from strata.operators.iterative import Materializer
 
-# Up to this many parameters the Newton step is solved with a dense matrix;
-# beyond it, with conjugate gradients over the sparse Hessian.
-DENSE_LIMIT = 4000
-# Parameter tables up to this many teams are broadcast to the pair table.
-BROADCAST_TEAMS = 2_000_000
-
 
 def _pair_table(matches: DataFrame, home: str, away: str, home_goals: str,
                 away_goals: str) -> DataFrame:
@@ -86,30 +80,33 @@ def _entries(teams: int) -> F.Column:
 
 def _solve(info_i: np.ndarray, info_j: np.ndarray, info_v: np.ndarray, grad: np.ndarray
            ) -> np.ndarray:
+    """Newton step from the sparse Fisher information, by conjugate gradients
+    scaled with its diagonal."""
     size = grad.shape[0]
-    if size <= DENSE_LIMIT:
-        info = np.zeros((size, size))
-        np.add.at(info, (info_i, info_j), info_v)
-        return np.linalg.solve(info, grad)
+    on_diagonal = info_i == info_j
+    scale = np.bincount(info_i[on_diagonal], weights=info_v[on_diagonal], minlength=size)
 
     def matvec(x):
         return np.bincount(info_i, weights=info_v * x[info_j], minlength=size)
 
     x = np.zeros(size)
     r = grad.copy()
-    p = r.copy()
-    rr = r @ r
-    for _ in range(10 * size):
+    if not r.any():
+        return x
+    p = r / scale
+    rz = r @ p
+    for _ in range(100 + 10 * size):
         ap = matvec(p)
-        alpha = rr / (p @ ap)
+        alpha = rz / (p @ ap)
         x += alpha * p
         r -= alpha * ap
-        rr_new = r @ r
-        if math.sqrt(rr_new) <= 1e-14 * max(1.0, np.abs(grad).max()):
-            break
-        p = r + (rr_new / rr) * p
-        rr = rr_new
-    return x
+        if np.abs(r).max() <= 1e-12 * np.abs(grad).max():
+            return x
+        z = r / scale
+        rz_new = r @ z
+        p = z + (rz_new / rz) * p
+        rz = rz_new
+    raise RuntimeError("the Newton step of the Poisson fit did not converge")
 
 
 def poisson_strengths(matches: DataFrame, *, home: str = "home", away: str = "away",
@@ -159,8 +156,6 @@ def poisson_strengths(matches: DataFrame, *, home: str = "home", away: str = "aw
         params = spark.createDataFrame(
             [(k, float(theta[2 + k]), float(theta[2 + teams + k])) for k in range(teams)],
             "k int, att double, def double")
-        if teams <= BROADCAST_TEAMS:
-            params = F.broadcast(params)
         rows = (indexed
                 .join(params.select(F.col("k").alias("ih"), F.col("att").alias("att_h"),
                                     F.col("def").alias("def_h")), "ih")
@@ -200,6 +195,8 @@ def poisson_strengths(matches: DataFrame, *, home: str = "home", away: str = "aw
         theta, objective, grad, info = candidate, new_objective, new_grad, new_info
         if np.abs(scale * step).max() < tol:
             break
+    else:
+        raise RuntimeError(f"the Poisson fit did not converge in {max_iter} steps")
 
     rows = [(t, float(theta[2 + k]), float(theta[2 + teams + k]), float(theta[0]),
              float(theta[1])) for k, t in enumerate(ids)]

@@ -13,9 +13,10 @@ from pyspark.sql.types import StringType
 
 from strata.functions.json import json_scalar, with_document
 from strata.functions.scalars import cast_int64
-from strata.operators.audit import missing_days, newest_load, reload_days, run_audit, split_invalid
+from strata.operators.audit import (
+    invalid_reason, missing_days, newest_load, reload_days, run_audit, split_invalid,
+)
 from strata.operators.flatten import flatten_json
-from strata.operators.profile import is_json_object
 from strata.plans.football import (
     BRONZE, DOC, FEEDS, LEVELS, LOADED_AT, MATCHES, PASS_THROUGH, PAYLOAD, STANDINGS, TEAMS,
     TOP_SCORERS, table_name,
@@ -55,28 +56,41 @@ def latest_load_date(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _per_feed(spark, raw_dir, lambda raw: newest_load(raw, "run_id", LOADED_AT))
 
 
-def quarantine_feed(raw: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
-    """Store a feed's invalid rows in the quarantine namespace; return
-    (valid rows, stored quarantine table)."""
-    valid, invalid = split_invalid(raw, DOC, PAYLOAD)
+def quarantine_feed(raw: DataFrame, feed: str) -> DataFrame:
+    """Store a feed's invalid rows in the quarantine namespace, with the reason."""
+    _, invalid = split_invalid(raw, DOC, PAYLOAD)
     rows = invalid.select(F.lit(feed).alias("table_name"), "run_id",
                           F.col(LOADED_AT).cast("string").alias(LOADED_AT), "reason", DOC)
-    stored = replace_table(rows, QUARANTINE, table_name(QUARANTINE, feed.removeprefix("football_")))
-    return valid, stored
+    return replace_table(rows, QUARANTINE, table_name(QUARANTINE, feed.removeprefix("football_")))
 
 
-def bronze_after_quarantine(spark: SparkSession, raw_dir: str, feed: str) -> DataFrame:
-    """Flatten only the valid rows of a feed after quarantining the rest."""
-    configure(spark)
-    valid, _ = quarantine_feed(read_feed(spark, raw_dir, feed), feed)
-    return flatten_json(valid, DOC, payload_key=PAYLOAD, keep=PASS_THROUGH, levels=LEVELS,
-                        max_depth=LEVELS, latest_by=LOADED_AT)
+def bronze_from_valid(raw: DataFrame, feed: str) -> DataFrame:
+    """Flatten and store the valid rows of a feed's newest load day.
+
+    The newest day is taken over all rows, invalid ones included, so a day
+    that brought nothing valid gives an empty table.
+    """
+    valid = flatten_json(raw, DOC, payload_key=PAYLOAD, keep=PASS_THROUGH, levels=LEVELS, max_depth=LEVELS,
+                         where=invalid_reason(DOC, PAYLOAD).isNull(), latest_by=LOADED_AT)
+    return replace_table(valid, BRONZE, table_name(BRONZE, f"{feed.removeprefix('football_')}_valid"))
+
+
+def bronze_teams_quarantined(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Team details of the newest day from valid rows; invalid rows are stored aside."""
+    raw = read_feed(configure(spark), raw_dir, TEAMS)
+    quarantine_feed(raw, TEAMS)
+    return bronze_from_valid(raw, TEAMS)
 
 
 def quarantine_invalid_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Quarantine every feed's invalid documents and return them."""
+    """Quarantine every feed's invalid documents and return them; the valid
+    rows of each feed are flattened and stored."""
     configure(spark)
-    stored = [quarantine_feed(read_feed(spark, raw_dir, feed), feed)[1] for feed in FEEDS]
+    stored = []
+    for feed in FEEDS:
+        raw = read_feed(spark, raw_dir, feed)
+        stored.append(quarantine_feed(raw, feed))
+        bronze_from_valid(raw, feed)
     return reduce(DataFrame.unionByName, stored)
 
 

@@ -273,7 +273,7 @@ def approx_goal_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def approx_distinct_teams(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Estimated distinct teams per competition over every load, from a
-    HyperLogLog++ sketch with 2% relative standard deviation."""
+    HyperLogLog++ sketch with 0.5% relative standard deviation."""
     configure(spark)
     raw = read_feed(spark, raw_dir, MATCHES)
     doc = F.col("__doc")
@@ -283,7 +283,7 @@ def approx_distinct_teams(spark: SparkSession, raw_dir: str) -> DataFrame:
                          F.explode(teams).alias("team_id"))
     return (rows.where(F.col("competition_id").isNotNull())
             .groupBy("competition_id")
-            .agg(F.approx_count_distinct("team_id", 0.02).cast("double").alias("teams_estimate")))
+            .agg(F.approx_count_distinct("team_id", 0.005).cast("double").alias("teams_estimate")))
 
 
 def _newest_total_standings(raw: DataFrame) -> DataFrame:

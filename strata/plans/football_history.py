@@ -10,10 +10,12 @@ size of the feed.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.json import json_scalar, with_document
 from strata.functions.scalars import cast_int64, load_timestamp, utc_timestamp
@@ -29,9 +31,12 @@ from strata.operators.snapshots import day_of
 from strata.plans.football import DOC, LOADED_AT, MATCHES, PAYLOAD, STANDINGS, TEAMS, TOP_SCORERS
 from strata.session import checkpoint_dir, configure
 from strata.sources.raw import read_feed
+from strata.sources.tables import Files, write_version
 
 MATCH_STATE = ("status", "utc_ts", "competition_id", "home_team_id", "away_team_id",
                "full_time_home", "full_time_away", "winner")
+STATE_SCHEMA = ("match_id long, run_id string, load_ts timestamp, status string, utc_ts timestamp, competition_id long, "
+                "home_team_id long, away_team_id long, full_time_home long, full_time_away long, winner string")
 
 
 def observations(raw: DataFrame, fields: dict) -> DataFrame:
@@ -243,81 +248,73 @@ def position_movements(spark: SparkSession, raw_dir: str) -> DataFrame:
         (F.col("previous_position") - F.col("position")).alias("change"))
 
 
-def upsert_match_current_state(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Fold every load of the match feed, in load order, into a stored
-    current-state table keyed by match id.
-
-    The observations are first written once, partitioned by their load's
-    position in load order, so each fold reads only its own load. Fold i
-    writes version i of the state: the previous version upserted with the
-    load's rows, where a row replaces the stored row of its match only if it
-    is a later observation. A stop at any point resumes from the newest
-    complete version; folding a load again rewrites the same version. A
-    version is removed once the next one is complete, so the stored state
-    stays the size of one version.
-    """
-    import hashlib
-    import os
+STATE_COLUMNS = ("match_id", "run_id", "load_ts", *MATCH_STATE)
 
-    from strata.sources.tables import read_version, write_version
 
-    configure(spark)
-    key = hashlib.sha1(os.path.abspath(raw_dir).encode()).hexdigest()[:12]
-    root = f"{checkpoint_dir(spark).rstrip('/')}/match_current_state_{key}"
-    obs = _matches(spark, raw_dir).where(F.col("match_id").isNotNull())
-    loads = obs.groupBy("run_id").agg(F.max("load_ts").alias("load_instant"))
-    order = Window.orderBy("load_instant", "run_id")
-    numbered = loads.select("run_id", F.row_number().over(order).alias("load_no"))
-    staged = f"{root}/observations"
-    if not os.path.exists(f"{staged}/_SUCCESS") and not _exists(spark, f"{staged}/_SUCCESS"):
-        (obs.join(numbered, "run_id").write.mode("overwrite").partitionBy("load_no")
-         .parquet(staged))
-    staged_obs = spark.read.parquet(staged)
-    total = staged_obs.agg(F.max("load_no")).first()[0] or 0
+def merge_loads(observed: DataFrame, unit: str, root: str) -> DataFrame:
+    """Merge every group of rows of ``unit`` that is new into the current state under ``root``.
+
+    A group (a run, or a load day) is known by its rows: count and checksum.
+    Groups without a marker are staged in one job, partitioned by group, and
+    merged one by one in load order. Each merge writes the next version of the
+    state and then sets the group's marker, so a stop loses nothing, a merged
+    group is skipped, and rows that arrive late for one bring it back. A stored
+    row only gives way to a later observation. Versions and staged rows that
+    this run wrote are removed once they are merged.
+    """
+    spark = observed.sparkSession
+    files = Files(spark)
+    observed = observed.select(unit, *[c for c in STATE_COLUMNS if c != unit])
+    groups = (observed.groupBy(unit).agg(
+        F.max("load_ts").alias("at"), F.count("*").alias("rows"),
+        F.sum(F.xxhash64(*STATE_COLUMNS).cast("decimal(38,0)")).alias("checksum"))
+        .orderBy("at", unit).collect())
+    marks = [hashlib.sha256(f"{g[unit]}|{g.rows}|{g.checksum}".encode()).hexdigest() for g in groups]
+    known = set(files.names(f"{root}/merged"))
+    pending = [(g[unit], i, mark) for i, (g, mark) in enumerate(zip(groups, marks)) if mark not in known]
     state_dir = f"{root}/state"
-    columns = ["match_id", "run_id", "load_ts", *MATCH_STATE]
-    current = read_version(spark, state_dir)
-    done = 0 if current is None else max(_complete_versions(spark, state_dir))
-    written: set[int] = set()
-    for load_no in range(done + 1, total + 1):
-        load = latest_per_key(staged_obs.where(F.col("load_no") == load_no), ["match_id"],
-                              "load_ts", "run_id", list(MATCH_STATE)).select(*columns)
-        if load_no == 1:
-            merged = load
-        else:
-            # Loads are folded in observation order, so a load's row is later
-            # than the stored row of its match unless the stored one is a
-            # later observation already (a rerun of an older load).
-            previous = spark.read.parquet(f"{state_dir}/v={load_no - 1}")
-            merged = latest_per_key(previous.unionByName(load), ["match_id"], "load_ts",
-                                    "run_id", list(MATCH_STATE)).select(*columns)
-        write_version(merged.coalesce(max(1, spark.sparkContext.defaultParallelism)),
-                      state_dir, load_no)
-        written.add(load_no)
-        # Only the newest version is needed to go on or to resume; the one
-        # before it is dropped once the new one is complete, if this run
-        # wrote it.
-        if load_no - 1 in written:
-            _delete(spark, f"{state_dir}/v={load_no - 1}")
-    return read_version(spark, state_dir).select(*columns)
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _complete_versions(spark: SparkSession, location: str) -> list[int]:
-    from strata.sources.tables import _versions
-
-    return _versions(spark, location)
+    version = max(files.versions(state_dir), default=0)
+    if pending:
+        staged = f"{root}/staged_{uuid.uuid4().hex}"
+        numbers = spark.createDataFrame([p[:2] for p in pending],
+                                        T.StructType([observed.schema[unit], T.StructField("part", T.IntegerType())]))
+        latest = latest_per_key(observed.join(numbers, unit), ["part", "match_id"], "load_ts", "run_id", list(MATCH_STATE))
+        latest.repartition("part").write.partitionBy("part").parquet(staged)
+    written = []
+    for _, part, mark in pending:
+        rows = spark.read.schema(STATE_SCHEMA).parquet(f"{staged}/part={part}")
+        if version:
+            rows = latest_per_key(rows.unionByName(spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/v={version}")),
+                                  ["match_id"], "load_ts", "run_id", list(MATCH_STATE)).select(*STATE_COLUMNS)
+        version += 1
+        write_version(rows, state_dir, version)
+        files.mark(f"{root}/merged/{mark}")
+        written.append(f"{state_dir}/v={version}")
+        for old in written[:-1]:
+            files.delete(old)
+        written = written[-1:]
+    if pending:
+        files.delete(staged)
+    if not version:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/v={version}")
+
+
+def _current_state(spark: SparkSession, raw_dir: str, unit: str) -> DataFrame:
+    observed = (_matches(spark, raw_dir).where(F.col("match_id").isNotNull())
+                .withColumn("load_day", F.to_date("load_ts")))
+    source = hashlib.sha256(Files(spark).qualified(raw_dir).encode()).hexdigest()[:12]
+    return merge_loads(observed, unit, f"{checkpoint_dir(spark).rstrip('/')}/match_state_by_{unit}_{source}")
+
+
+def upsert_match_current_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge each run's matches, in load order, into a stored table keyed by match id."""
+    return _current_state(spark, raw_dir, "run_id")
+
+
+def upsert_match_current_state_by_day(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Merge the matches one load day at a time into a stored table keyed by match id."""
+    return _current_state(spark, raw_dir, "load_day")
 
 
 # Reference SQL (DuckDB) for queries over every load, over views named like

@@ -21,8 +21,7 @@ from strata.plans.football_gold import match_fact, scored, team_results
 def _decided(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Matches with both teams and both full-time goals known."""
     return scored(match_fact(spark, raw_dir)).where(
-        F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()
-        & (F.col("home_team_id") != F.col("away_team_id")))
+        F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull())
 
 
 def home_score(home: str = "full_time_home", away: str = "full_time_away"):
@@ -85,7 +84,7 @@ def team_strength_poisson(spark: SparkSession, raw_dir: str) -> DataFrame:
                       F.col("defence"), "mu", "home")
 
 
-TRAIN_BEFORE = dt.datetime(2025, 3, 1)
+TRAIN_BEFORE = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
 OUTCOMES = ("home", "draw", "away")
 
 

@@ -26,13 +26,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir``; a cluster names a folder every
-    executor can reach. When it is unset, a ``_checkpoints`` folder under the
-    warehouse directory is used, which is where the layer tables live too.
+    executor can reach. When it is unset, a local session uses a
+    ``_checkpoints`` folder under the warehouse directory; any other fails.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         value = f"{warehouse.rstrip('/')}/_checkpoints"
     return value

@@ -6,23 +6,21 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Session setting: number of partitions that feeds are dealt to after the scan.
+FEED_PARTITIONS = "spark.strata.feedPartitions"
 
-def read_feed(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+
+def read_feed(spark: SparkSession, base_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """Read the raw table ``name`` stored as ``<base_dir>/<name>.parquet``.
 
-    JSON parsing dominates the cost of every job on a feed, and a small
-    feed stored as one row group is scanned by a single task. With
-    ``spread``, a scan that yields fewer partitions than the cluster has
-    cores is spread over all of them with a round-robin repartition; a
-    large feed, whose scan already yields enough partitions, is read as is
-    and never shuffled.
+    A small feed stored as one row group is scanned, and its JSON parsed, by a
+    single task. ``partitions``, or else the session setting
+    ``spark.strata.feedPartitions``, deals its rows to that many tasks; without
+    either the feed is read as it lies and never shuffled.
     """
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    partitions = partitions or int(spark.conf.get(FEED_PARTITIONS, "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def read_feeds(spark: SparkSession, base_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:

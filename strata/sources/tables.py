@@ -49,20 +49,41 @@ def stored_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     return spark.table(name)
 
 
-def _versions(spark: SparkSession, location: str) -> list[int]:
-    """Complete versions under ``location`` (folders v=<n> with _SUCCESS)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                status.getPath(), "_SUCCESS")):
-            found.append(int(name[2:]))
-    return sorted(found)
+class Files:
+    """Files and folders on whatever storage a path names, through Hadoop."""
+
+    def __init__(self, spark: SparkSession):
+        self.jvm = spark.sparkContext._jvm
+        self.conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def _open(self, path: str):
+        found = self.jvm.org.apache.hadoop.fs.Path(path)
+        return found, found.getFileSystem(self.conf)
+
+    def qualified(self, path: str) -> str:
+        found, fs = self._open(path)
+        return fs.makeQualified(found).toString()
+
+    def is_folder(self, path: str) -> bool:
+        found, fs = self._open(path)
+        return fs.getFileStatus(found).isDirectory()
+
+    def names(self, folder: str) -> list[str]:
+        found, fs = self._open(folder)
+        return [s.getPath().getName() for s in fs.listStatus(found)] if fs.exists(found) else []
+
+    def versions(self, folder: str) -> list[int]:
+        """Complete versions in ``folder`` (folders v=<n> with _SUCCESS)."""
+        return sorted(int(n[2:]) for n in self.names(folder)
+                      if n.startswith("v=") and "_SUCCESS" in self.names(f"{folder}/{n}"))
+
+    def mark(self, path: str) -> None:
+        found, fs = self._open(path)
+        fs.create(found, True).close()
+
+    def delete(self, path: str) -> None:
+        found, fs = self._open(path)
+        fs.delete(found, True)
 
 
 def write_version(df: DataFrame, location: str, version: int) -> None:
@@ -79,7 +100,7 @@ def read_version(spark: SparkSession, location: str, before: int | None = None,
     """Newest complete version of a versioned table, optionally the newest
     one older than ``before``; None (or an empty frame of ``schema``) when
     there is none."""
-    versions = [v for v in _versions(spark, location) if before is None or v < before]
+    versions = [v for v in Files(spark).versions(location) if before is None or v < before]
     if not versions:
         return spark.createDataFrame([], schema) if schema else None
     return spark.read.parquet(f"{location.rstrip('/')}/v={versions[-1]}")

@@ -14,7 +14,6 @@ source folder, so running a job again over the same feed resumes it.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from strata.plans.football_feeds import MATCH_CORE_PATHS
 from strata.plans.football_gold import team_results
 from strata.plans.football_history import MATCH_STATE, match_observations
 from strata.session import checkpoint_dir, configure
-from strata.sources.tables import read_version, write_version
+from strata.sources.tables import Files, read_version, write_version
 
 STATE_COLUMNS = ("match_id", "run_id", "load_ts", *MATCH_STATE)
 SCD2_TRACKED = ["status", "utc_ts", "full_time_home", "full_time_away"]
@@ -44,7 +43,7 @@ def feed_stream(spark: SparkSession, raw_dir: str, feed: str,
     """
     path = f"{raw_dir.rstrip('/')}/{feed}.parquet"
     schema = spark.read.parquet(path).schema
-    source = path if os.path.isdir(path) else f"{raw_dir.rstrip('/')}/{{{feed}.parquet}}"
+    source = path if Files(spark).is_folder(path) else f"{raw_dir.rstrip('/')}/{{{feed}.parquet}}"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -53,7 +52,7 @@ def feed_stream(spark: SparkSession, raw_dir: str, feed: str,
 
 def job_location(spark: SparkSession, job: str, raw_dir: str) -> str:
     """Folder of one job over one source: checkpoint and output tables."""
-    key = hashlib.sha1(os.path.abspath(raw_dir).encode()).hexdigest()[:12]
+    key = hashlib.sha1(Files(spark).qualified(raw_dir).encode()).hexdigest()[:12]
     return f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}_{key}"
 
 

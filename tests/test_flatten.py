@@ -1,11 +1,13 @@
 import json
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from strata.operators.discovery import discover_paths
 from strata.operators.flatten import flatten_json
+from strata.operators.profile import path_frequencies, path_listing, path_profile
 from strata.operators.snapshots import filter_latest_load
 
 
@@ -104,3 +106,44 @@ def test_discovery_matches_python_walk(spark, docs):
     # A path that is a non-empty object in some row is replaced by its children.
     branches = {p[:i] for p in expected for i in range(1, len(p))}
     assert found == expected - branches
+
+
+def nested(levels):
+    doc = {"leaf": 1}
+    for _ in range(levels - 1):
+        doc = {"k": doc}
+    return json.dumps({"raw_json": doc})
+
+
+def test_deep_documents_are_walked_to_the_end(spark):
+    raw = _raw(spark, [("r", None, nested(20)), ("r", None, nested(2)), ("r", None, "[1]"), ("r", None, None)])
+    deepest = ".".join(["k"] * 19 + ["leaf"])
+    profile = {r.path: r.present for r in path_profile(raw, "data", payload_key="raw_json").collect()}
+    assert len(profile) == 21 and profile["k"] == 2 and profile[deepest] == 1
+    shares = {r.path: r.share for r in path_frequencies(raw, "data", payload_key="raw_json").collect()}
+    assert shares["k"] == 1.0 and shares[deepest] == 0.5 and len(shares) == 21
+
+
+def test_thousands_of_paths_are_listed_in_order(spark):
+    docs = [("r", None, json.dumps({"e": {"x": 1}, "raw_json": {f"key-{i:04d}": 0 for i in range(n, n + 1000)}}))
+            for n in range(0, 6000, 1000)]
+    listed = path_listing(_raw(spark, docs), "data", payload_key="raw_json", levels=3).orderBy("ordinal").collect()
+    assert [r.ordinal for r in listed] == list(range(1, 6002))
+    assert (listed[0].source, listed[0].path) == ("envelope", "e")
+    assert [r.column_name for r in listed[1:3]] == ["key_0000", "key_0001"] and listed[-1].path == "key-5999"
+
+
+def test_keys_with_dots_quotes_and_objects_in_the_envelope(spark):
+    doc = {"meta": {"a": 1}, "v": 2, "raw_json": {"a.b": "dot", 'say "hi"': {"it's?": "q"}, "back\\slash": 3, "deep": {"x": {"y": 1}}}}
+    out = flatten_json(_raw(spark, [("r", None, json.dumps(doc))]), "data", payload_key="raw_json", levels=3, max_depth=2)
+    row = out.first().asDict()
+    assert list(row) == ["meta", "v", "a__b", "back\\slash", "deep__x", 'say_"hi"__it\'s?']
+    assert list(row.values()) == [None, "2", "dot", "3", None, "q"]
+
+
+def test_a_dotted_key_collides_with_a_nested_one(spark):
+    raw = _raw(spark, [("r", None, json.dumps({"raw_json": {"a.b": 1, "a": {"b": 2}}}))])
+    with pytest.raises(ValueError, match="a__b"):
+        flatten_json(raw, "data", payload_key="raw_json", levels=2)
+    with pytest.raises(Exception, match="both map to column a__b"):
+        path_listing(raw, "data", payload_key="raw_json", levels=2).collect()

@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators.iterative import (
     Materializer, connected_components, pagerank, replay_ratings)
@@ -112,17 +113,38 @@ def test_poisson_strengths_of_an_empty_input(spark):
     assert poisson_strengths(df).count() == 0
 
 
-def test_materializer_keeps_one_written_state(spark):
-    keep = Materializer(spark, "cleanup_check", write_every=1)
-    base = keep(spark.range(10).withColumnRenamed("id", "x"))
-    state = base
+def test_each_state_is_computed_once_and_scratch_is_removed(spark):
+    keep = Materializer(spark, "cleanup_check")
+    calls = spark.sparkContext.accumulator(0)
+
+    def add_one(x):
+        calls.add(1)
+        return x + 1
+
+    update = F.udf(add_one, "long").asNondeterministic()
+    state, seen = keep.step(spark.range(10).toDF("x")), []
     for _ in range(5):
-        state = keep.step(state.select((state.x + 1).alias("x")))
-    assert sorted(r.x for r in state.collect()) == list(range(5, 15))
-    # The table written directly stays; of the five written states only the
-    # newest is left.
-    folders = sorted(os.listdir(keep.root))
-    assert len(folders) == 2 and folders[0] == "step_00001"
-    assert f"{keep.root}/{folders[1]}" == keep.written_state
-    keep.close()
+        state = keep.step(state.select(update("x").alias("x")))
+        assert state.agg(F.sum("x")).first()[0] > 0
+        seen.append(calls.value)
+    assert seen == [10, 20, 30, 40, 50]
+    assert len(os.listdir(keep.root)) == 1
+    result = keep.finish(state)
     assert not os.path.exists(keep.root)
+    assert sorted(r.x for r in result.collect()) == list(range(5, 15))
+
+
+def test_components_of_a_long_path(spark):
+    order = random.Random(3).sample(range(1200), 1200)
+    edges = list(zip(order, order[1:]))
+    got = connected_components(spark.createDataFrame(edges, "src long, dst long"))
+    assert got.count() == 1200 and got.where("component <> 0").count() == 0
+
+
+def test_unfinished_iterations_fail(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 0.5), (3, 2, 0.5)], "src long, dst long, weight double")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        pagerank(edges, max_iterations=2)
+    matches = spark.createDataFrame([(1, 2, 3, 1), (2, 1, 0, 2)], "home long, away long, home_goals int, away_goals int")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        poisson_strengths(matches, max_iter=1)
