@@ -26,7 +26,7 @@ class Likeness:
     size: int = 5
     percent: int = 80
 
-    def unlike_grams(self, largest: int) -> int:
+    def unlike_grams(self, largest: np.ndarray) -> np.ndarray:
         """Most grams that only one of two alike sets holds, the larger having `largest`."""
         return 2 * largest * (100 - self.percent) // (100 + self.percent)
 
@@ -78,7 +78,9 @@ def _cells(grams: np.ndarray, bounds: np.ndarray, likeness: Likeness) -> tuple[n
     The grams are dealt to more groups than alike sets can have differing
     grams, so alike sets agree on at least one whole group. The number of
     groups depends on a size class; a set that may be alike to one of the next
-    class is filed there too.
+    class is filed there too. If a set fills more groups than can differ, it
+    agrees with any alike set on a filled one, and its empty groups, which
+    unlike sets share too, are left out.
     """
     sizes = np.diff(bounds)
     level = np.floor(np.log(np.maximum(sizes, 1)) / np.log(_STEP) + 1e-9).astype(np.int64)
@@ -89,7 +91,8 @@ def _cells(grams: np.ndarray, bounds: np.ndarray, likeness: Likeness) -> tuple[n
         own = np.flatnonzero((sizes > 0) & (level + up <= reach))
         target = level + up
         top = np.ceil(_STEP ** (target + 1.0)).astype(np.int64)
-        groups = np.where((sizes > 0) & (target <= reach), 2 * top * (100 - likeness.percent) // (100 + likeness.percent) + 1, 0)
+        differing = likeness.unlike_grams(top)
+        groups = np.where((sizes > 0) & (target <= reach), differing + differing // 4 + 2, 0)
         starts = np.append(0, np.cumsum(groups))
         chosen = groups[owner] > 0
         place = starts[owner[chosen]] + ((grams[chosen] >> np.uint64(20)) % groups[owner[chosen]].astype(np.uint64)).astype(np.int64)
@@ -97,8 +100,10 @@ def _cells(grams: np.ndarray, bounds: np.ndarray, likeness: Likeness) -> tuple[n
         np.add.at(sums, place, words.mix(grams[chosen]))
         holder = np.repeat(own, groups[own])
         number = np.arange(len(holder)) - starts[:-1][holder]
-        cells.append(words.mix(sums * np.uint64(3) + words.mix((target[holder] << 32 | number).astype(np.uint64))))
-        sets.append(holder)
+        filled = np.bincount(place, minlength=len(holder)) > 0
+        used = filled | (np.bincount(holder[filled], minlength=len(sizes)) <= differing)[holder]
+        cells.append(words.mix(sums * np.uint64(3) + words.mix((target[holder] << 32 | number).astype(np.uint64)))[used])
+        sets.append(holder[used])
     return np.concatenate(cells), np.concatenate(sets)
 
 
