@@ -1,7 +1,6 @@
 """Streaming jobs over a feed folder that receives loads one file at a time,
 with a late backfill file, compared with the batch queries."""
 
-import glob
 import json
 import os
 import tempfile
@@ -77,5 +76,5 @@ def test_per_load_upsert_equals_latest_state_and_resumes(spark):
     assert _sorted(first) == _sorted(football_history.latest_match_state(spark, folder))
     assert _sorted(football_history.upsert_match_current_state(spark, folder)) == _sorted(first)
     # Only the newest version of the stored state is kept.
-    stored = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/match_current_state_*/state/v=*")
-    assert [os.path.basename(v) for v in stored] == ["v=3"]
+    state = os.path.dirname(os.path.dirname(first.inputFiles()[0])).removeprefix("file://")
+    assert os.listdir(state) == ["v=3"]
