@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.functions import cast_int64, json_scalar, load_day, result_label, safe_divide
-from strata.functions.json import document, json_path
+from strata.functions.json import document
 from strata.operators.flatten import column_name
 
 
@@ -29,9 +29,12 @@ def test_json_scalar(spark, text, path, expected):
     assert _scalars(spark, text, path) == expected
 
 
-def test_json_path_rejects_quotes():
-    with pytest.raises(ValueError):
-        json_path(['a"b'])
+def test_keys_that_no_path_can_name_are_read(spark):
+    text = '{"x": {"a\\"b": {"c": 5}, "d?": "q", "": 1}}'
+    assert _scalars(spark, text, ["x", 'a"b', "c"]) == "5"
+    assert _scalars(spark, text, ["x", "d?"]) == "q"
+    assert _scalars(spark, text, ["x", ""]) == "1"
+    assert _scalars(spark, text, ["x", 'no"key', "c"]) is None
 
 
 def test_column_name_rules():
