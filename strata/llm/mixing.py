@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
-BLOCKS = 1024
 SHARDS = 64
+SHARD_BYTES = 256 << 20
+BLOCKS_PER_SHARD = 16
 SEED = 17
 
 
@@ -72,7 +73,7 @@ def plan_draws(sized: DataFrame, shards: int, blocks: int, seed: int) -> DataFra
 
     A source's blocks are drawn in permuted order, again from the first when all
     are used; `part` is below 1 for the last draw, which completes the target.
-    The plan has at most `blocks` x 3 rows per source, however large the corpus.
+    The plan has at most `blocks` x 3 rows per source.
     """
     spark = sized.sparkSession
     stored = sized.groupBy("source", "block").agg(F.sum("size").alias("words")).where("words > 0")
@@ -108,15 +109,25 @@ def plan_draws(sized: DataFrame, shards: int, blocks: int, seed: int) -> DataFra
             .select("d.source", "block", "pass", "part", "shard"))
 
 
-def mix_sources(docs: DataFrame, shards: int = SHARDS, blocks: int = BLOCKS, seed: int = SEED) -> DataFrame:
+def shard_count(docs: DataFrame) -> int:
+    """Shards of about SHARD_BYTES of text each, SHARDS at least."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(SHARDS, -(-size // SHARD_BYTES))
+
+
+def mix_sources(docs: DataFrame, shards: int | None = None, seed: int = SEED) -> DataFrame:
     """Every row of `docs` with size, and one row for each time the mix takes it.
 
     Adds size, shard, pass, taken (words this draw takes, the leading ones if
     fewer than size) and position, a random key that orders a shard. A row the
     mix never takes appears once with a null shard. Null sources form a source
     of their own; null and empty texts have size 0 and are never taken; equal
-    rows are dealt apart only by pass; reruns agree.
+    rows are dealt apart only by pass; reruns agree. The number of shards follows
+    the size of the corpus unless given, and each source has BLOCKS_PER_SHARD
+    blocks for every shard.
     """
+    shards = shards or shard_count(docs)
+    blocks = shards * BLOCKS_PER_SHARD
     sized = (docs.withColumn("size", word_count("text"))
              .withColumn("block", F.pmod(_draw(seed + 1, "doc_id"), F.lit(blocks))))
     draws = plan_draws(sized.select("source", "size", "block"), shards, blocks, seed)
