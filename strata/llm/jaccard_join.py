@@ -16,7 +16,8 @@ LEAF_DOCUMENTS = 256
 LEAF_GRAMS = 1 << 20
 COORDINATES = 64
 _COLUMNS = 8192
-_STEP = 1.25
+_STEP = 1.5625
+_MOST_AGREEING = 16
 
 
 @dataclass(frozen=True)
@@ -72,62 +73,76 @@ def describe_sets(docs: DataFrame, likeness: Likeness) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, key long")
 
 
-def _cells(grams: np.ndarray, bounds: np.ndarray, likeness: Likeness) -> tuple[np.ndarray, np.ndarray]:
-    """Cell fingerprints of each set, and the number of the set of each.
+def _cells(grams: np.ndarray, bounds: np.ndarray, likeness: Likeness) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cell fingerprints of each set, the number of the set of each, and how many of them alike sets share.
 
     The grams are dealt to more groups than alike sets can have differing
     grams, so alike sets agree on at least one whole group. The number of
     groups depends on a size class; a set that may be alike to one of the next
-    class is filed there too. If a set fills more groups than can differ, it
-    agrees with any alike set on a filled one, and its empty groups, which
-    unlike sets share too, are left out.
+    class is filed there too. Of its filled groups a set sends the first ones,
+    `agreeing` more than can differ from any partner: whichever of two alike
+    sets stops first has that many equal groups among them, and the other sent
+    them as well. A set with too few filled groups sends all, empty ones included.
     """
     sizes = np.diff(bounds)
+    partner = np.maximum(sizes * 100 // likeness.percent, 1)
     level = np.floor(np.log(np.maximum(sizes, 1)) / np.log(_STEP) + 1e-9).astype(np.int64)
-    reach = np.floor(np.log(np.maximum(sizes * 100 / likeness.percent, 1)) / np.log(_STEP) + 1e-9).astype(np.int64)
+    reach = np.floor(np.log(partner) / np.log(_STEP) + 1e-9).astype(np.int64)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    cells, sets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    cells, sets, shares = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for up in range(int((reach - level).max(initial=0)) + 1):
-        own = np.flatnonzero((sizes > 0) & (level + up <= reach))
         target = level + up
         top = np.ceil(_STEP ** (target + 1.0)).astype(np.int64)
-        differing = likeness.unlike_grams(top)
-        groups = np.where((sizes > 0) & (target <= reach), differing + differing // 4 + 2, 0)
+        most = likeness.unlike_grams(top)
+        groups = np.where((sizes > 0) & (target <= reach), most + most // 4 + 2, 0)
+        agreeing = np.minimum(1 + most // 8, _MOST_AGREEING)
+        needed = likeness.unlike_grams(np.minimum(top, partner)) + agreeing
         starts = np.append(0, np.cumsum(groups))
         chosen = groups[owner] > 0
         place = starts[owner[chosen]] + ((grams[chosen] >> np.uint64(20)) % groups[owner[chosen]].astype(np.uint64)).astype(np.int64)
         sums = np.zeros(starts[-1], np.uint64)
         np.add.at(sums, place, words.mix(grams[chosen]))
-        holder = np.repeat(own, groups[own])
+        holder = np.repeat(np.arange(len(sizes)), groups)
         number = np.arange(len(holder)) - starts[:-1][holder]
         filled = np.bincount(place, minlength=len(holder)) > 0
-        used = filled | (np.bincount(holder[filled], minlength=len(sizes)) <= differing)[holder]
+        before = np.append(0, np.cumsum(filled))
+        few = before[starts[1:]] - before[starts[:-1]] < needed
+        used = (filled & (before[:-1] - before[starts[:-1]][holder] < needed[holder])) | few[holder]
         cells.append(words.mix(sums * np.uint64(3) + words.mix((target[holder] << 32 | number).astype(np.uint64)))[used])
         sets.append(holder[used])
-    return np.concatenate(cells), np.concatenate(sets)
+        shares.append(agreeing[holder[used]])
+    return np.concatenate(cells), np.concatenate(sets), np.concatenate(shares)
 
 
 def shared_cells(docs: DataFrame, likeness: Likeness, buckets: int) -> DataFrame:
-    """(cell, key, family) of each set that shares a cell with a different set; family is the cell's smallest key."""
+    """(cell, key, family, agreeing) of each set that shares a cell with a different set.
+
+    family is the cell's smallest key; alike sets share `agreeing` such cells.
+    Half of a cell's fingerprint travels. Within a bucket that tells cells apart
+    but for a few, which only cost a comparison.
+    """
     def send(batches):
         for batch in batches:
             for _, _, grams, bounds in gram_sets(batch.column("text"), likeness.size):
-                cells, sets = _cells(grams, bounds, likeness)
+                cells, sets, agreeing = _cells(grams, bounds, likeness)
                 keys = _set_keys(grams, bounds).view(np.uint64)[sets]
                 order, firsts, _ = packing.groups(cells, keys)
-                yield from packing.send(0, buckets, cells[order[firsts]], keys[order[firsts]]).to_batches()
+                cells, keys, agreeing = (c[order[firsts]] for c in (cells, keys, agreeing))
+                yield from packing.deal(0, buckets, cells, words.mix(cells) >> np.uint64(32), keys, agreeing).to_batches()
 
     def meet(table):
-        (cells, keys), _ = packing.gather(table, "entries", 2)
+        (cells, keys, agreeing), _ = packing.gather(table, "entries", 3)
+        cells = words.mix(cells | np.uint64(table.column("bucket")[0].as_py() << 32))
         order, firsts, _ = packing.groups(cells, keys)
-        cells, keys = cells[order[firsts]], keys[order[firsts]].view(np.int64)
+        cells, keys, agreeing = cells[order[firsts]], keys[order[firsts]].view(np.int64), agreeing[order[firsts]]
         order, firsts, group = packing.groups(cells)
         shared = np.diff(np.append(firsts, len(order)))[group] > 1
         family = np.minimum.reduceat(keys[order], firsts)[group] if len(order) else keys
-        return pa.table({"cell": cells[order][shared].view(np.int64), "key": keys[order][shared], "family": family[shared]})
+        return pa.table({"cell": cells[order][shared].view(np.int64), "key": keys[order][shared], "family": family[shared],
+                         "agreeing": agreeing[order][shared].astype(np.int32)})
 
     return (docs.select("text").mapInArrow(send, packing.ENTRIES)
-            .groupBy("bucket").applyInArrow(meet, "cell long, key long, family long"))
+            .groupBy("bucket").applyInArrow(meet, "cell long, key long, family long, agreeing int"))
 
 
 def _link_leaves(likeness: Likeness):
@@ -177,21 +192,26 @@ def link_sets(docs: DataFrame, described: DataFrame, likeness: Likeness, buckets
     """(a, b) links between keys of alike sets that connect all that are alike.
 
     Sets that share a cell lie in leaves of bounded size, sorted by family.
-    Leaves that share a cell are compared: each set is a point of gram counts
+    Leaves that share as many cells as alike sets do are compared: each set is a point of gram counts
     in COORDINATES groups, the sum of the smaller coordinates bounds the
     overlap of two sets, and the pairs left are counted exactly.
     """
     cells = checkpointed(shared_cells(docs, likeness, buckets))
     holder = described.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    nodes = cells.groupBy("key").agg(F.min("family").alias("family")).join(holder, "key")
+    nodes = (cells.groupBy("key", "agreeing").agg(F.count("*").alias("shared"), F.min("family").alias("family"))
+             .where("shared >= agreeing").groupBy("key").agg(F.min("family").alias("family")).join(holder, "key"))
     parts = nodes.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / LEAF_DOCUMENTS), F.ceil(F.sum("n") / LEAF_GRAMS)).alias("parts"))
     leaves = checkpointed(nodes.join(parts, "family").select(
         "key", "doc_id", F.xxhash64("family", F.pmod(F.xxhash64("key"), "parts")).alias("leaf")))
 
-    placed = cells.join(leaves, "key").select("cell", "leaf").distinct()
-    other = placed.select("cell", F.col("leaf").alias("right"))
-    pairs = (placed.withColumnRenamed("leaf", "left").join(other, "cell").where("left < right").select("left", "right").distinct()
-             .unionByName(leaves.select(F.col("leaf").alias("left"), F.col("leaf").alias("right")).distinct()))
+    placed = cells.join(leaves, "key").select("cell", "agreeing", "leaf").distinct()
+    other = placed.select("cell", "agreeing", F.col("leaf").alias("right"))
+    crossing = checkpointed(placed.withColumnRenamed("leaf", "left").join(other, ["cell", "agreeing"]).where("left < right")
+                            .groupBy("left", "right", "agreeing").agg(F.count("*").alias("shared"))
+                            .where("shared >= agreeing").select("left", "right").distinct())
+    met = crossing.select(F.explode(F.array("left", "right")).alias("leaf"))
+    alone = leaves.select("leaf").distinct().join(met, "leaf", "left_anti")
+    pairs = crossing.unionByName(alone.select(F.col("leaf").alias("left"), F.col("leaf").alias("right")))
     wanted = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("leaf"))
 
     def read(batches):

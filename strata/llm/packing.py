@@ -45,12 +45,17 @@ def groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, np.flatnonzero(new), np.cumsum(new) - 1
 
 
-def send(block: int, buckets: int, key: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    """One row per bucket of keys."""
-    bucket = (key >> np.uint64(20)) % np.uint64(buckets)
+def deal(block: int, buckets: int, spread: np.ndarray, *columns: np.ndarray) -> pa.Table:
+    """The columns in one row per bucket, dealt by the fingerprints `spread`."""
+    bucket = (spread >> np.uint64(20)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     bounds = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
     used = np.flatnonzero(np.diff(bounds))
-    packed = [pack(*(c[order[bounds[b]:bounds[b + 1]]] for c in (key, *columns))) for b in used]
+    packed = [pack(*(c[order[bounds[b]:bounds[b + 1]]] for c in columns)) for b in used]
     return pa.table({"bucket": pa.array(used, pa.int64()), "block": pa.array([block] * len(used), pa.int64()),
                      "entries": pa.array(packed, pa.binary())})
+
+
+def send(block: int, buckets: int, key: np.ndarray, *columns: np.ndarray) -> pa.Table:
+    """One row per bucket of keys, which travel along."""
+    return deal(block, buckets, key, key, *columns)
