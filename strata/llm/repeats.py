@@ -23,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from strata.llm import packing, words
@@ -35,17 +35,11 @@ _ANSWERS = "block long, kind int, answers binary"
 
 @dataclass(frozen=True)
 class Windows:
-    """What repeats: `size` items in a row, anchored at grams of `gram` items.
-
-    `by_bytes` takes bytes as items, else words. With `first_stays` a window
-    counts as repeated only if a document with a smaller id holds it; else any
-    second place does, in the same document too.
-    """
+    """`size` items in a row, bytes or words, anchored at grams of `gram` items."""
 
     size: int
     gram: int
     by_bytes: bool
-    first_stays: bool
 
 
 @dataclass
@@ -61,6 +55,7 @@ class Slice:
     doc_ids: np.ndarray
     run_first: np.ndarray
     run_last: np.ndarray
+    run_anchor: np.ndarray
     anchors: np.ndarray
     contexts: np.ndarray
     run_docs: np.ndarray
@@ -111,30 +106,22 @@ def read_slices(docs: pa.Table, windows: Windows) -> Iterator[Slice]:
             last = valid.copy()
             last[:-1] &= ~valid[1:] | new[1:]
             run_first, run_last = np.flatnonzero(new), np.flatnonzero(last)
-            anchors = grams[anchor[run_first]]
+            run_anchor = anchor[run_first].astype(np.int64)
+            anchors = grams[run_anchor]
         else:
-            run_first = run_last = np.zeros(0, np.int64)
+            run_first = run_last = run_anchor = np.zeros(0, np.int64)
             anchors = np.zeros(0, np.uint64)
         contexts = words.span_hashes(sums, run_first, run_last + windows.size)
         doc_of = np.searchsorted(firsts, run_first, "right") - 1
         yield Slice(data, offsets, starts, ends, firsts, sums, ids[low:high],
-                    run_first, run_last, anchors, contexts, ids[low:high][doc_of])
-
-
-def _combine(values: np.ndarray, firsts: np.ndarray, windows: Windows) -> np.ndarray:
-    """Smallest document id of each group, or its number of places, of which two are enough."""
-    if not len(firsts):
-        return values[:0]
-    if windows.first_stays:
-        return np.minimum.reduceat(values, firsts)
-    return np.minimum(np.add.reduceat(values, firsts), np.uint64(2))
+                    run_first, run_last, run_anchor, anchors, contexts, ids[low:high][doc_of])
 
 
-def _own_values(part: Slice, windows: Windows) -> np.ndarray:
-    return part.run_docs.astype(np.uint64) if windows.first_stays else np.ones(len(part.run_docs), np.uint64)
+def _smallest(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    return np.minimum.reduceat(values, firsts) if len(firsts) else values[:0]
 
 
-def _answer(blocks: np.ndarray, kind: int, *columns: np.ndarray) -> pa.Table:
+def answer(blocks: np.ndarray, kind: int, *columns: np.ndarray) -> pa.Table:
     """One row per block that gets answers."""
     order, firsts, _ = packing.groups(blocks)
     bounds = np.append(firsts, len(order))
@@ -145,10 +132,10 @@ def _answer(blocks: np.ndarray, kind: int, *columns: np.ndarray) -> pa.Table:
 
 def _runs_of_block(windows: Windows, buckets: int) -> Callable:
     def send(key, docs):
-        found = [(p.anchors, p.contexts, _own_values(p, windows)) for p in read_slices(docs, windows)]
+        found = [(p.anchors, p.contexts, p.run_docs.astype(np.uint64)) for p in read_slices(docs, windows)]
         anchors, contexts, values = (np.concatenate(c) for c in zip(*found))
         order, firsts, _ = packing.groups(run_keys(anchors, contexts))
-        values = _combine(values[order], firsts, windows)
+        values = _smallest(values[order], firsts)
         kept = order[firsts]
         return packing.send(key[0].as_py(), buckets, anchors[kept], contexts[kept], values)
     return send
@@ -163,22 +150,17 @@ def _settle_runs(windows: Windows) -> Callable:
         blocks = table.column("block").to_numpy()[rows]
         order, firsts, group = packing.groups(anchors, contexts)
         anchors, contexts, values, blocks = anchors[order], contexts[order], values[order], blocks[order]
-        total = _combine(values, firsts, windows)
+        total = _smallest(values, firsts)
         keys = run_keys(anchors, contexts)
         differs = total[group] != values
         head = anchors[firsts]
         several = np.zeros(len(firsts), bool)
         several[1:] |= head[1:] == head[:-1]
         several[:-1] |= head[1:] == head[:-1]
-        holder = np.zeros(len(order), bool)
-        if windows.first_stays:
-            holder = values == total[group]
-        else:
-            holder[firsts] = True
-        asked = holder & several[group]
+        asked = (values == total[group]) & several[group]
         return pa.concat_tables([
-            _answer(blocks[differs], _SETTLED, keys[differs], total[group][differs]),
-            _answer(blocks[asked], _ASKED, keys[asked], total[group][asked])])
+            answer(blocks[differs], _SETTLED, keys[differs], total[group][differs]),
+            answer(blocks[asked], _ASKED, keys[asked], total[group][asked])])
     return settle
 
 
@@ -190,7 +172,7 @@ def _answers_of(table: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
     return keys, values[places]
 
 
-def _look_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def look_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Whether each key has an answer, and which."""
     if not len(table[0]):
         return np.zeros(len(keys), bool), np.zeros(len(keys), np.uint64)
@@ -214,9 +196,8 @@ def _windows_of_block(windows: Windows, buckets: int) -> Callable:
         found = []
         for part in read_slices(docs, windows):
             keys = part.keys
-            hit, value = _look_up(keys, asked)
-            if windows.first_stays:
-                hit &= value == part.run_docs.astype(np.uint64)
+            hit, value = look_up(keys, asked)
+            hit &= value == part.run_docs.astype(np.uint64)
             runs = np.flatnonzero(hit)
             runs = runs[np.unique(keys[runs], return_index=True)[1]]
             place, owner = _spread(part.run_first[runs], part.run_last[runs])
@@ -228,7 +209,7 @@ def _windows_of_block(windows: Windows, buckets: int) -> Callable:
         order, firsts, _ = packing.groups(hashes)
         values = values[order]
         most = np.maximum.reduceat(values, firsts) if len(firsts) else values
-        return packing.send(key[0].as_py(), buckets, hashes[order[firsts]], _combine(values, firsts, windows), most)
+        return packing.send(key[0].as_py(), buckets, hashes[order[firsts]], _smallest(values, firsts), most)
     return send
 
 
@@ -236,28 +217,24 @@ def _settle_windows(windows: Windows) -> Callable:
     def settle(table):
         (hashes, values, most), rows = packing.gather(table, "entries", 3)
         order, firsts, group = packing.groups(hashes)
-        total = _combine(values[order], firsts, windows)[group]
-        told = most[order] > total if windows.first_stays else total > 1
-        return _answer(table.column("block").to_numpy()[rows][order][told], _WINDOW, hashes[order][told], total[told])
+        total = _smallest(values[order], firsts)[group]
+        told = most[order] > total
+        return answer(table.column("block").to_numpy()[rows][order][told], _WINDOW, hashes[order][told], total[told])
     return settle
 
 
 def _repeated(part: Slice, windows: Windows, own: tuple, settled: tuple, single: tuple) -> np.ndarray:
     """Marks the items of a slice that a repeated window covers."""
     keys, docs = part.keys, part.run_docs.astype(np.uint64)
-    _, value = _look_up(keys, own)
-    told, other = _look_up(keys, settled)
-    if windows.first_stays:
-        whole = (value < docs) | (told & (other < docs))
-    else:
-        whole = (value > 1) | (told & (other > 1))
+    _, value = look_up(keys, own)
+    told, other = look_up(keys, settled)
+    whole = (value < docs) | (told & (other < docs))
     open_runs = np.flatnonzero(~whole)
     first, last = part.run_first[whole], part.run_last[whole]
     if len(single[0]) and len(open_runs):
         place, owner = _spread(part.run_first[open_runs], part.run_last[open_runs])
-        hit, smallest = _look_up(words.span_hashes(part.sums, place, place + windows.size), single)
-        if windows.first_stays:
-            hit &= smallest < docs[open_runs][owner]
+        hit, smallest = look_up(words.span_hashes(part.sums, place, place + windows.size), single)
+        hit &= smallest < docs[open_runs][owner]
         first, last = np.append(first, place[hit]), np.append(last, place[hit])
     change = np.zeros(len(part.sums), np.int32)
     np.add.at(change, first, 1)
@@ -272,24 +249,29 @@ def _mark_block(windows: Windows, report: Callable) -> Callable:
             return report([], [])
         keys = np.concatenate([p.keys for p in parts])
         order, firsts, _ = packing.groups(keys)
-        values = np.concatenate([_own_values(p, windows) for p in parts])
-        own = keys[order[firsts]], _combine(values[order], firsts, windows)
+        values = np.concatenate([p.run_docs.astype(np.uint64) for p in parts])
+        own = keys[order[firsts]], _smallest(values[order], firsts)
         settled, single = _answers_of(answers, _SETTLED), _answers_of(answers, _WINDOW)
         return report(parts, [_repeated(p, windows, own, settled, single) for p in parts])
     return mark
 
 
+def deal_to_blocks(docs: DataFrame) -> tuple[GroupedData, int]:
+    """Documents grouped into blocks of about BLOCK_BYTES, and the number of buckets for what blocks send."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = int(max(1, total // BLOCK_BYTES))
+    buckets = max(1, blocks // 2)
+    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
+    return dealt.groupBy("block"), buckets
+
+
 def report_repeats(docs: DataFrame, windows: Windows, report: Callable, schema: str) -> DataFrame:
     """Apply `report(slices, covered)` to every block of documents, with the items that repeats cover.
 
     `docs` needs doc_id and text. A null text is empty; a null id counts as
     larger than all others.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = int(max(1, total // BLOCK_BYTES))
-    buckets = max(1, blocks // 2)
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
-    by_block = dealt.groupBy("block")
+    by_block, buckets = deal_to_blocks(docs)
     runs = (by_block.applyInArrow(_runs_of_block(windows, buckets), packing.ENTRIES)
             .groupBy("bucket").applyInArrow(_settle_runs(windows), _ANSWERS))
     single = (by_block.cogroup(runs.groupBy("block")).applyInArrow(_windows_of_block(windows, buckets), packing.ENTRIES)

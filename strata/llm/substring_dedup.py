@@ -53,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, seed: int = 5) -
     and gives an empty text; repeated rows of one id don't remove each other;
     an empty table gives an empty result; other columns are ignored.
     """
-    windows = repeats.Windows(size=window, gram=seed, by_bytes=False, first_stays=True)
+    windows = repeats.Windows(size=window, gram=seed, by_bytes=False)
     return repeats.report_repeats(docs, windows, _report, _SCHEMA)
 
 
