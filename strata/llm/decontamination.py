@@ -31,36 +31,38 @@ def template_words(text: Column | str) -> Column:
     return _words(F.lower(marked))
 
 
-def _windows(tokens: str, step: int) -> Column:
-    """Start and fingerprint of every `step`-th window, numbered from 0."""
-    starts = F.when(F.size(tokens) >= WINDOW, F.sequence(F.lit(0), F.size(tokens) - WINDOW, F.lit(step))).otherwise(F.array().cast("array<int>"))
+def _windows(tokens: str) -> Column:
+    """Start and fingerprint of every window, numbered from 0."""
+    starts = F.when(F.size(tokens) >= WINDOW, F.sequence(F.lit(0), F.size(tokens) - WINDOW)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice(tokens, i + 1, WINDOW)).alias("hash")))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, covered, changed) for each benchmark item that a document holds.
 
-    Windows of WINDOW template words join documents and items: all windows of
-    an item, but only those side by side in a document, which suffices for any
-    shared run of 2 x WINDOW - 1 words. Each join gives an alignment, along
-    which the item's words are compared. An alignment counts if its slots are
-    consistent: one value in the item stands for one value in the document
-    throughout, and the reverse. `covered` is the share of the item's words
-    found over all alignments, at least LEAST_COVERED; `changed` counts slots
-    with other values.
+    Windows of WINDOW template words join documents and items, from every word
+    of either, so any shared run of WINDOW words is enough. An item's first word
+    may be a name in running text and is filed both ways. Each join gives an
+    alignment, along which the item's words are compared. An alignment counts if
+    its slots are consistent: one value in the item stands for one value in the
+    document throughout, and the reverse. `covered` is the share of the item's
+    words found over all alignments, at least LEAST_COVERED; `changed` counts
+    slots with other values.
 
     Null texts, items of fewer than WINDOW words and rows with null ids match
     nothing; repeated rows give one result; other columns are ignored.
     """
     items = (benchmark.where("item_id is not null and text is not null")
              .select("item_id", _words("text").alias("item_words"), template_words("text").alias("item_template")))
+    in_running_text = template_words(F.concat_ws(" ", F.lit("a"), "item_words"))
     slot_marks = F.array(*map(F.lit, "\u0001\u0002\u0003"))
-    of_items = items.select("item_id", F.inline(F.filter(_windows("item_template", 1), lambda w: F.size(
-        F.array_except(F.slice("item_template", w["start"] + 1, WINDOW), slot_marks)) * 2 >= WINDOW))).withColumnRenamed("start", "item_start")
+    both_ways = items.select("item_id", F.explode(F.array("item_template", F.slice(in_running_text, F.lit(2), F.size("item_words")))).alias("template"))
+    of_items = (both_ways.select("item_id", F.inline(F.filter(_windows("template"), lambda w: F.size(
+        F.array_except(F.slice("template", w["start"] + 1, WINDOW), slot_marks)) * 2 >= WINDOW))).withColumnRenamed("start", "item_start").distinct())
     if of_items.count() <= MOST_BROADCAST_ROWS:
         of_items = F.broadcast(of_items)
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    of_docs = texts.select("doc_id", template_words("text").alias("template")).select("doc_id", F.inline(_windows("template", WINDOW)))
+    of_docs = texts.select("doc_id", template_words("text").alias("template")).select("doc_id", F.inline(_windows("template")))
     aligned = (of_docs.join(of_items, "hash").select("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("shift"))
                .distinct())
 

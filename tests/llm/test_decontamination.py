@@ -29,6 +29,12 @@ def test_every_offset_is_found_and_empty_tables_give_nothing(spark):
     assert find(spark, [None, ""]) == {}
 
 
+def test_short_and_edited_items_are_found_at_every_offset(spark):
+    short, long = "Seven grey geese crossed our pond", "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron"
+    texts = [f"{'pad ' * i}{text} pad pad" for text in (short, long.replace("theta", "other")) for i in range(7)]
+    assert set(find(spark, texts, [(1, short), (2, long)])) == {(i, 1 + i // 7) for i in range(14)}
+
+
 def test_given_leaks(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     items = spark.read.parquet(f"{data_dir}/sf0.01/benchmark.parquet").collect()
