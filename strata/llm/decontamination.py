@@ -13,12 +13,18 @@ MOST_BROADCAST_ROWS = 1_000_000
 UNITS = ("mm", "cm", "m", "km", "inch", "inches", "feet", "miles", "g", "kg", "pounds", "ml", "l", "litres", "liters",
          "seconds", "minutes", "hours", "days", "weeks", "months", "years", "percent", "dollars", "euros", "cents")
 _SPACE = r"[\x20\x09-\x0D]+"
+_CLOSING = r"(?<=[^\x20\x09-\x0D])[.,;:!?]+(?=[\x20\x09-\x0D]|\z)"
 
 
 def _words(text: Column | str) -> Column:
     return F.filter(F.split(text, _SPACE), lambda w: w != "")
 
 
+def plain_words(text: Column | str) -> Column:
+    """Lower-case words without closing punctuation."""
+    return _words(F.lower(F.regexp_replace(text, _CLOSING, "")))
+
+
 def template_words(text: Column | str) -> Column:
     """Lower-case words in which numbers, units after a number and names became placeholders.
 
@@ -27,8 +33,7 @@ def template_words(text: Column | str) -> Column:
     marked = F.regexp_replace(text, rf"(?<=[^.!?\x20\x09-\x0D][\x20\x09-\x0D])\p{{Lu}}[^\x20\x09-\x0D]*", "\u0001")
     marked = F.regexp_replace(marked, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "\u0002")
     marked = F.regexp_replace(marked, rf"(?i)(?<=\x02[\x20\x09-\x0D])(?:{'|'.join(UNITS)})(?![^\x20\x09-\x0D.,;:!?])", "\u0003")
-    marked = F.regexp_replace(marked, r"(?<=[^\x20\x09-\x0D])[.,;:!?]+(?=[\x20\x09-\x0D]|\z)", "")
-    return _words(F.lower(marked))
+    return plain_words(marked)
 
 
 def _windows(tokens: str) -> Column:
@@ -42,8 +47,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Windows of WINDOW template words join documents and items, from every word
     of either, so any shared run of WINDOW words is enough. An item's first word
-    may be a name in running text and is filed both ways. Each join gives an
-    alignment, along which the item's words are compared. An alignment counts if
+    may be a name in running text and is filed both ways. Windows of an item with
+    few words besides slots would fit too much as templates; they are joined by
+    their plain words, and alignments found by those alone count equal words
+    only. Each join gives an alignment, along which the item's words are compared. An alignment counts if
     its slots are consistent: one value in the item stands for one value in the
     document throughout, and the reverse. `covered` is the share of the item's
     words found over all alignments, at least LEAST_COVERED; `changed` counts
@@ -53,33 +60,40 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing; repeated rows give one result; other columns are ignored.
     """
     items = (benchmark.where("item_id is not null and text is not null")
-             .select("item_id", _words("text").alias("item_words"), template_words("text").alias("item_template")))
-    in_running_text = template_words(F.concat_ws(" ", F.lit("a"), "item_words"))
+             .select("item_id", plain_words("text").alias("item_words"), template_words("text").alias("item_template"),
+                     template_words(F.concat_ws(" ", F.lit("a"), _words("text"))).alias("running")))
     slot_marks = F.array(*map(F.lit, "\u0001\u0002\u0003"))
-    both_ways = items.select("item_id", F.explode(F.array("item_template", F.slice(in_running_text, F.lit(2), F.size("item_words")))).alias("template"))
-    of_items = (both_ways.select("item_id", F.inline(F.filter(_windows("template"), lambda w: F.size(
-        F.array_except(F.slice("template", w["start"] + 1, WINDOW), slot_marks)) * 2 >= WINDOW))).withColumnRenamed("start", "item_start").distinct())
-    if of_items.count() <= MOST_BROADCAST_ROWS:
+    both_ways = items.select("item_id", "item_words", F.explode(F.array("item_template", F.slice("running", F.lit(2), F.size("item_words")))).alias("template"))
+    by_template = both_ways.select("item_id", "item_words", F.size("item_words").alias("size"), F.inline(_windows("template")), "template")
+    few_fixed = F.size(F.array_except(F.slice("template", F.col("start") + 1, WINDOW), slot_marks)) * 2 < WINDOW
+    of_items = (by_template.withColumn("plain", few_fixed)
+                .select("item_id", "size", F.col("start").alias("item_start"), "plain",
+                        F.when(F.col("plain"), F.xxhash64(F.slice("item_words", F.col("start") + 1, WINDOW))).otherwise(F.col("hash")).alias("hash"))
+                .distinct())
+    filed = of_items.agg(F.count("*").alias("rows"), F.max("plain").alias("plain")).first()
+    if filed.rows <= MOST_BROADCAST_ROWS:
         of_items = F.broadcast(of_items)
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    of_docs = texts.select("doc_id", template_words("text").alias("template")).select("doc_id", F.inline(_windows("template")))
-    aligned = (of_docs.join(of_items, "hash").select("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("shift"))
-               .distinct())
-
-    here = F.greatest(F.col("shift"), F.lit(0))
-    skipped = F.greatest(-F.col("shift"), F.lit(0))
-    length = F.size("item_words") - skipped
-    beside = (aligned.join(texts, "doc_id").join(items, "item_id")
-              .select("doc_id", "item_id", "item_words", "item_template", skipped.alias("skipped"),
-                      F.slice(_words("text"), here + 1, length).alias("doc_words"),
-                      F.slice(template_words("text"), here + 1, length).alias("doc_template")))
+    of_docs = texts.select("doc_id", template_words("text").alias("template"), plain_words("text").alias("words"))
+    of_docs = of_docs.select("doc_id", F.inline(F.concat(_windows("template"), _windows("words")) if filed.plain else _windows("template")))
+    aligned = (of_docs.join(of_items, "hash").groupBy("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("shift"))
+               .agg(F.max("size").alias("size"), F.min("plain").alias("plain"))
+               .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "size", "plain")).alias("aligned")))
+
+    def beside_item(at: Column) -> Column:
+        here, skipped = F.greatest(at["shift"], F.lit(0)), F.greatest(-at["shift"], F.lit(0))
+        return F.struct(at["item_id"].alias("item_id"), at["plain"].alias("plain"), skipped.alias("skipped"),
+                        F.slice("words", here + 1, at["size"] - skipped).alias("doc_words"),
+                        F.slice("template", here + 1, at["size"] - skipped).alias("doc_template"))
+
+    beside = (texts.join(aligned, "doc_id").select("doc_id", "aligned", plain_words("text").alias("words"), template_words("text").alias("template"))
+              .select("doc_id", F.inline(F.transform("aligned", beside_item))).join(items, "item_id"))
     places = F.filter(F.transform("doc_template", lambda t, i: F.struct(
-        (i + F.col("skipped")).alias("place"), t.alias("template"),
-        F.lower(F.get("doc_words", i)).alias("here"), F.lower(F.get("item_words", i + F.col("skipped"))).alias("there"))),
-        lambda p: p["template"] == F.get("item_template", p["place"]))
-    slots = F.array_distinct(F.transform(F.filter("places", lambda p: F.array_contains(slot_marks, p["template"])),
-                                         lambda p: F.struct(F.regexp_replace(p["here"], "[.,;:!?]+$", "").alias("here"),
-                                                            F.regexp_replace(p["there"], "[.,;:!?]+$", "").alias("there"))))
+        (i + F.col("skipped")).alias("place"), t.alias("template"), (t == F.get("item_template", i + F.col("skipped"))).alias("fits"),
+        F.get("doc_words", i).alias("here"), F.get("item_words", i + F.col("skipped")).alias("there"))),
+        lambda p: (p["here"] == p["there"]) | (p["fits"] & ~F.col("plain")))
+    slots = F.array_distinct(F.transform(F.filter("places", lambda p: p["fits"] & F.array_contains(slot_marks, p["template"])),
+                                         lambda p: F.struct(p["here"].alias("here"), p["there"].alias("there"))))
     checked = (beside.withColumn("places", places).withColumn("slots", slots)
                .where((F.size(F.array_distinct("slots.here")) == F.size("slots")) & (F.size(F.array_distinct("slots.there")) == F.size("slots")))
                .select("doc_id", "item_id", F.size("item_words").alias("size"),

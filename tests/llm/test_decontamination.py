@@ -35,6 +35,15 @@ def test_short_and_edited_items_are_found_at_every_offset(spark):
     assert set(find(spark, texts, [(1, short), (2, long)])) == {(i, 1 + i // 7) for i in range(14)}
 
 
+def test_items_of_numbers_names_or_capitals_are_found_word_for_word(spark):
+    items = ["3 14 15 92 65 35 89 79 32 38", "Anna Bertil Carlos Dora Emil Frida Gustav Hanna Ivar Jonna", "WHICH OF THESE RIVERS IS THE LONGEST ONE"]
+    texts = [f"{'pad ' * i}{item}. {FILL}" for item in items for i in range(3)]
+    others = [f"{FILL} 2 71 82 81 28 45 90 4 52 35", f"{FILL} Anna Bertil Carlos Dora Emil Frida Nils Olga Per Rut", f"{FILL} WHERE DO ALL MY OLD BLUE SHOES GO"]
+    got = find(spark, texts + others + ["0 " * 5000], [*enumerate(items), (3, "0 0 0 0 0 0 0")])
+    assert set(got) == {(i, i // 3) for i in range(9)} | {(12, 3)}
+    assert all(r.covered == 1 and r.changed == 0 for r in got.values())
+
+
 def test_given_leaks(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     items = spark.read.parquet(f"{data_dir}/sf0.01/benchmark.parquet").collect()
