@@ -11,7 +11,6 @@ from strata.llm import words
 
 LEADING = 3
 SEGMENTS = 4
-LEAST_WORDS = 3
 LEAST_DOCUMENTS = 10
 LEAST_SHARE = 0.5
 
@@ -22,21 +21,22 @@ _LINES = "doc_id long, line int, leaf long, segments array<long>"
 
 
 def _lines_of(data: np.ndarray, offsets: np.ndarray):
-    """Text, number in its text, leaf and segment fingerprints of each line that is long enough."""
+    """Text, number in its text, leaf and segment fingerprints of each line that holds a word."""
     starts, ends, _ = words.word_spans(data, offsets)
     hashes = words.span_hashes(words.prefix_codes(data), starts, ends)
     digits = np.append(0, np.cumsum(_DIGIT[data]))
-    hashes[digits[ends] > digits[starts]] = _FIELD
     breaks = np.flatnonzero(data == 0x0A)
     cuts = np.union1d(offsets[:-1], breaks + 1)
     first = np.searchsorted(starts, cuts)
     last = np.append(first[1:], len(starts))
     text = np.searchsorted(offsets, cuts, "right") - 1
     line = np.searchsorted(breaks, cuts) - np.searchsorted(breaks, offsets[text])
-    long = last - first >= LEAST_WORDS
-    first, last, text, line = first[long], last[long], text[long], line[long]
+    full = last > first
+    first, last, text, line = first[full], last[full], text[full], line[full]
+    in_long = np.repeat(last - first >= LEADING, last - first)
+    hashes[in_long & (digits[ends] > digits[starts])] = _FIELD
     sums = words.prefix_sums(hashes)
-    lead = first + LEADING
+    lead = np.minimum(first + LEADING, last)
     leaf = words.mix(words.span_hashes(sums, first, lead) + (last - first).astype(np.uint64) * np.uint64(31))
     edges = lead[:, None] + (last - lead)[:, None] * np.arange(SEGMENTS + 1) // SEGMENTS
     segments = words.span_hashes(sums, edges[:, :-1].ravel(), edges[:, 1:].ravel()).reshape(-1, SEGMENTS)
@@ -44,11 +44,13 @@ def _lines_of(data: np.ndarray, offsets: np.ndarray):
 
 
 def parse_lines(docs: DataFrame) -> DataFrame:
-    """File each line of at least LEAST_WORDS words in a tree of fixed depth.
+    """File each line that holds a word in a tree of fixed depth.
 
-    The path is the number of words and the leading words, where words with a
-    digit count as one field. What follows is cut into segments of equal length,
-    whose fingerprints show which parts of the line vary.
+    The path is the number of words and up to LEADING leading words, where words
+    with a digit count as one field. In lines of fewer words they stand for
+    themselves, since little else would tell such lines apart. What follows is
+    cut into segments of equal length, whose fingerprints show which parts of the
+    line vary.
     """
     def parse(batches):
         for batch in batches:

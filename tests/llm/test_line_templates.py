@@ -29,3 +29,9 @@ def test_variable_words_are_fields_and_rare_templates_stay(documents):
 
 def test_one_document_is_not_a_template(documents):
     assert line_templates.drop_recurring_lines(documents([(1, "the same line again\n" * 50)])).first().n_dropped == 0
+
+
+def test_lines_of_one_and_two_words_go_too(documents):
+    rows = [(i, f"Menu\n{own(i)}\nRead more\nPage {i}") for i in range(12)]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(rows)).collect()}
+    assert got == {0: rows[0][1], **{i: f"{own(i)}\nPage {i}" for i in range(1, 12)}}
