@@ -25,8 +25,8 @@ from strata.functions.scalars import (
 from strata.operators.flatten import flatten_json, project_paths
 from strata.operators.snapshots import filter_latest_load
 from strata.session import configure
-from strata.sources.raw import read_feed
-from strata.sources.tables import replace_table, stored_table
+from strata.sources.raw import feed_path, read_feed
+from strata.sources.tables import replace_table
 
 BRONZE = "brz_football"
 SILVER = "slv_football"
@@ -225,32 +225,28 @@ def build_bronze(spark: SparkSession, raw_dir: str, model: str) -> DataFrame:
     else:
         feed, build = EXTRA_BRONZE[model]
     df = build(read_feed(spark, raw_dir, feed))
-    return replace_table(df, BRONZE, table_name(BRONZE, model))
+    return replace_table(df, BRONZE, table_name(BRONZE, model), source=feed_path(spark, raw_dir, feed))
 
 
-def build_silver(spark: SparkSession, model: str) -> DataFrame:
-    """Build one silver table from its stored bronze table; returns it stored."""
+def build_silver(brz: DataFrame, model: str) -> DataFrame:
+    """Build one silver table from a stored bronze build; returns it stored."""
     _, _, build = MODELS[model]
-    brz = stored_table(spark, BRONZE, table_name(BRONZE, model))
     return replace_table(build(brz), SILVER, table_name(SILVER, model))
 
 
 def build_model(spark: SparkSession, raw_dir: str, model: str) -> DataFrame:
     """Bronze then silver for one model; returns the stored silver table."""
-    build_bronze(spark, raw_dir, model)
-    return build_silver(spark, model)
+    return build_silver(build_bronze(spark, raw_dir, model), model)
 
 
 def refresh_source(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rebuild the whole source: three bronze tables, then three silver
     tables read from the stored bronze. Returns rows stored per table."""
-    rows = []
-    for model in MODELS:
-        stored = build_bronze(spark, raw_dir, model)
-        rows.append((BRONZE, table_name(BRONZE, model), stored.count()))
-    for model in MODELS:
-        stored = build_silver(spark, model)
-        rows.append((SILVER, table_name(SILVER, model), stored.count()))
+    bronze_tables = {model: build_bronze(spark, raw_dir, model) for model in MODELS}
+    silver_tables = {model: build_silver(brz, model) for model, brz in bronze_tables.items()}
+    rows = [(layer, table_name(layer, model), stored.count())
+            for layer, tables in ((BRONZE, bronze_tables), (SILVER, silver_tables))
+            for model, stored in tables.items()]
     return spark.createDataFrame(rows, "namespace string, table_name string, row_count bigint")
 
 

@@ -25,7 +25,6 @@ from strata.plans.football import (
 )
 from strata.sources.raw import read_feed
 from strata.session import configure
-from strata.sources.tables import stored_table
 
 
 def silver(spark: SparkSession, raw_dir: str, model: str) -> DataFrame:
@@ -210,11 +209,7 @@ def source_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
     tests on the stored tables. Every failure count is of violating rows,
     except unique_match_id, which counts repeated match ids."""
     configure(spark)
-    for model in football.MODELS:
-        football.build_model(spark, raw_dir, model)
-    m = stored_table(spark, SILVER, table_name(SILVER, "matches"))
-    s = stored_table(spark, SILVER, table_name(SILVER, "standings"))
-    t = stored_table(spark, SILVER, table_name(SILVER, "top_scorers"))
+    m, s, t = (football.build_model(spark, raw_dir, model) for model in ("matches", "standings", "top_scorers"))
     return check_suite_report({
         "not_null_match_id": check_not_null(m, "match_id"),
         "not_null_team_id": check_not_null(s, "team_id"),

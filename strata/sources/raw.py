@@ -6,10 +6,17 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.sources.tables import Files
+
 # Session setting: number of partitions that feeds are dealt to after the scan.
 FEED_PARTITIONS = "spark.strata.feedPartitions"
 
 
+def feed_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Full address of a raw table, which stored tables note as their source."""
+    return Files(spark).qualified(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
 def read_feed(spark: SparkSession, base_dir: str, name: str, partitions: int | None = None) -> DataFrame:
     """Read the raw table ``name`` stored as ``<base_dir>/<name>.parquet``.
 
