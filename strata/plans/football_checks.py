@@ -20,8 +20,7 @@ from strata.operators.quality import (
 )
 from strata.plans import football
 from strata.plans.football import (
-    DOC, DURATIONS, MATCH_STATUSES, MATCHES, PAYLOAD, RESULTS, SILVER, STANDING_TYPES,
-    table_name,
+    DOC, DURATIONS, MATCH_STATUSES, MATCHES, PAYLOAD, RESULTS, STANDING_TYPES,
 )
 from strata.sources.raw import read_feed
 from strata.session import configure
