@@ -18,6 +18,7 @@ NEGATIVES = 10
 # Share of the positive's score, in percent, that a negative must reach and may not exceed.
 EASIEST, HARDEST = 30, 90
 _BLOCK_BYTES = 4 << 20
+_PARTITION_BYTES = 32 << 20
 _BLOCK = "ids binary, labels binary, width int, vectors binary, scores binary"
 
 
@@ -44,7 +45,10 @@ def _pack(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Re
             ["ids", "labels", "width", "vectors", "scores"])
 
 
-def _blocks(vectors: DataFrame) -> RDD:
+def _blocks(vectors: DataFrame, least: int = 1) -> RDD:
+    """Blocks of all vectors in as few partitions as their size allows, since every two partitions make a task."""
+    rows, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    vectors = vectors.coalesce(max(least, rows * width * 8 // _PARTITION_BYTES + 1))
     pack = partial(_pack, block_bytes=_BLOCK_BYTES)
     return checkpointed(vectors.select("vec_id", "label", "vector", "scores").mapInArrow(pack, _BLOCK)).rdd
 
@@ -125,8 +129,8 @@ def mine_hard_negatives(vectors: DataFrame, anchors: str, positives: int = POSIT
         F.col("vec_id").cast("long").alias("vec_id"), F.struct(F.col("label").cast("long").alias("label"), "vector").alias("row"))
     rows = checkpointed(complete.groupBy("vec_id").agg(F.max("row").alias("row")).select(
         "vec_id", "row.*", F.array().cast("array<long>").alias("scores")))
-    chosen = rows.where(anchors).repartition("vec_id")
-    blocks = _blocks(rows)
+    chosen = rows.where(anchors)
+    blocks = _blocks(rows, spark.sparkContext.defaultParallelism)
 
     nearest = (blocks.cartesian(_blocks(chosen)).flatMap(lambda pair: nearest_of_label(pair, positives))
                .reduceByKey(lambda a, b: sorted(a + b)[:positives], partitions)

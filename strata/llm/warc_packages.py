@@ -234,7 +234,9 @@ def read_packages(packages: DataFrame, payloads: bool = True) -> DataFrame:
     payload it refers to. A large package is read by many tasks.
     """
     ranges = packages.select("package").mapInArrow(_ranges, "package string, start long, lengths array<long>")
-    return (ranges.repartition("package", "start")
+    # A stated number of partitions: the rows are few and small, what they point to is not.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (ranges.repartition(tasks, "package", "start")
             .mapInArrow(partial(_read, payloads=payloads), _RECORDS + (", payload binary" if payloads else "")))
 
 
