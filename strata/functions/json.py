@@ -18,6 +18,22 @@ def document(col: Column | str) -> Column:
     return F.try_parse_json(F.col(col) if isinstance(col, str) else col)
 
 
+# A number that a VARIANT would spell anew (2.0, 1e3, -0, or beyond 18 digits).
+_RESPELLED = r"[:\[,]\s*(?:-?[0-9]+[.eE]|-0|-?[0-9]{19})"
+# Everything up to the next number outside of strings, then that number.
+_NEXT_NUMBER = (r'(?s)\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+")*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)')
+
+
+def quoted_numbers(col: Column | str) -> Column:
+    """JSON text with its numbers as strings, so that parsing keeps them as written.
+
+    Text that is not JSON stays so, and text whose numbers survive parsing is unchanged.
+    """
+    text = F.col(col) if isinstance(col, str) else col
+    return F.when(text.rlike(_RESPELLED), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')).otherwise(text)
+
+
 # Characters that a key inside a JSON path must not hold.
 _NOT_IN_PATHS = re.compile(r'["\\?]')
 
@@ -54,7 +70,8 @@ def json_scalar(variant: Column, segments: Sequence[str] = ()) -> Column:
     return F.when(~is_container, value.cast("string"))
 
 
-def with_document(df, column: str, keep=(), alias: str = "__doc", objects_only: bool = False):
+def with_document(df, column: str, keep=(), alias: str = "__doc", objects_only: bool = False,
+                  exact_numbers: bool = False):
     """``keep`` columns plus the document of ``column`` parsed once, as
     ``alias``.
 
@@ -62,8 +79,10 @@ def with_document(df, column: str, keep=(), alias: str = "__doc", objects_only:
     parsed value cannot be pushed below it and re-parse the text; every
     field read afterwards walks the same VARIANT. The row count is kept
     unless ``objects_only`` drops rows whose document is not a JSON object.
+    ``exact_numbers`` parses numbers as strings that hold them as written.
     """
-    out = df.select(*keep, F.explode(F.array(document(column))).alias(alias))
+    text = quoted_numbers(column) if exact_numbers else column
+    out = df.select(*keep, F.explode(F.array(document(text))).alias(alias))
     if objects_only:
         out = out.where(F.col(alias).try_cast("map<string,variant>").isNotNull())
     return out

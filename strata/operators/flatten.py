@@ -54,7 +54,7 @@ def project_paths(df: DataFrame, column: str, payload_paths: Sequence[Sequence[s
                  [".".join(p) for p in pay])
     tmp = "__strata_doc"
     parsed = with_document(df.select(*[c.alias(n) for c, n in zip(keep, keep_names)], column),
-                           column, keep=keep_names, alias=tmp)
+                           column, keep=keep_names, alias=tmp, exact_numbers=True)
     doc = F.col(tmp)
     if doc_where is not None:
         parsed = parsed.where(doc_where(doc))

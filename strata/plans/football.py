@@ -9,6 +9,9 @@ shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +25,13 @@ from strata.functions.scalars import (
     utc_date,
     utc_timestamp,
 )
-from strata.operators.flatten import flatten_json, project_paths
+from strata.operators.flatten import project_paths
 from strata.operators.snapshots import filter_latest_load
+from strata.plans.silver_columns import SILVER_COLUMNS
 from strata.session import configure
+from strata.sources.declared import read_declarations, refresh_bronze, store_bronze
 from strata.sources.raw import feed_path, read_feed
-from strata.sources.tables import replace_table
+from strata.sources.tables import replace_table, stored_table, table_source
 
 BRONZE = "brz_football"
 SILVER = "slv_football"
@@ -68,41 +73,6 @@ def is_finished() -> Column:
     return payload_value("status") == "FINISHED"
 
 
-def bronze(raw: DataFrame, *, where=None, ignore=(),
-           sample_rows: int | None = None) -> DataFrame:
-    """Newest load day of a raw feed, one string column per JSON path."""
-    return flatten_json(raw, DOC, payload_key=PAYLOAD, keep=PASS_THROUGH, where=where,
-                        ignore=ignore, levels=LEVELS, max_depth=LEVELS,
-                        latest_by=LOADED_AT,
-                        sample_rows=sample_rows)
-
-
-def bronze_matches(raw: DataFrame, sample_rows: int | None = None) -> DataFrame:
-    """Finished matches of the newest load day; odds and referees left out."""
-    return bronze(raw, where=finished, ignore=("odds", "referees"),
-                  sample_rows=sample_rows)
-
-
-def bronze_standings(raw: DataFrame) -> DataFrame:
-    """Every standings row of the newest load day."""
-    return bronze(raw, ignore=("odds", "referees"))
-
-
-def bronze_top_scorers(raw: DataFrame) -> DataFrame:
-    """Every top-scorer row of the newest load day."""
-    return bronze(raw)
-
-
-def bronze_teams(raw: DataFrame) -> DataFrame:
-    """Team details of the newest load day; a source added with no new code."""
-    return bronze(raw)
-
-
-def bronze_competitions(raw: DataFrame) -> DataFrame:
-    """Competitions of the newest load day."""
-    return bronze(raw)
-
-
 def _text(df: DataFrame, name: str) -> Column:
     """A bronze column, or a NULL string when discovery found no such path."""
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
@@ -202,15 +172,14 @@ def silver_top_scorers(brz: DataFrame) -> DataFrame:
     )
 
 
-# Bronze and silver models of the source: feed, bronze builder, silver builder.
+# Declared feeds of all sources, and those of this one by name.
+DECLARATIONS = read_declarations(Path(__file__).with_name("sources.json"))
+BRONZE_FEEDS = {d.feed: d for d in DECLARATIONS if d.source == "football"}
+# Silver models: feed and builder.
 MODELS = {
-    "matches": (MATCHES, bronze_matches, silver_matches),
-    "standings": (STANDINGS, bronze_standings, silver_standings),
-    "top_scorers": (TOP_SCORERS, bronze_top_scorers, silver_top_scorers),
-}
-EXTRA_BRONZE = {
-    "teams": (TEAMS, bronze_teams),
-    "competitions": (COMPETITIONS, bronze_competitions),
+    "matches": (MATCHES, silver_matches),
+    "standings": (STANDINGS, silver_standings),
+    "top_scorers": (TOP_SCORERS, silver_top_scorers),
 }
 
 
@@ -220,18 +189,13 @@ def table_name(layer: str, model: str) -> str:
 
 def build_bronze(spark: SparkSession, raw_dir: str, model: str) -> DataFrame:
     """Build and store one bronze table; returns the stored table."""
-    if model in MODELS:
-        feed, build, _ = MODELS[model]
-    else:
-        feed, build = EXTRA_BRONZE[model]
-    df = build(read_feed(spark, raw_dir, feed))
-    return replace_table(df, BRONZE, table_name(BRONZE, model), source=feed_path(spark, raw_dir, feed))
+    return store_bronze(spark, raw_dir, BRONZE_FEEDS[model])
 
 
 def build_silver(brz: DataFrame, model: str) -> DataFrame:
     """Build one silver table from a stored bronze build; returns it stored."""
-    _, _, build = MODELS[model]
-    return replace_table(build(brz), SILVER, table_name(SILVER, model))
+    _, build = MODELS[model]
+    return replace_table(build(brz), SILVER, table_name(SILVER, model), comments=SILVER_COLUMNS[model])
 
 
 def build_model(spark: SparkSession, raw_dir: str, model: str) -> DataFrame:
@@ -239,15 +203,26 @@ def build_model(spark: SparkSession, raw_dir: str, model: str) -> DataFrame:
     return build_silver(build_bronze(spark, raw_dir, model), model)
 
 
+def _row_counts(tables: dict[str, dict[str, DataFrame]], spark: SparkSession) -> DataFrame:
+    rows = [(layer, table_name(layer, model), stored.count())
+            for layer, models in tables.items() for model, stored in models.items()]
+    return spark.createDataFrame(rows, "namespace string, table_name string, row_count bigint")
+
+
 def refresh_source(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rebuild the whole source: three bronze tables, then three silver
     tables read from the stored bronze. Returns rows stored per table."""
-    bronze_tables = {model: build_bronze(spark, raw_dir, model) for model in MODELS}
-    silver_tables = {model: build_silver(brz, model) for model, brz in bronze_tables.items()}
-    rows = [(layer, table_name(layer, model), stored.count())
-            for layer, tables in ((BRONZE, bronze_tables), (SILVER, silver_tables))
-            for model, stored in tables.items()]
-    return spark.createDataFrame(rows, "namespace string, table_name string, row_count bigint")
+    bronze = {model: build_bronze(spark, raw_dir, model) for model in MODELS}
+    silver = {model: build_silver(brz, model) for model, brz in bronze.items()}
+    return _row_counts({BRONZE: bronze, SILVER: silver}, spark)
+
+
+def stored_bronze(spark: SparkSession, raw_dir: str, model: str) -> DataFrame:
+    """The bronze table as last stored; built first only if it isn't there or came from other raw tables."""
+    feed = BRONZE_FEEDS[model]
+    if table_source(spark, feed.namespace, feed.table_name) != feed_path(spark, raw_dir, feed.table):
+        return build_bronze(spark, raw_dir, model)
+    return stored_table(spark, feed.namespace, feed.table_name)
 
 
 # Envelope keys and payload paths each silver model reads. Building silver
@@ -270,24 +245,21 @@ SILVER_INPUTS = {
                      "team.id", "team.name", "team.shortName", "team.tla", "goals",
                      "assists", "penalties", "playedMatches")),
 }
-SILVER_FILTERS = {"matches": is_finished}
+SILVER_FILTERS = {"matches": finished}
 
 
 def bronze_for_silver(raw: DataFrame, model: str) -> DataFrame:
     """Newest load day of a raw feed with only the columns silver reads."""
     envelope, payload = SILVER_INPUTS[model]
-    rows = filter_latest_load(raw, LOADED_AT)
-    if model in SILVER_FILTERS:
-        rows = rows.where(SILVER_FILTERS[model]())
-    return project_paths(rows, DOC, [tuple(p.split(".")) for p in payload],
+    return project_paths(filter_latest_load(raw, LOADED_AT), DOC, [tuple(p.split(".")) for p in payload],
                          payload_key=PAYLOAD, envelope_paths=[(k,) for k in envelope],
-                         keep=PASS_THROUGH)
+                         keep=PASS_THROUGH, doc_where=SILVER_FILTERS.get(model))
 
 
 def silver_from_raw(spark: SparkSession, raw_dir: str, model: str) -> DataFrame:
     """A silver table computed lazily from its raw feed, without storing."""
     configure(spark)
-    feed, _, build = MODELS[model]
+    feed, build = MODELS[model]
     return build(bronze_for_silver(read_feed(spark, raw_dir, feed), model))
 
 
@@ -329,3 +301,30 @@ def silver_top_scorers_table(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def refresh_football_source(spark: SparkSession, raw_dir: str) -> DataFrame:
     return refresh_source(configure(spark), raw_dir)
+
+
+def refresh_declared_sources(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild the bronze tables of every source in sources.json; returns rows and columns per table."""
+    return refresh_bronze(configure(spark), raw_dir, DECLARATIONS)
+
+
+def refresh_silver_layer(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild the silver tables from bronze as last stored; raw loads since then wait for the next bronze build."""
+    configure(spark)
+    return _row_counts({SILVER: {m: build_silver(stored_bronze(spark, raw_dir, m), m) for m in MODELS}}, spark)
+
+
+def silver_data_dictionary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Meaning, type, rows and missing values of every column of the silver tables, built and read back."""
+    configure(spark)
+    parts = []
+    for model in MODELS:
+        stored = build_model(spark, raw_dir, model)
+        columns = [F.struct(F.lit(f.name).alias("column_name"), F.lit(i).alias("ordinal"),
+                            F.lit(f.dataType.simpleString()).alias("data_type"),
+                            F.lit(f.metadata["comment"]).alias("description"),
+                            F.count("*").alias("row_count"), F.count_if(F.col(f.name).isNull()).alias("null_count"))
+                   for i, f in enumerate(stored.schema, 1)]
+        parts.append(stored.agg(F.array(*columns).alias("columns"))
+                     .select(F.lit(table_name(SILVER, model)).alias("table_name"), F.inline("columns")))
+    return reduce(DataFrame.unionByName, parts)

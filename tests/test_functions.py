@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import cast_int64, json_scalar, load_day, result_label, safe_divide
 from strata.functions.json import document
-from strata.operators.flatten import column_name
+from strata.operators.flatten import column_name, project_paths
 
 
 def _scalars(spark, text, path):
@@ -63,3 +63,14 @@ def test_safe_divide_and_labels(spark):
                                "a long, b long, w string")
     got = df.select(safe_divide("a", "b").alias("r"), result_label("w").alias("l")).collect()
     assert [(r.r, r.l) for r in got] == [(None, "Home Win"), (0.25, "Draw"), (None, None)]
+
+
+def test_numbers_come_back_as_written(spark):
+    numbers = ["2.0", "1.50", "1e3", "-0", "-0.0", "1E+2", "12345678901234567890123456789012345678901234", "7", "0.5"]
+    doc = '{"a": "2.0, \\" 1.50", "n": {' + ", ".join(f'"k{i}" :{n}' for i, n in enumerate(numbers)) + '}, "z": [1.0, {"y": 2.0}]}'
+    broken = ['{"a": 01.0}', '{"a": 1.0, 5: 2}', '{"a": 1.}', '{"a": 1.0', '{"a": 1.0 2.0}', '{"a": tru1.0}']
+    rows = spark.createDataFrame([(t,) for t in [doc, *broken, None]], "j string")
+    paths = [("a",), *(("n", f"k{i}") for i in range(len(numbers)))]
+    first, *others = project_paths(rows, "j", paths).collect()
+    assert list(first) == ['2.0, " 1.50', *numbers]
+    assert all(value is None for row in others for value in row)
