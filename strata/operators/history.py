@@ -135,3 +135,20 @@ def max_seen_before(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str,
         .rowsBetween(Window.unboundedPreceding, -1)
     before = groups.select(*keys, ts, tiebreak, F.max("__m").over(order).alias(out))
     return df.join(before, [*keys, ts, tiebreak], "inner")
+
+
+def field_changes(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, names: Sequence[str],
+                  values: str) -> DataFrame:
+    """One row per field whose value differs from the key's previous observation.
+
+    ``values`` is an array of text with one place per field of ``names``; NULL
+    equals NULL. Returns the keys, ts and tiebreak of the later observation,
+    path, old_value and new_value. A whole observation travels as one row, so
+    fields are only taken apart where something changed.
+    """
+    obs = collapse_repeats(df, keys, ts, tiebreak, [values])
+    order = Window.partitionBy(*keys).orderBy(F.col(ts), F.col(tiebreak))
+    fields = F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("path"), F.col("__old").alias("old_value"),
+                          F.col(values).alias("new_value"))
+    return (obs.withColumn("__old", F.lag(values).over(order)).where(F.col("__old").isNotNull())
+            .select(*keys, ts, tiebreak, F.inline(F.filter(fields, lambda f: ~f["old_value"].eqNullSafe(f["new_value"])))))

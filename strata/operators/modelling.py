@@ -66,3 +66,22 @@ def split_fact_dimension(df: DataFrame, roles: Mapping[str, Mapping[str, str]],
     dim = dim.drop(*[f"__o{i}" for i in range(len(order_by))])
     fact_cols = list(keep) + [mapping[key] for mapping in roles.values()]
     return df.select(*fact_cols), dim
+
+
+def with_inferred_members(dimension: DataFrame, key: str, fact_keys: DataFrame) -> DataFrame:
+    """The dimension plus a row for every non-NULL fact key that it lacks.
+
+    ``fact_keys`` has one column, in any number of rows per key. Added rows hold
+    NULL in every other column; ``inferred`` marks them.
+    """
+    keys = fact_keys.toDF(key).where(F.col(key).isNotNull()).distinct()
+    missing = keys.join(dimension.select(key), key, "left_anti")
+    return (dimension.withColumn("inferred", F.lit(False))
+            .unionByName(missing.withColumn("inferred", F.lit(True)), allowMissingColumns=True))
+
+
+def broken_keys(dimension: DataFrame, key: str, fact_keys: DataFrame) -> DataFrame:
+    """Non-NULL fact keys that don't find exactly one dimension row, with the rows they find."""
+    keys = fact_keys.toDF(key).where(F.col(key).isNotNull()).distinct()
+    found = dimension.groupBy(key).agg(F.count("*").alias("rows"))
+    return keys.join(found, key, "left").na.fill(0, ["rows"]).where("rows <> 1")

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.json import json_scalar, with_document
+from strata.functions.json import json_field, json_scalar, with_document
 from strata.functions.scalars import cast_int64, load_timestamp, utc_timestamp
+from strata.operators.discovery import as_object, explode_nodes
 from strata.operators.history import (
+    field_changes,
     latest_per_key,
     max_seen_before,
     scd2_apply_snapshot,
@@ -39,12 +41,13 @@ STATE_SCHEMA = ("match_id long, run_id string, load_ts timestamp, status string,
                 "home_team_id long, away_team_id long, full_time_home long, full_time_away long, winner string")
 
 
-def observations(raw: DataFrame, fields: dict) -> DataFrame:
+def observations(raw: DataFrame, fields: dict, exact_numbers: bool = False) -> DataFrame:
     """Parseable rows with a readable load instant: run_id, load_ts and the
-    given fields, each a function of the parsed document."""
+    given fields, each a function of the parsed document. ``exact_numbers``
+    gives them numbers as written."""
     loaded = load_timestamp(F.col(LOADED_AT), raw.schema[LOADED_AT].dataType)
     parsed = with_document(raw.select("run_id", loaded.alias("load_ts"), DOC), DOC,
-                           keep=["run_id", "load_ts"], objects_only=True) \
+                           keep=["run_id", "load_ts"], objects_only=True, exact_numbers=exact_numbers) \
         .where(F.col("load_ts").isNotNull())
     doc = F.col("__doc")
     return parsed.select("run_id", "load_ts", *[f(doc).alias(n) for n, f in fields.items()])
@@ -248,6 +251,29 @@ def position_movements(spark: SparkSession, raw_dir: str) -> DataFrame:
         (F.col("previous_position") - F.col("position")).alias("change"))
 
 
+def match_field_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every payload field of a match that changed from one observation to the next, with both values.
+
+    Fields are the scalars at any depth outside arrays, named by their keys
+    joined with dots; keys that give the same name are one field. Changes
+    follow load time, so a late backfill splits the changes around it.
+    """
+    raw = read_feed(configure(spark), raw_dir, MATCHES)
+    found = (explode_nodes(raw, DOC, payload_key=PAYLOAD, with_envelope=False)
+             .where(~F.col("branch")).select("path").distinct().collect())
+    fields: dict[str, list] = {}
+    for path in sorted(r["path"] for r in found):
+        fields.setdefault(".".join(path), []).append(path)
+    observed = observations(raw, {
+        "match_id": _int(_env("match_id")),
+        "values": lambda doc: F.when(
+            as_object(json_field(doc, [PAYLOAD])).isNotNull(),
+            F.array(*[F.coalesce(*[_pay(*p)(doc) for p in paths]) for paths in fields.values()]).cast("array<string>"))},
+        exact_numbers=True).where(F.col("values").isNotNull())
+    return field_changes(observed, ["match_id"], "load_ts", "run_id", list(fields), "values").select(
+        "match_id", F.col("load_ts").alias("changed_at"), "run_id", "path", "old_value", "new_value")
+
+
 STATE_COLUMNS = ("match_id", "run_id", "load_ts", *MATCH_STATE)
 
 
