@@ -32,8 +32,9 @@ from strata.operators.profile import is_json_object
 from strata.operators.snapshots import day_of
 from strata.plans.football import DOC, LOADED_AT, MATCHES, PAYLOAD, STANDINGS, TEAMS, TOP_SCORERS
 from strata.session import checkpoint_dir, configure
+from strata.sources.keyed import KeyedState
 from strata.sources.raw import read_feed
-from strata.sources.tables import Files, write_version
+from strata.sources.tables import Files
 
 MATCH_STATE = ("status", "utc_ts", "competition_id", "home_team_id", "away_team_id",
                "full_time_home", "full_time_away", "winner")
@@ -277,16 +278,21 @@ def match_field_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
 STATE_COLUMNS = ("match_id", "run_id", "load_ts", *MATCH_STATE)
 
 
+def newest_states(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Of changed and stored rows, each match's latest observation."""
+    rows = changes.select(*STATE_COLUMNS).unionByName(stored)
+    return latest_per_key(rows, ["match_id"], "load_ts", "run_id", list(MATCH_STATE)).select(*STATE_COLUMNS)
+
+
 def merge_loads(observed: DataFrame, unit: str, root: str) -> DataFrame:
     """Merge every group of rows of ``unit`` that is new into the current state under ``root``.
 
     A group (a run, or a load day) is known by its rows: count and checksum.
     Groups without a marker are staged in one job, partitioned by group, and
-    merged one by one in load order. Each merge writes the next version of the
-    state and then sets the group's marker, so a stop loses nothing, a merged
-    group is skipped, and rows that arrive late for one bring it back. A stored
-    row only gives way to a later observation. Versions and staged rows that
-    this run wrote are removed once they are merged.
+    merged one by one in load order. Each merge rewrites the parts of the state
+    that hold its matches and then sets the group's marker, so a stop loses
+    nothing, a merged group is skipped, and rows that arrive late for one bring
+    it back. A stored row only gives way to a later observation.
     """
     spark = observed.sparkSession
     files = Files(spark)
@@ -298,32 +304,19 @@ def merge_loads(observed: DataFrame, unit: str, root: str) -> DataFrame:
     marks = [hashlib.sha256(f"{g[unit]}|{g.rows}|{g.checksum}".encode()).hexdigest() for g in groups]
     known = set(files.names(f"{root}/merged"))
     pending = [(g[unit], i, mark) for i, (g, mark) in enumerate(zip(groups, marks)) if mark not in known]
-    state_dir = f"{root}/state"
-    version = max(files.versions(state_dir), default=0)
+    state = KeyedState(spark, f"{root}/state", STATE_SCHEMA, "match_id")
     if pending:
         staged = f"{root}/staged_{uuid.uuid4().hex}"
         numbers = spark.createDataFrame([p[:2] for p in pending],
-                                        T.StructType([observed.schema[unit], T.StructField("part", T.IntegerType())]))
-        latest = latest_per_key(observed.join(numbers, unit), ["part", "match_id"], "load_ts", "run_id", list(MATCH_STATE))
-        latest.repartition("part").write.partitionBy("part").parquet(staged)
-    written = []
-    for _, part, mark in pending:
-        rows = spark.read.schema(STATE_SCHEMA).parquet(f"{staged}/part={part}")
-        if version:
-            rows = latest_per_key(rows.unionByName(spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/v={version}")),
-                                  ["match_id"], "load_ts", "run_id", list(MATCH_STATE)).select(*STATE_COLUMNS)
-        version += 1
-        write_version(rows, state_dir, version)
-        files.mark(f"{root}/merged/{mark}")
-        written.append(f"{state_dir}/v={version}")
-        for old in written[:-1]:
-            files.delete(old)
-        written = written[-1:]
-    if pending:
+                                        T.StructType([observed.schema[unit], T.StructField("load", T.IntegerType())]))
+        latest = latest_per_key(observed.join(numbers, unit), ["load", "match_id"], "load_ts", "run_id", list(MATCH_STATE))
+        latest.repartition("load").write.partitionBy("load").parquet(staged)
+        version = max(state.versions(), default=0)
+        for version, (_, load, mark) in enumerate(pending, version + 1):
+            state.merge(spark.read.schema(STATE_SCHEMA).parquet(f"{staged}/load={load}"), version, newest_states)
+            files.mark(f"{root}/merged/{mark}")
         files.delete(staged)
-    if not version:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/v={version}")
+    return state.read()
 
 
 def _current_state(spark: SparkSession, raw_dir: str, unit: str) -> DataFrame:

@@ -118,11 +118,6 @@ class Files:
         found, fs = self._open(folder)
         return [s.getPath().getName() for s in fs.listStatus(found)] if fs.exists(found) else []
 
-    def versions(self, folder: str) -> list[int]:
-        """Complete versions in ``folder`` (folders v=<n> with _SUCCESS)."""
-        return sorted(int(n[2:]) for n in self.names(folder)
-                      if n.startswith("v=") and "_SUCCESS" in self.names(f"{folder}/{n}"))
-
     def mark(self, path: str) -> None:
         found, fs = self._open(path)
         fs.create(found, True).close()
@@ -143,23 +138,3 @@ class Files:
     def delete(self, path: str) -> None:
         found, fs = self._open(path)
         fs.delete(found, True)
-
-
-def write_version(df: DataFrame, location: str, version: int) -> None:
-    """Write ``df`` whole as version ``version`` of the table at ``location``.
-
-    Rewriting a version replaces it, so a replayed streaming batch that
-    writes its own batch id again leaves the same table.
-    """
-    df.write.mode("overwrite").parquet(f"{location.rstrip('/')}/v={version}")
-
-
-def read_version(spark: SparkSession, location: str, before: int | None = None,
-                 schema: str | None = None) -> DataFrame | None:
-    """Newest complete version of a versioned table, optionally the newest
-    one older than ``before``; None (or an empty frame of ``schema``) when
-    there is none."""
-    versions = [v for v in Files(spark).versions(location) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], schema) if schema else None
-    return spark.read.parquet(f"{location.rstrip('/')}/v={versions[-1]}")

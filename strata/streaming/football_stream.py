@@ -2,9 +2,9 @@
 
 Every job reads the feed folder with Structured Streaming, keeps its progress
 in a checkpoint and writes through either the exactly-once file sink or a
-``foreachBatch`` step that writes one version per batch id. Spark replays an
-unfinished batch with the same id and the same rows, and rewriting a version
-replaces it, so a stop at any point followed by a restart neither loses nor
+``foreachBatch`` step that writes under its batch id; stored state is split by
+key, and a batch rewrites the parts it touches. Spark replays an unfinished
+batch with the same id and the same rows, which replaces what it wrote, so a stop at any point followed by a restart neither loses nor
 repeats rows.
 
 Locations live under the session's checkpoint directory, keyed by job and
@@ -15,21 +15,21 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.audit import split_invalid
 from strata.operators.flatten import project_paths
-from strata.operators.history import collapse_repeats, latest_per_key, scd2_history
+from strata.operators.history import collapse_repeats, scd2_history
 from strata.operators.profile import is_json_object
 from strata.plans.football import DOC, LOADED_AT, MATCHES, PASS_THROUGH, PAYLOAD
 from strata.plans.football_feeds import MATCH_CORE_PATHS
 from strata.plans.football_gold import team_results
-from strata.plans.football_history import MATCH_STATE, match_observations
+from strata.plans.football_history import STATE_SCHEMA, match_observations, newest_states
 from strata.session import checkpoint_dir, configure
-from strata.sources.tables import Files, read_version, write_version
+from strata.sources.keyed import KeyedState
+from strata.sources.tables import Files
 
-STATE_COLUMNS = ("match_id", "run_id", "load_ts", *MATCH_STATE)
 SCD2_TRACKED = ["status", "utc_ts", "full_time_home", "full_time_away"]
 
 
@@ -125,73 +125,66 @@ def stream_quarantine_invalid(spark: SparkSession, raw_dir: str,
             .parquet(f"{location}/quarantine").drop("batch"))
 
 
-_STATE_SCHEMA = ("match_id bigint, run_id string, load_ts timestamp, status string, "
-                 "utc_ts timestamp, competition_id bigint, home_team_id bigint, "
-                 "away_team_id bigint, full_time_home bigint, full_time_away bigint, "
-                 "winner string")
-
-
-def merge_latest_state(spark: SparkSession, batch: DataFrame, state_dir: str,
-                       batch_id: int) -> DataFrame:
-    """Upsert a batch of raw match rows into the current-state table keyed
-    by match id: a row replaces the stored one only if it is a later
-    observation. Returns the new version."""
-    obs = match_observations(batch)
-    previous = read_version(spark, state_dir, before=batch_id, schema=_STATE_SCHEMA)
-    merged = latest_per_key(previous.unionByName(obs.select(*STATE_COLUMNS)), ["match_id"],
-                            "load_ts", "run_id", list(MATCH_STATE)).select(*STATE_COLUMNS)
-    write_version(merged, state_dir, batch_id)
-    return read_version(spark, state_dir)
+def match_states(spark: SparkSession, location: str) -> KeyedState:
+    return KeyedState(spark, f"{location}/state", STATE_SCHEMA, "match_id")
 
 
 def stream_latest_match_state(spark: SparkSession, raw_dir: str,
             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Current state of every match, upserted batch by batch."""
+    """Current state of every match, upserted batch by batch: a row replaces
+    the stored one only if it is a later observation."""
     configure(spark)
     location = job_location(spark, "latest_match_state", raw_dir)
+    states = match_states(spark, location)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_state(spark, batch, f"{location}/state", batch_id)
+        states.merge(match_observations(batch).where("match_id IS NOT NULL"), batch_id, newest_states)
 
     stream = feed_stream(spark, raw_dir, MATCHES, max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(write), location)
-    return read_version(spark, f"{location}/state", schema=_STATE_SCHEMA)
+    return states.read()
+
+
+RECORD = ("played", "won", "drawn", "lost", "goals_for", "goals_against")
+LEAGUE_SCHEMA = "match_id bigint, competition_id bigint, team_id bigint, " + ", ".join(f"{c} bigint" for c in RECORD)
 
 
-def league_from_state(state: DataFrame) -> DataFrame:
-    """League records per competition and team from current match states."""
+def league_records(state: DataFrame, part: Column) -> DataFrame:
+    """Records per competition and team within each part of the match states,
+    with one of the match ids they come from."""
     finished = state.where(
         (F.col("status") == "FINISHED") & F.col("home_team_id").isNotNull()
         & F.col("away_team_id").isNotNull() & F.col("full_time_home").isNotNull()
         & F.col("full_time_away").isNotNull())
-    results = team_results(finished)
-    return (results.groupBy("competition_id", "team_id").agg(
-        F.count(F.lit(1)).alias("played"), F.sum("won").alias("won"),
-        F.sum("drawn").alias("drawn"), F.sum("lost").alias("lost"),
-        F.sum("goals_for").alias("goals_for"), F.sum("goals_against").alias("goals_against"))
-        .withColumn("points", 3 * F.col("won") + F.col("drawn")))
+    return (team_results(finished).withColumn("played", F.lit(1)).groupBy(part, "competition_id", "team_id")
+            .agg(F.min("match_id").alias("match_id"), *[F.sum(c).alias(c) for c in RECORD]))
 
 
 def stream_league_table(spark: SparkSession, raw_dir: str,
             max_files_per_trigger: int | None = None) -> DataFrame:
-    """A league table kept live from the match feed: after every batch the
-    match states are upserted and the table is rebuilt from them, so a
-    corrected score replaces its old contribution."""
+    """A league table kept live from the match feed.
+
+    Every batch upserts the match states and sums up again only the parts of
+    them that it touched, so a corrected score replaces its old contribution.
+    The table adds up the parts.
+    """
     configure(spark)
     location = job_location(spark, "league_table", raw_dir)
+    states = match_states(spark, location)
+    records = KeyedState(spark, f"{location}/records", LEAGUE_SCHEMA, "match_id")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        state = merge_latest_state(spark, batch, f"{location}/state", batch_id)
-        write_version(league_from_state(state), f"{location}/league", batch_id)
+        changed = states.merge(match_observations(batch).where("match_id IS NOT NULL"), batch_id, newest_states)
+        records.replace(league_records(changed, states.part()), states.touched(batch_id), batch_id)
 
     stream = feed_stream(spark, raw_dir, MATCHES, max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(write), location)
-    league = read_version(spark, f"{location}/league")
-    if league is None:
-        return league_from_state(spark.createDataFrame([], _STATE_SCHEMA))
-    return league
+    return (records.read().groupBy("competition_id", "team_id").agg(*[F.sum(c).alias(c) for c in RECORD])
+            .withColumn("points", 3 * F.col("won") + F.col("drawn")))
 
 
+_OBSERVATION_SCHEMA = ("match_id bigint, load_ts timestamp, run_id string, status string, utc_ts timestamp, "
+                       "full_time_home bigint, full_time_away bigint")
 _HISTORY_SCHEMA = ("match_id bigint, status string, utc_ts timestamp, full_time_home bigint, "
                    "full_time_away bigint, valid_from timestamp, valid_to timestamp, "
                    "is_current boolean")
@@ -201,28 +194,22 @@ def stream_scd2_match_history(spark: SparkSession, raw_dir: str,
             max_files_per_trigger: int | None = None) -> DataFrame:
     """Type 2 match history kept from the stream.
 
-    Each batch logs its distinct observations, then rebuilds the history of
-    the matches it touched from all of their logged observations and swaps
-    those matches into the stored history. A late row that falls between
-    earlier ones therefore splits or merges versions exactly as a full
-    rebuild would.
+    Each batch adds its distinct observations to those stored and rebuilds the
+    history of the parts it touched. A late row that falls between earlier ones
+    therefore splits or merges versions exactly as a full rebuild would.
     """
     configure(spark)
     location = job_location(spark, "scd2_match_history", raw_dir)
-    log_dir, history_dir = f"{location}/observations", f"{location}/history"
+    observed = KeyedState(spark, f"{location}/observations", _OBSERVATION_SCHEMA, "match_id")
+    history = KeyedState(spark, f"{location}/history", _HISTORY_SCHEMA, "match_id")
+
+    def add(new: DataFrame, stored: DataFrame) -> DataFrame:
+        return collapse_repeats(new.select(*stored.columns).unionByName(stored), ["match_id"], "load_ts", "run_id", SCD2_TRACKED)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        obs = collapse_repeats(match_observations(batch), ["match_id"], "load_ts", "run_id",
-                               SCD2_TRACKED)
-        obs.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
-        log = spark.read.parquet(log_dir).where(F.col("batch") <= batch_id).drop("batch")
-        touched = obs.select("match_id").distinct()
-        rebuilt = scd2_history(log.join(touched, "match_id", "left_semi"), ["match_id"],
-                               SCD2_TRACKED, "load_ts", "run_id")
-        previous = read_version(spark, history_dir, before=batch_id, schema=_HISTORY_SCHEMA)
-        kept = previous.join(touched, "match_id", "left_anti")
-        write_version(kept.unionByName(rebuilt.select(*kept.columns)), history_dir, batch_id)
+        changed = observed.merge(match_observations(batch).where("match_id IS NOT NULL"), batch_id, add)
+        history.replace(scd2_history(changed, ["match_id"], SCD2_TRACKED, "load_ts", "run_id"), observed.touched(batch_id), batch_id)
 
     stream = feed_stream(spark, raw_dir, MATCHES, max_files_per_trigger)
     run_until_caught_up(stream.writeStream.foreachBatch(write), location)
-    return read_version(spark, history_dir, schema=_HISTORY_SCHEMA)
+    return history.read()

@@ -5,7 +5,10 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from strata.plans import football_history
+from strata.sources.keyed import KeyedState
 from strata.streaming import football_stream
 
 SCHEMA = "run_id string, execution_date string, data string"
@@ -75,6 +78,47 @@ def test_per_load_upsert_equals_latest_state_and_resumes(spark):
     first = football_history.upsert_match_current_state(spark, folder)
     assert _sorted(first) == _sorted(football_history.latest_match_state(spark, folder))
     assert _sorted(football_history.upsert_match_current_state(spark, folder)) == _sorted(first)
-    # Only the newest version of the stored state is kept.
-    state = os.path.dirname(os.path.dirname(first.inputFiles()[0])).removeprefix("file://")
-    assert os.listdir(state) == ["v=3"]
+    # Of each part only the newest version and the one before the last load are kept.
+    files = first.inputFiles()
+    assert len(files) == first.count() == 2
+    data = os.path.dirname(os.path.dirname(os.path.dirname(files[0]))).removeprefix("file://")
+    parts = [part for version in os.listdir(data) for part in os.listdir(f"{data}/{version}") if part.startswith("part=")]
+    assert len(parts) <= 2 * len(set(parts))
+
+
+def test_league_table_follows_corrected_scores(spark):
+    folder = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+
+    def table():
+        return {r.team_id: (r.played, r.won, r.goals_for, r.points) for r in football_stream.stream_league_table(spark, folder).collect()}
+
+    for i in range(2):
+        _write_load(spark, folder, i)
+    assert table() == {10: (2, 1, 2, 4), 20: (2, 0, 1, 1)}
+    # Match 1 is corrected, match 2 is no longer finished.
+    later = [("scheduled__4", "2025-01-12 06:00:00", _doc(1, "FINISHED", 2, 3)), ("scheduled__4", "2025-01-12 06:00:00", _doc(2, "POSTPONED", None, None))]
+    spark.createDataFrame(later, SCHEMA).write.mode("append").parquet(f"{folder}/football_matches.parquet")
+    assert table() == {10: (1, 0, 2, 0), 20: (1, 1, 3, 3)}
+
+
+def _keep_newest(changes, stored):
+    return changes.unionByName(stored).groupBy("id").agg(F.max("value").alias("value"))
+
+
+def test_a_load_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "id long, value long")
+
+    state = KeyedState(spark, f"{tmp_path}/state", "id long, value long", "id", parts=16)
+    state.merge(rows(*[(i, 0) for i in range(200)]), 1, _keep_newest)
+    before = state.folders()
+    assert len(before) == 16
+    state.merge(rows((3, 5), (3, 4), (999, 1)), 2, _keep_newest)
+    changed = {part for part, path in state.folders().items() if path != before[part]}
+    assert changed == set(state.touched(2)) and 1 <= len(changed) <= 2
+    expected = {**{i: 0 for i in range(200)}, 3: 5, 999: 1}
+    assert dict(map(tuple, state.read().collect())) == expected
+    # The same version once more, and a version without changes, leave the same table.
+    KeyedState(spark, f"{tmp_path}/state", "id long, value long", "id", parts=16).merge(rows((3, 5), (999, 1)), 2, _keep_newest)
+    state.merge(rows(), 3, _keep_newest)
+    assert dict(map(tuple, state.read().collect())) == expected
