@@ -8,20 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import words
+from strata.llm.components import checkpointed
 
+# Words that lead to a leaf of the tree, after the number of words.
 LEADING = 3
-SEGMENTS = 4
 LEAST_DOCUMENTS = 10
-LEAST_SHARE = 0.5
+# A line of fewer words than this may recur by chance: it must do so in this share of all documents.
+SHORT = 6
+SHORT_SHARE = 1e-4
+# Words behind the leading ones that a template with variable fields must fix, at least and as a share.
+LEAST_FIXED = 3
+LEAST_SHARE = 0.75
 
 _FIELD = np.uint64(0x5851F42D4C957F2D)
 _DIGIT = np.zeros(256, bool)
 _DIGIT[ord("0"):ord("9") + 1] = True
-_LINES = "doc_id long, line int, leaf long, segments array<long>"
 
 
-def _lines_of(data: np.ndarray, offsets: np.ndarray):
-    """Text, number in its text, leaf and segment fingerprints of each line that holds a word."""
+def _lines_of(column: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Fingerprints of all words, and of each line that holds one: text, number, word range, leaf and whole line."""
+    data, offsets = words.text_bytes(column)
     starts, ends, _ = words.word_spans(data, offsets)
     hashes = words.span_hashes(words.prefix_codes(data), starts, ends)
     digits = np.append(0, np.cumsum(_DIGIT[data]))
@@ -36,58 +42,91 @@ def _lines_of(data: np.ndarray, offsets: np.ndarray):
     in_long = np.repeat(last - first >= LEADING, last - first)
     hashes[in_long & (digits[ends] > digits[starts])] = _FIELD
     sums = words.prefix_sums(hashes)
-    lead = np.minimum(first + LEADING, last)
-    leaf = words.mix(words.span_hashes(sums, first, lead) + (last - first).astype(np.uint64) * np.uint64(31))
-    edges = lead[:, None] + (last - lead)[:, None] * np.arange(SEGMENTS + 1) // SEGMENTS
-    segments = words.span_hashes(sums, edges[:, :-1].ravel(), edges[:, 1:].ravel()).reshape(-1, SEGMENTS)
-    return text, line, leaf, segments, (np.diff(edges, axis=1) > 0)
+    size = (last - first).astype(np.uint64) * np.uint64(31)
+    return hashes, {"text": text, "line": line, "first": first, "last": last,
+                    "leaf": words.mix(words.span_hashes(sums, first, np.minimum(first + LEADING, last)) + size),
+                    "whole": words.mix(words.span_hashes(sums, first, last) + size)}
 
 
 def parse_lines(docs: DataFrame) -> DataFrame:
-    """File each line that holds a word in a tree of fixed depth.
+    """File each line that holds a word in a tree of fixed depth: (doc_id, line, size, leaf, whole).
 
     The path is the number of words and up to LEADING leading words, where words
     with a digit count as one field. In lines of fewer words they stand for
-    themselves, since little else would tell such lines apart. What follows is
-    cut into segments of equal length, whose fingerprints show which parts of the
-    line vary.
+    themselves, since little else would tell such lines apart.
     """
     def parse(batches):
         for batch in batches:
             column, ids = batch.column("text"), batch.column("doc_id").cast(pa.int64())
             for low, high in words.text_slices(column):
-                text, line, leaf, segments, used = _lines_of(*words.text_bytes(column[low:high]))
-                sizes = np.append(0, np.cumsum(used.sum(axis=1)))
+                _, found = _lines_of(column[low:high])
                 yield pa.RecordBatch.from_arrays(
-                    [ids[low:high].take(pa.array(text)), pa.array(line.astype(np.int32)), pa.array(leaf.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(sizes.astype(np.int32)), pa.array(segments[used].view(np.int64)))],
-                    names=["doc_id", "line", "leaf", "segments"])
+                    [ids[low:high].take(pa.array(found["text"])), pa.array(found["line"].astype(np.int32)),
+                     pa.array((found["last"] - found["first"]).astype(np.int32)),
+                     pa.array(found["leaf"].view(np.int64)), pa.array(found["whole"].view(np.int64))],
+                    names=["doc_id", "line", "size", "leaf", "whole"])
 
-    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(parse, _LINES)
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(
+        parse, "doc_id long, line int, size int, leaf long, whole long")
 
 
-def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, least_share: float = LEAST_SHARE) -> DataFrame:
-    """(doc_id, line) of each line whose template stands in many documents, an earlier one among them.
+def parse_words(docs: DataFrame) -> DataFrame:
+    """(doc_id, line, leaf, words): fingerprints of the words behind the leading ones, for the lines named in `wanted`."""
+    def parse(batches):
+        for batch in batches:
+            column, ids = batch.column("text"), batch.column("doc_id").cast(pa.int64())
+            for low, high in words.text_slices(column):
+                hashes, found = _lines_of(column[low:high])
+                wanted = batch.column("wanted")[low:high]
+                of_text = np.repeat(np.arange(high - low), wanted.value_lengths().to_numpy(zero_copy_only=False))
+                asked = of_text.astype(np.int64) << 32 | wanted.flatten().to_numpy()
+                chosen = np.flatnonzero(np.isin(found["text"].astype(np.int64) << 32 | found["line"], asked))
+                rest = [hashes[a + LEADING:b].view(np.int64) for a, b in zip(found["first"][chosen], found["last"][chosen])]
+                yield pa.RecordBatch.from_arrays(
+                    [ids[low:high].take(pa.array(found["text"][chosen])), pa.array(found["line"][chosen].astype(np.int32)),
+                     pa.array(found["leaf"][chosen].view(np.int64)), pa.array(rest, pa.list_(pa.int64()))],
+                    names=["doc_id", "line", "leaf", "words"])
+
+    return docs.select("doc_id", "text", "wanted").mapInArrow(parse, "doc_id long, line int, leaf long, words array<long>")
+
+
+def _documents(rows: DataFrame, *key: str) -> DataFrame:
+    """Number of documents and smallest doc_id of each key."""
+    return (rows.select(*key, "doc_id").distinct().groupBy(*key)
+            .agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc")))
+
+
+def recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
+    """(doc_id, line) of each line that recurs across documents, an earlier one among them.
 
-    Within a leaf, a segment found in `least_documents` documents is a fixed
-    part of a template and every other one a variable field. A line follows a
-    template if at least `least_share` of its segments are fixed. The document
-    with the smallest id keeps its line, so no wording disappears entirely.
+    First go lines that recur whole, numbers aside, in `least_documents`
+    documents; lines of fewer than SHORT words need SHORT_SHARE of all documents
+    too. Of the others, those in a leaf with as many documents are compared word
+    by word: a word that most of the leaf's documents have in a place is fixed,
+    every other one a variable field. A line follows the template if LEAST_SHARE
+    of its words behind the leading ones are fixed, LEAST_FIXED at least. Being
+    a majority in the same few places is no matter of the corpus's size, so
+    ordinary sentences stay in a large one too. The document with the smallest
+    id keeps its line, so no wording disappears entirely.
     """
-    lines = parse_lines(docs)
-    per_leaf = lines.groupBy("leaf", "doc_id").agg(F.lit(1).alias("one")).groupBy("leaf").agg(
-        F.count("*").alias("documents"), F.min("doc_id").alias("first_doc"))
-    busy = lines.join(per_leaf.where(F.col("documents") >= least_documents), "leaf")
-    bare = busy.where((F.size("segments") == 0) & (F.col("doc_id") > F.col("first_doc"))).select("doc_id", "line")
-    parts = busy.select("doc_id", "line", "leaf", F.size("segments").alias("size"), F.posexplode("segments").alias("place", "segment"))
-    key = ["leaf", "place", "segment"]
-    fixed = (parts.groupBy(*key, "doc_id").agg(F.lit(1).alias("one")).groupBy(*key)
-             .agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc"))
-             .where(F.col("documents") >= least_documents).drop("documents"))
-    seen = (parts.join(fixed, key).where(F.col("doc_id") > F.col("first_doc"))
-            .groupBy("doc_id", "line").agg(F.count("*").alias("fixed"), F.first("size").alias("size"))
-            .where(F.col("fixed") >= least_share * F.col("size")).select("doc_id", "line"))
-    return bare.unionByName(seen)
+    docs = docs.where("doc_id is not null")
+    lines = checkpointed(parse_lines(docs))
+    least_short = docs.select(F.greatest(F.count("*") * SHORT_SHARE, F.lit(least_documents))).scalar()
+    whole = _documents(lines, "size", "whole").where(
+        F.col("documents") >= F.when(F.col("size") < SHORT, least_short).otherwise(least_documents))
+    repeated = lines.join(whole, ["size", "whole"]).where("doc_id > first_doc").select("doc_id", "line")
+
+    others = lines.where(F.col("size") >= LEADING + LEAST_FIXED).join(whole, ["size", "whole"], "left_anti")
+    busy = _documents(others, "leaf").where(F.col("documents") >= least_documents).select("leaf", F.col("documents").alias("of"))
+    wanted = others.join(busy, "leaf").groupBy("doc_id").agg(F.collect_set("line").alias("wanted"))
+    parsed = checkpointed(parse_words(docs.select("doc_id", "text").join(wanted, "doc_id")))
+    placed = parsed.select("doc_id", "line", "leaf", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
+    fixed = (_documents(placed, "leaf", "place", "word").where(F.col("documents") >= least_documents)
+             .join(busy, "leaf").where("2 * documents > of").select("leaf", "place", "word"))
+    follows = (placed.join(fixed, ["leaf", "place", "word"]).groupBy("doc_id", "line", "leaf", "size").agg(F.count("*").alias("fixed"))
+               .where((F.col("fixed") >= LEAST_FIXED) & (F.col("fixed") >= LEAST_SHARE * F.col("size"))))
+    templates = _documents(follows, "leaf").where(F.col("documents") >= least_documents).select("leaf", "first_doc")
+    return repeated.unionByName(follows.join(templates, "leaf").where("doc_id > first_doc").select("doc_id", "line"))
 
 
 def drop_recurring_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
