@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW = 6
+# Items of fewer words stand in any text.
+LEAST_WORDS = 3
 LEAST_COVERED = 0.8
 MOST_BROADCAST_ROWS = 1_000_000
 
@@ -36,10 +38,10 @@ def template_words(text: Column | str) -> Column:
     return plain_words(marked)
 
 
-def _windows(tokens: str) -> Column:
+def _windows(tokens: str, size: int = WINDOW) -> Column:
     """Start and fingerprint of every window, numbered from 0."""
-    starts = F.when(F.size(tokens) >= WINDOW, F.sequence(F.lit(0), F.size(tokens) - WINDOW)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice(tokens, i + 1, WINDOW)).alias("hash")))
+    starts = F.when(F.size(tokens) >= size, F.sequence(F.lit(0), F.size(tokens) - size)).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.struct(i.alias("start"), F.xxhash64(F.slice(tokens, i + 1, size)).alias("hash")))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -50,13 +52,13 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     may be a name in running text and is filed both ways. Windows of an item with
     few words besides slots would fit too much as templates; they are joined by
     their plain words, and alignments found by those alone count equal words
-    only. Each join gives an alignment, along which the item's words are compared. An alignment counts if
+    only. Items shorter than a window are joined by all their plain words. Each join gives an alignment, along which the item's words are compared. An alignment counts if
     its slots are consistent: one value in the item stands for one value in the
     document throughout, and the reverse. `covered` is the share of the item's
     words found over all alignments, at least LEAST_COVERED; `changed` counts
     slots with other values.
 
-    Null texts, items of fewer than WINDOW words and rows with null ids match
+    Null texts, items of fewer than LEAST_WORDS words and rows with null ids match
     nothing; repeated rows give one result; other columns are ignored.
     """
     items = (benchmark.where("item_id is not null and text is not null")
@@ -70,12 +72,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 .select("item_id", "size", F.col("start").alias("item_start"), "plain",
                         F.when(F.col("plain"), F.xxhash64(F.slice("item_words", F.col("start") + 1, WINDOW))).otherwise(F.col("hash")).alias("hash"))
                 .distinct())
-    filed = of_items.agg(F.count("*").alias("rows"), F.max("plain").alias("plain")).first()
+    short = items.where(F.size("item_words").between(LEAST_WORDS, WINDOW - 1)).select(
+        "item_id", F.size("item_words").alias("size"), F.lit(0).alias("item_start"), F.lit(True).alias("plain"),
+        F.xxhash64("item_words").alias("hash"))
+    of_items = of_items.unionByName(short)
+    filed = of_items.agg(F.count("*").alias("rows"),
+                         F.collect_set(F.when(F.col("plain"), F.least("size", F.lit(WINDOW)))).alias("plain_sizes")).first()
     if filed.rows <= MOST_BROADCAST_ROWS:
         of_items = F.broadcast(of_items)
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     of_docs = texts.select("doc_id", template_words("text").alias("template"), plain_words("text").alias("words"))
-    of_docs = of_docs.select("doc_id", F.inline(F.concat(_windows("template"), _windows("words")) if filed.plain else _windows("template")))
+    of_docs = of_docs.select("doc_id", F.inline(F.concat(_windows("template"), *[_windows("words", n) for n in sorted(filed.plain_sizes)])))
     aligned = (of_docs.join(of_items, "hash").groupBy("doc_id", "item_id", (F.col("start") - F.col("item_start")).alias("shift"))
                .agg(F.max("size").alias("size"), F.min("plain").alias("plain"))
                .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "size", "plain")).alias("aligned")))

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm import words
+from strata.llm.components import checkpointed
 
 DIMENSIONS = 1 << 13
 LEARN_PER_LANGUAGE = 300
-MOST_LANGUAGES = 200
 CENTROIDS = 4
 LEAST_SCORE = 0.05
 UNKNOWN = "und"
@@ -65,6 +65,10 @@ class LanguageModel:
         return np.concatenate(names), np.concatenate(scores)
 
 
+def _stacked(counts) -> np.ndarray:
+    return np.stack([np.frombuffer(c.as_buffer(), np.float32) for c in counts]) if len(counts) else np.zeros((0, DIMENSIONS), np.float32)
+
+
 def _cluster(vectors: np.ndarray, count: int) -> np.ndarray:
     """Spherical k-means from evenly spaced members."""
     centers = vectors[np.linspace(0, len(vectors) - 1, min(count, len(vectors))).astype(int)]
@@ -78,9 +82,9 @@ def _cluster(vectors: np.ndarray, count: int) -> np.ndarray:
 def learn_languages(labelled: DataFrame, per_language: int = LEARN_PER_LANGUAGE) -> LanguageModel:
     """Fit centroids on at most `per_language` texts for each value of lang.
 
-    The texts are those whose doc_id hashes lowest. They become vectors on the
-    executors, so the driver holds `per_language` vectors of fixed size per
-    language whatever the corpus. More than MOST_LANGUAGES languages fail.
+    The texts are those whose doc_id hashes lowest. They become vectors and
+    centroids on the executors, a language at a time, so the driver only holds
+    CENTROIDS vectors of fixed size per language whatever the corpus.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = (labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
@@ -93,22 +97,29 @@ def learn_languages(labelled: DataFrame, per_language: int = LEARN_PER_LANGUAGE)
                 rows = [r.astype(np.float32).tobytes() for r in gram_counts(part.column("text"))]
                 yield pa.RecordBatch.from_arrays([part.column("lang").cast(pa.string()), pa.array(rows, pa.binary())], names=["lang", "counts"])
 
-    names = sample.select("lang").distinct().limit(MOST_LANGUAGES + 1).count()
-    if names > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
-    rows = sample.select("lang", "text").mapInArrow(count, "lang string, counts binary").collect()
-    if not rows:
-        return LanguageModel(np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32), np.zeros(0, object))
-    lang = np.array([r.lang for r in rows], object)
-    counts = np.stack([np.frombuffer(r.counts, np.float32) for r in rows])
-    weights = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + np.float32(0.1)
+    def texts_with_gram(batches):
+        texts, held = 0, np.zeros(DIMENSIONS, np.int64)
+        for batch in batches:
+            texts, held = texts + batch.num_rows, held + (_stacked(batch.column("counts")) > 0).sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array([texts]), pa.array([held.tobytes()], pa.binary())], names=["texts", "held"])
+
+    counted = checkpointed(sample.select("lang", "text").mapInArrow(count, "lang string, counts binary"))
+    sums = counted.mapInArrow(texts_with_gram, "texts long, held binary").collect()
+    texts, held = sum(r.texts for r in sums), sum((np.frombuffer(r.held, np.int64) for r in sums), np.zeros(DIMENSIONS, np.int64))
+    weights = np.log((1 + texts) / (1 + held)).astype(np.float32) + np.float32(0.1)
     model = LanguageModel(weights, np.zeros((0, DIMENSIONS), np.float32), np.zeros(0, object))
-    vectors = model.vectors(counts)
-    order = np.lexsort((np.round(vectors.max(axis=1), 6), lang.astype(str)))
-    lang, vectors = lang[order], vectors[order]
-    centers = {name: _cluster(vectors[lang == name], CENTROIDS) for name in sorted(set(lang))}
-    return LanguageModel(weights, np.concatenate(list(centers.values())).astype(np.float32),
-                         np.array([n for n, c in centers.items() for _ in c], object))
+
+    def centroids(group: pa.Table) -> pa.Table:
+        vectors = model.vectors(_stacked(group.column("counts")))
+        vectors = vectors[np.lexsort((vectors.sum(axis=1), np.round(vectors.max(axis=1), 6)))]
+        rows = [c.astype(np.float32).tobytes() for c in _cluster(vectors, CENTROIDS)]
+        return pa.table({"lang": [group.column("lang")[0].as_py()] * len(rows), "centroid": pa.array(rows, pa.binary())})
+
+    found = counted.groupBy("lang").applyInArrow(centroids, "lang string, centroid binary").collect()
+    found.sort(key=lambda r: r.lang)
+    if not found:
+        return model
+    return LanguageModel(weights, np.stack([np.frombuffer(r.centroid, np.float32) for r in found]), np.array([r.lang for r in found], object))
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, least_score: float = LEAST_SCORE) -> DataFrame:

@@ -13,6 +13,8 @@ SHARDS = 64
 SHARD_BYTES = 256 << 20
 BLOCKS_PER_SHARD = 16
 SEED = 17
+# Columns that a mix adds.
+ADDED = ("size", "shard", "pass", "taken", "position")
 
 
 def word_count(text: Column | str) -> Column:
@@ -24,6 +26,11 @@ def _draw(seed: int, *columns: Column | str) -> Column:
     return F.xxhash64(F.lit(seed), *columns)
 
 
+def position(seed: int, pass_: Column | str) -> Column:
+    """Random key that orders the documents of a shard."""
+    return _draw(seed + 2, "doc_id", pass_)
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_PASSES) -> DataFrame:
     """Words each source should give, from one row (source, size) per source.
 
@@ -69,11 +76,12 @@ def split_quotas(quotas: np.ndarray, shards: int, shard: int, seed: int) -> tupl
 
 
 def plan_draws(sized: DataFrame, shards: int, blocks: int, seed: int) -> DataFrame:
-    """Which blocks of each source go to which shard, from rows with source, size and block.
+    """Which blocks of each source go to which shard, from rows with doc_id, source, size and block.
 
     A source's blocks are drawn in permuted order, again from the first when all
-    are used; `part` is below 1 for the last draw, which completes the target.
-    The plan has at most `blocks` x 3 rows per source.
+    are used. The last draw, which completes the target, ends at the document in
+    position `cut_at`, of which `cut_share` is taken. The plan has at most
+    `blocks` x 3 rows per source.
     """
     spark = sized.sparkSession
     stored = sized.groupBy("source", "block").agg(F.sum("size").alias("words")).where("words > 0")
@@ -88,8 +96,14 @@ def plan_draws(sized: DataFrame, shards: int, blocks: int, seed: int) -> DataFra
              .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(MOST_PASSES - 1))))
              .withColumn("part", (F.col("target") - F.col("before") - F.col("pass") * F.col("source_size")) / F.col("words"))
              .where("part > 0")
-             .select("source", "block", "pass", F.least("part", F.lit(1.0)).alias("part"),
+             .select("source", "block", "pass", "part", (F.col("part") * F.col("words")).alias("goal"),
                      (F.col("pass") * F.col("stored") + F.col("place")).alias("draw")))
+    in_order = Window.partitionBy("source").orderBy("cut_at")
+    cuts = (sized.alias("r").join(drawn.where("part < 1").alias("d"), F.col("r.source").eqNullSafe(F.col("d.source")) & (F.col("r.block") == F.col("d.block")))
+            .groupBy("d.source", "goal", position(seed, "d.pass").alias("cut_at")).agg(F.sum("size").alias("size"))
+            .withColumn("before", F.sum("size").over(in_order) - F.col("size"))
+            .where("before < goal AND goal <= before + size")
+            .select("source", "cut_at", ((F.col("goal") - F.col("before")) / F.col("size")).alias("cut_share")))
     quotas = drawn.groupBy("source").agg(F.count("*").alias("n")).orderBy("source").collect()
     names, counts = [r.source for r in quotas], np.array([r.n for r in quotas], np.int64)
 
@@ -106,7 +120,8 @@ def plan_draws(sized: DataFrame, shards: int, blocks: int, seed: int) -> DataFra
              .select("shard", "source", F.explode(F.expr("sequence(first, first + taken - 1)")).alias("draw")))
     return (drawn.alias("d").join(dealt.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source"))
                                   & (F.col("d.draw") == F.col("s.draw")))
-            .select("d.source", "block", "pass", "part", "shard"))
+            .join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")) & (F.col("part") < 1), "left")
+            .select("d.source", "block", "pass", "shard", "cut_at", "cut_share"))
 
 
 def shard_count(docs: DataFrame) -> int:
@@ -118,24 +133,27 @@ def shard_count(docs: DataFrame) -> int:
 def mix_sources(docs: DataFrame, shards: int | None = None, seed: int = SEED) -> DataFrame:
     """Every row of `docs` with size, and one row for each time the mix takes it.
 
-    Adds size, shard, pass, taken (words this draw takes, the leading ones if
-    fewer than size) and position, a random key that orders a shard. A row the
-    mix never takes appears once with a null shard. Null sources form a source
-    of their own; null and empty texts have size 0 and are never taken; equal
-    rows are dealt apart only by pass; reruns agree. The number of shards follows
-    the size of the corpus unless given, and each source has BLOCKS_PER_SHARD
-    blocks for every shard.
+    Adds size, shard, pass, taken (words this draw takes) and position, a random
+    key that orders a shard; input columns of these names are replaced. Documents
+    are taken whole until their source's target is met, and only the one that
+    reaches it is cut to its leading words. A row the mix never draws appears once
+    with a null shard. Null sources form a source of their own; null and empty
+    texts have size 0 and are never taken; equal rows are dealt apart only by
+    pass; reruns agree. The number of shards follows the size of the corpus unless
+    given, and each source has BLOCKS_PER_SHARD blocks for every shard.
     """
+    docs = docs.drop(*ADDED)
     shards = shards or shard_count(docs)
     blocks = shards * BLOCKS_PER_SHARD
-    sized = (docs.withColumn("size", word_count("text"))
-             .withColumn("block", F.pmod(_draw(seed + 1, "doc_id"), F.lit(blocks))))
-    draws = plan_draws(sized.select("source", "size", "block"), shards, blocks, seed)
-    taken = F.when(F.col("w.part") < 1, F.round(F.col("w.part") * F.col("size"))).when(F.col("w.part") >= 1, F.col("size")).cast("long")
+    block = F.pmod(_draw(seed + 1, "doc_id"), F.lit(blocks))
+    sized = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source", word_count("text").alias("size"), block.alias("block"))
+    draws = plan_draws(sized.drop("doc"), shards, blocks, seed)
+    at = position(seed, "w.pass")
+    taken = (F.when(F.col("shard").isNull(), F.lit(None)).when(F.col("cut_at").isNull() | (at < F.col("cut_at")), F.col("size"))
+             .when(at == F.col("cut_at"), F.round(F.col("cut_share") * F.col("size"))).otherwise(0).cast("long"))
     joined = sized.alias("x").join(draws.alias("w"), F.col("x.source").eqNullSafe(F.col("w.source"))
                                    & (F.col("x.block") == F.col("w.block")) & (F.col("size") > 0), "left")
-    return joined.select(*[F.col(f"x.`{c}`") for c in docs.columns], "size", "w.shard", "w.pass", taken.alias("taken"),
-                         _draw(seed + 2, "doc_id", "w.pass").alias("position"))
+    return joined.select("doc.*", "size", "shard", "pass", taken.alias("taken"), at.alias("position"))
 
 
 def mixed_corpus(docs: DataFrame) -> DataFrame:
@@ -145,7 +163,7 @@ def mixed_corpus(docs: DataFrame) -> DataFrame:
     lead = F.array_join(F.slice(spaced, F.lit(1), F.col("taken").cast("int")), "")
     text = F.when(F.col("taken") < F.col("size"), lead).otherwise(F.col("text"))
     return (drawn.withColumn("text", text).repartition("shard").sortWithinPartitions("shard", "position")
-            .select(*docs.columns, "shard", "pass"))
+            .select(*[c for c in docs.columns if c not in ADDED], "shard", "pass"))
 
 
 def document_shares(spark: SparkSession, data_dir: str) -> DataFrame:

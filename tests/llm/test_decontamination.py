@@ -35,6 +35,12 @@ def test_short_and_edited_items_are_found_at_every_offset(spark):
     assert set(find(spark, texts, [(1, short), (2, long)])) == {(i, 1 + i // 7) for i in range(14)}
 
 
+def test_questions_of_a_few_words_are_found_word_for_word(spark):
+    items = [(1, "Who painted the Mona Lisa?"), (2, "Name three rivers."), (3, "Why?")]
+    texts = [f"{'pad ' * i}{text} {FILL}" for _, text in items for i in range(3)] + ["Who painted the Mona Rosa?", "name three big rivers", FILL]
+    assert set(find(spark, texts, items)) == {(i, 1 + i // 3) for i in range(6)}
+
+
 def test_items_of_numbers_names_or_capitals_are_found_word_for_word(spark):
     items = ["3 14 15 92 65 35 89 79 32 38", "Anna Bertil Carlos Dora Emil Frida Gustav Hanna Ivar Jonna", "WHICH OF THESE RIVERS IS THE LONGEST ONE"]
     texts = [f"{'pad ' * i}{item}. {FILL}" for item in items for i in range(3)]

@@ -20,3 +20,12 @@ def test_odd_texts_and_empty_tables(documents):
     assert language_id.predict_language(documents([]), model).count() == 0
     nothing = language_id.learn_languages(documents([]))
     assert language_id.predict_language(documents(odd), nothing).where("rejected").count() == len(odd)
+
+
+def test_any_number_of_languages(documents):
+    # Made-up languages, each of which writes one word of its own.
+    names = [f"l{i}" for i in range(260)]
+    word = {n: "".join(chr(97 + (i * 7 + i // 26 * 5 + k * k * (i % 11 + 1)) % 26) for k in range(9)) for i, n in enumerate(names)}
+    model = language_id.learn_languages(documents([(i, f"{word[n]} " * 5, n, None) for i, n in enumerate(names)]))
+    got = language_id.predict_language(documents([(i, word[n]) for i, n in enumerate(names)]), model).collect()
+    assert sum(r.lang_pred == names[r.doc_id] for r in got) > 250

@@ -42,7 +42,7 @@ def test_taken_words_meet_the_targets(documents):
     rng = random.Random(4)
     rows = [(i, "w " * rng.randint(0, 60), None, rng.choice(["a", "a", "a", "b", None, "c"])) for i in range(3000)]
     rows += [(9000, None, None, "a"), (9001, "", None, "empty"), (9002, "x " * 9000, None, "c")]
-    docs = documents(rows).selectExpr("*", "1 as shard", "2 as size").drop("shard", "size")
+    docs = documents(rows).selectExpr("*", "1 as shard", "2 as size", "3 as pass", "4 as block", "5 as goal", "6 as doc")
     drawn = mixing.mix_sources(docs).collect()
     assert {r.doc_id for r in drawn} == {r[0] for r in rows}
     per_doc, per_source, sizes = defaultdict(int), defaultdict(int), defaultdict(int)
@@ -56,6 +56,10 @@ def test_taken_words_meet_the_targets(documents):
     for source, target in reshared(sizes).items():
         assert per_source[source] == pytest.approx(target, rel=0.01, abs=2)
     assert sorted(map(str, drawn)) == sorted(map(str, mixing.mix_sources(docs.repartition(5)).collect()))
+    cut = defaultdict(int)
+    for r in drawn:
+        cut[r.source] += bool(r.taken) and r.taken < r.size
+    assert max(cut.values()) == 1
     mixed = mixing.mixed_corpus(docs).collect()
     assert sum(len(r.text.split()) for r in mixed) == sum(per_doc.values())
     assert len({r.shard for r in mixed}) == mixing.SHARDS
