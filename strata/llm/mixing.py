@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.components import checkpointed
+
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
 SHARDS = 64
@@ -124,13 +126,13 @@ def plan_draws(sized: DataFrame, shards: int, blocks: int, seed: int) -> DataFra
             .select("d.source", "block", "pass", "shard", "cut_at", "cut_share"))
 
 
-def shard_count(docs: DataFrame) -> int:
+def shard_count(docs: DataFrame, octets: Column | None = None) -> int:
     """Shards of about SHARD_BYTES of text each, SHARDS at least."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length("text") if octets is None else octets)).first()[0] or 0
     return max(SHARDS, -(-size // SHARD_BYTES))
 
 
-def mix_sources(docs: DataFrame, shards: int | None = None, seed: int = SEED) -> DataFrame:
+def mix_sources(docs: DataFrame, shards: int | None = None, seed: int = SEED, words: Column | None = None) -> DataFrame:
     """Every row of `docs` with size, and one row for each time the mix takes it.
 
     Adds size, shard, pass, taken (words this draw takes) and position, a random
@@ -140,14 +142,17 @@ def mix_sources(docs: DataFrame, shards: int | None = None, seed: int = SEED) ->
     with a null shard. Null sources form a source of their own; null and empty
     texts have size 0 and are never taken; equal rows are dealt apart only by
     pass; reruns agree. The number of shards follows the size of the corpus unless
-    given, and each source has BLOCKS_PER_SHARD blocks for every shard.
+    given, and each source has BLOCKS_PER_SHARD blocks for every shard. Sizes are
+    the words of `text`, or what the expression `words` says.
     """
     docs = docs.drop(*ADDED)
     shards = shards or shard_count(docs)
     blocks = shards * BLOCKS_PER_SHARD
     block = F.pmod(_draw(seed + 1, "doc_id"), F.lit(blocks))
-    sized = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source", word_count("text").alias("size"), block.alias("block"))
-    draws = plan_draws(sized.drop("doc"), shards, blocks, seed)
+    size = (word_count("text") if words is None else words).alias("size")
+    sized = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source", size, block.alias("block"))
+    # The plan looks at the sizes several times, at the texts once.
+    draws = plan_draws(checkpointed(sized.drop("doc")), shards, blocks, seed)
     at = position(seed, "w.pass")
     taken = (F.when(F.col("shard").isNull(), F.lit(None)).when(F.col("cut_at").isNull() | (at < F.col("cut_at")), F.col("size"))
              .when(at == F.col("cut_at"), F.round(F.col("cut_share") * F.col("size"))).otherwise(0).cast("long"))
@@ -168,9 +173,10 @@ def mixed_corpus(docs: DataFrame) -> DataFrame:
 
 def document_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "source")
-    drawn = mix_sources(docs).drop("text")
-    targets = source_targets(docs.groupBy("source").agg(F.sum(word_count("text")).alias("size")))
+    docs = checkpointed(spark.read.parquet(f"{data_dir}/documents.parquet").select(
+        "doc_id", "source", word_count("text").alias("words"), F.octet_length("text").alias("octets")))
+    drawn = mix_sources(docs, shard_count(docs, F.col("octets")), words=F.col("words"))
+    targets = source_targets(docs.groupBy("source").agg(F.sum("words").alias("size")))
     return (drawn.groupBy("doc_id", "source").agg(F.first("size").alias("size"), F.coalesce(F.sum("taken"), F.lit(0)).alias("taken"))
             .alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
             .select("doc_id", "size", "source_size", "target", "taken"))

@@ -48,10 +48,9 @@ def groups(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def deal(block: int, buckets: int, spread: np.ndarray, *columns: np.ndarray) -> pa.Table:
     """The columns in one row per bucket, dealt by the fingerprints `spread`."""
     bucket = (spread >> np.uint64(20)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    bounds = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-    used = np.flatnonzero(np.diff(bounds))
-    packed = [pack(*(c[order[bounds[b]:bounds[b + 1]]] for c in columns)) for b in used]
+    order, firsts, _ = groups(bucket)
+    used = bucket[order[firsts]].astype(np.int64)
+    packed = [pack(*(c[rows] for c in columns)) for rows in np.split(order, firsts[1:])] if len(order) else []
     return pa.table({"bucket": pa.array(used, pa.int64()), "block": pa.array([block] * len(used), pa.int64()),
                      "entries": pa.array(packed, pa.binary())})
 
