@@ -24,8 +24,10 @@ number of matches.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,8 +36,8 @@ from strata.operators.iterative import Materializer
 
 
 def _pair_table(matches: DataFrame, home: str, away: str, home_goals: str,
-                away_goals: str) -> DataFrame:
-    return matches.groupBy(F.col(home).alias("h"), F.col(away).alias("a")).agg(
+                away_goals: str, groups: Sequence[str] = ()) -> DataFrame:
+    return matches.groupBy(*groups, F.col(home).alias("h"), F.col(away).alias("a")).agg(
         F.count(F.lit(1)).cast("double").alias("n"),
         F.sum(F.col(home_goals).cast("double")).alias("hg"),
         F.sum(F.col(away_goals).cast("double")).alias("ag"))
@@ -109,6 +111,27 @@ def _solve(info_i: np.ndarray, info_j: np.ndarray, info_v: np.ndarray, grad: np.
     raise RuntimeError("the Newton step of the Poisson fit did not converge")
 
 
+def _maximise(evaluate: Callable, theta: np.ndarray, tol: float, max_iter: int) -> np.ndarray:
+    """Newton steps, halved until they don't lower the objective, until they are shorter than `tol`.
+
+    `evaluate` returns the objective, its gradient and the sparse Fisher information.
+    """
+    objective, grad, info = evaluate(theta)
+    for _ in range(max_iter):
+        step = _solve(*info, grad)
+        scale = 1.0
+        while True:
+            candidate = theta + scale * step
+            new_objective, new_grad, new_info = evaluate(candidate)
+            if new_objective >= objective - 1e-12 * abs(objective) or scale < 1e-6:
+                break
+            scale /= 2
+        theta, objective, grad, info = candidate, new_objective, new_grad, new_info
+        if np.abs(scale * step).max() < tol:
+            return theta
+    raise RuntimeError(f"the Poisson fit did not converge in {max_iter} steps")
+
+
 def poisson_strengths(matches: DataFrame, *, home: str = "home", away: str = "away",
                       home_goals: str = "home_goals", away_goals: str = "away_goals",
                       penalty: float = 0.01, tol: float = 1e-10, max_iter: int = 100,
@@ -182,23 +205,71 @@ def poisson_strengths(matches: DataFrame, *, home: str = "home", away: str = "aw
         info_v = np.r_[v[h], v[off], np.full(diag.shape[0], 2 * penalty)]
         return objective, grad, (info_i, info_j, info_v)
 
-    objective, grad, info = evaluate(theta)
-    for _ in range(max_iter):
-        step = _solve(*info, grad)
-        scale = 1.0
-        while True:
-            candidate = theta + scale * step
-            new_objective, new_grad, new_info = evaluate(candidate)
-            if new_objective >= objective - 1e-12 * abs(objective) or scale < 1e-6:
-                break
-            scale /= 2
-        theta, objective, grad, info = candidate, new_objective, new_grad, new_info
-        if np.abs(scale * step).max() < tol:
-            break
-    else:
-        raise RuntimeError(f"the Poisson fit did not converge in {max_iter} steps")
+    theta = _maximise(evaluate, theta, tol, max_iter)
 
     rows = [(t, float(theta[2 + k]), float(theta[2 + teams + k]), float(theta[0]),
              float(theta[1])) for k, t in enumerate(ids)]
     keep.close()
     return spark.createDataFrame(rows, out_schema)
+
+
+def _fit_pairs(pairs: pd.DataFrame, penalty: float, tol: float = 1e-10, max_iter: int = 100) -> pd.DataFrame:
+    """Strengths of the teams of one pair table; NULL if one side never scored, as no finite optimum exists."""
+    teams, index = np.unique(np.concatenate([pairs["h"], pairs["a"]]), return_inverse=True)
+    count = len(teams)
+    home, away = index[:len(pairs)], index[len(pairs):]
+    n, home_goals, away_goals = (pairs[c].to_numpy(float) for c in ("n", "hg", "ag"))
+    if not home_goals.sum() or not away_goals.sum():
+        return pd.DataFrame({"team": teams}).reindex(columns=["team", "attack", "defence", "mu", "home"])
+    mu, advantage = np.zeros(len(pairs), np.int64), np.ones(len(pairs), np.int64)
+    # Parameters that make up the log rate of each side's goals, with their signs.
+    sides = [(home_goals, [(mu, 1), (advantage, 1), (home + 2, 1), (away + 2 + count, -1)]),
+             (away_goals, [(mu, 1), (away + 2, 1), (home + 2 + count, -1)])]
+    penalised = np.r_[0.0, 0.0, np.ones(2 * count)]
+    diagonal = np.arange(2, 2 + 2 * count)
+
+    def evaluate(theta):
+        objective = -penalty * float((penalised * theta ** 2).sum())
+        grad = -2 * penalty * penalised * theta
+        rows, columns, values = [diagonal], [diagonal], [np.full(2 * count, 2 * penalty)]
+        for goals, terms in sides:
+            log_rate = sum(sign * theta[i] for i, sign in terms)
+            rate = n * np.exp(log_rate)
+            objective += float((goals * log_rate - rate).sum())
+            for i, sign in terms:
+                grad += sign * np.bincount(i, weights=goals - rate, minlength=len(theta))
+                for j, other in terms:
+                    rows.append(i)
+                    columns.append(j)
+                    values.append(rate * (sign * other))
+        return objective, grad, tuple(np.concatenate(x) for x in (rows, columns, values))
+
+    start = np.zeros(2 + 2 * count)
+    start[0] = math.log(away_goals.sum() / n.sum())
+    start[1] = math.log(home_goals.sum() / away_goals.sum())
+    theta = _maximise(evaluate, start, tol, max_iter)
+    return pd.DataFrame({"team": teams, "attack": theta[2:2 + count], "defence": theta[2 + count:],
+                         "mu": theta[0], "home": theta[1]})
+
+
+def poisson_strengths_by_group(matches: DataFrame, group: str, *, home: str = "home", away: str = "away",
+                               home_goals: str = "home_goals", away_goals: str = "away_goals",
+                               penalty: float = 0.01) -> DataFrame:
+    """A fit of its own per value of ``group``: group, team, attack, defence, mu and home.
+
+    Matches are first summed up per pair of teams, so a task holds one number
+    of rows per group that depends on the pairs that met in it, not on the
+    matches. Groups are fitted at the same time. A group in which one side
+    never scored keeps its teams, with NULL strengths. Rows with a NULL group,
+    team or goals are ignored.
+    """
+    known = matches.dropna(subset=[group, home, away, home_goals, away_goals])
+    pairs = _pair_table(known, home, away, home_goals, away_goals, [F.col(group).alias("grp")])
+
+    def fit(pairs: pd.DataFrame) -> pd.DataFrame:
+        return _fit_pairs(pairs, penalty).assign(grp=pairs["grp"].iloc[0])
+
+    types = pairs.schema["grp"].dataType.simpleString(), pairs.schema["h"].dataType.simpleString()
+    fitted = pairs.groupBy("grp").applyInPandas(
+        fit, f"grp {types[0]}, team {types[1]}, attack double, defence double, mu double, home double")
+    return fitted.withColumnRenamed("grp", group)
