@@ -9,6 +9,7 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from pathlib import Path
 
@@ -82,11 +83,12 @@ def _int(df: DataFrame, name: str) -> Column:
     return cast_int64(_text(df, name))
 
 
-def silver_matches(brz: DataFrame) -> DataFrame:
+def silver_matches(brz: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed finished matches with goal difference and a readable result."""
     t, i = (lambda n: _text(brz, n)), (lambda n: _int(brz, n))
     home, away = i("score__fulltime__home"), i("score__fulltime__away")
     return brz.select(
+        *keep,
         t("match_id").alias("match_id"),
         t("season").alias("season"),
         i("matchday").alias("matchday"),
@@ -116,12 +118,13 @@ def silver_matches(brz: DataFrame) -> DataFrame:
     )
 
 
-def silver_standings(brz: DataFrame) -> DataFrame:
+def silver_standings(brz: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed standings with win, draw and loss rates; all standing types."""
     t, i = (lambda n: _text(brz, n)), (lambda n: _int(brz, n))
     played = i("playedgames")
     won, draw, lost = i("won"), i("draw"), i("lost")
     return brz.select(
+        *keep,
         t("team_id").alias("team_id"),
         t("season").alias("season"),
         t("standing_type").alias("standing_type"),
@@ -145,11 +148,12 @@ def silver_standings(brz: DataFrame) -> DataFrame:
     )
 
 
-def silver_top_scorers(brz: DataFrame) -> DataFrame:
+def silver_top_scorers(brz: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed scorers with open-play goals and goals per match."""
     t, i = (lambda n: _text(brz, n)), (lambda n: _int(brz, n))
     goals, penalties, played = i("goals"), i("penalties"), i("playedmatches")
     return brz.select(
+        *keep,
         t("player_id").alias("player_id"),
         t("season").alias("season"),
         t("player__name").alias("player_name"),
@@ -248,12 +252,17 @@ SILVER_INPUTS = {
 SILVER_FILTERS = {"matches": finished}
 
 
-def bronze_for_silver(raw: DataFrame, model: str) -> DataFrame:
-    """Newest load day of a raw feed with only the columns silver reads."""
+def bronze_columns(raw: DataFrame, model: str, keep: Sequence[str] = PASS_THROUGH) -> DataFrame:
+    """Rows of a raw feed that silver takes, with only the columns it reads."""
     envelope, payload = SILVER_INPUTS[model]
-    return project_paths(filter_latest_load(raw, LOADED_AT), DOC, [tuple(p.split(".")) for p in payload],
+    return project_paths(raw, DOC, [tuple(p.split(".")) for p in payload],
                          payload_key=PAYLOAD, envelope_paths=[(k,) for k in envelope],
-                         keep=PASS_THROUGH, doc_where=SILVER_FILTERS.get(model))
+                         keep=keep, doc_where=SILVER_FILTERS.get(model))
+
+
+def bronze_for_silver(raw: DataFrame, model: str) -> DataFrame:
+    """Newest load day of a raw feed with only the columns silver reads."""
+    return bronze_columns(filter_latest_load(raw, LOADED_AT), model)
 
 
 def silver_from_raw(spark: SparkSession, raw_dir: str, model: str) -> DataFrame:

@@ -203,23 +203,27 @@ def outside(df: DataFrame, column: str, values) -> DataFrame:
     return df.where(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
 
 
+def silver_tests(model: str, rows: DataFrame) -> dict[str, DataFrame]:
+    """The violations of each data test of one silver table."""
+    if model == "matches":
+        return {"not_null_match_id": check_not_null(rows, "match_id"), "unique_match_id": check_unique(rows, "match_id"),
+                "accepted_result": outside(rows, "result", RESULTS), "accepted_duration": outside(rows, "match_duration", DURATIONS)}
+    if model == "standings":
+        return {"not_null_team_id": check_not_null(rows, "team_id"),
+                "accepted_standing_type": outside(rows, "standing_type", STANDING_TYPES),
+                "points_rule": check_business_rule(rows, F.col("points") == 3 * F.col("won") + F.col("drawn"))}
+    return {"not_null_player_id": check_not_null(rows, "player_id")}
+
+
 def source_tests(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Build and store the silver tables, then run the source's eight data
     tests on the stored tables. Every failure count is of violating rows,
     except unique_match_id, which counts repeated match ids."""
     configure(spark)
-    m, s, t = (football.build_model(spark, raw_dir, model) for model in ("matches", "standings", "top_scorers"))
-    return check_suite_report({
-        "not_null_match_id": check_not_null(m, "match_id"),
-        "not_null_team_id": check_not_null(s, "team_id"),
-        "not_null_player_id": check_not_null(t, "player_id"),
-        "unique_match_id": check_unique(m, "match_id"),
-        "accepted_result": outside(m, "result", RESULTS),
-        "accepted_duration": outside(m, "match_duration", DURATIONS),
-        "accepted_standing_type": outside(s, "standing_type", STANDING_TYPES),
-        "points_rule": check_business_rule(
-            s, F.col("points") == 3 * F.col("won") + F.col("drawn")),
-    }, name_column="test_name")
+    tests = {}
+    for model in football.MODELS:
+        tests |= silver_tests(model, football.build_model(spark, raw_dir, model))
+    return check_suite_report(tests, name_column="test_name")
 
 
 # Reference SQL (DuckDB): undocumented match statuses over the whole feed.

@@ -49,6 +49,23 @@ def _switch(spark: SparkSession, namespace: str, table: str, folder: str) -> Non
         spark.sql(statement)
 
 
+def write_build(df: DataFrame, namespace: str, table: str, comments: Mapping[str, str] | None = None) -> str:
+    """Write a build of ``namespace.table`` that no reader sees before ``publish_build``; returns its folder."""
+    folder = f"{table_location(df.sparkSession, namespace, table)}/build-{time.time_ns():020d}-{uuid.uuid4().hex}"
+    if comments:
+        df = df.select(*[F.col(f"`{c}`").alias(c, metadata={"comment": comments[c]}) if c in comments
+                         else F.col(f"`{c}`") for c in df.columns])
+    df.write.parquet(folder)
+    return folder
+
+
+def publish_build(spark: SparkSession, namespace: str, table: str, folder: str, source: str | None = None) -> DataFrame:
+    """Complete a written build and point the table's name at it; returns the build."""
+    Files(spark).write_text(f"{folder}/{BUILD_FILE}", json.dumps({"source": source}))
+    _switch(spark, namespace, table, folder)
+    return spark.read.parquet(folder)
+
+
 def replace_table(df: DataFrame, namespace: str, table: str, *, source: str | None = None,
                   comments: Mapping[str, str] | None = None) -> DataFrame:
     """Fully replace ``namespace.table`` (schema included) with ``df``.
@@ -57,15 +74,7 @@ def replace_table(df: DataFrame, namespace: str, table: str, *, source: str | No
     ``comments`` are stored with the columns they describe. Returns the build
     just written, which later builds of the same table don't change.
     """
-    spark = df.sparkSession
-    folder = f"{table_location(spark, namespace, table)}/build-{time.time_ns():020d}-{uuid.uuid4().hex}"
-    if comments:
-        df = df.select(*[F.col(f"`{c}`").alias(c, metadata={"comment": comments[c]}) if c in comments
-                         else F.col(f"`{c}`") for c in df.columns])
-    df.write.parquet(folder)
-    Files(spark).write_text(f"{folder}/{BUILD_FILE}", json.dumps({"source": source}))
-    _switch(spark, namespace, table, folder)
-    return spark.read.parquet(folder)
+    return publish_build(df.sparkSession, namespace, table, write_build(df, namespace, table, comments), source)
 
 
 def table_builds(spark: SparkSession, namespace: str, table: str) -> list[str]:
