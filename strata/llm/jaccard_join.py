@@ -188,32 +188,15 @@ def _link_leaves(likeness: Likeness):
     return link
 
 
-def link_sets(docs: DataFrame, described: DataFrame, likeness: Likeness, buckets: int) -> DataFrame:
-    """(a, b) links between keys of alike sets that connect all that are alike.
+def _in_leaves(nodes: DataFrame) -> DataFrame:
+    """nodes (key, doc_id, n, family) with the leaf of each, and the number of leaves and members of its family."""
+    size = nodes.groupBy("family").agg(
+        F.greatest(F.ceil(F.count("*") / LEAF_DOCUMENTS), F.ceil(F.sum("n") / LEAF_GRAMS)).alias("leaves"), F.count("*").alias("members"))
+    return checkpointed(nodes.join(size, "family").withColumn("leaf", F.xxhash64("family", F.pmod(F.xxhash64("key"), "leaves"))))
 
-    Sets that share a cell lie in leaves of bounded size, sorted by family.
-    Leaves that share as many cells as alike sets do are compared: each set is a point of gram counts
-    in COORDINATES groups, the sum of the smaller coordinates bounds the
-    overlap of two sets, and the pairs left are counted exactly.
-    """
-    cells = checkpointed(shared_cells(docs, likeness, buckets))
-    holder = described.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    nodes = (cells.groupBy("key", "agreeing").agg(F.count("*").alias("shared"), F.min("family").alias("family"))
-             .where("shared >= agreeing").groupBy("key").agg(F.min("family").alias("family")).join(holder, "key"))
-    parts = nodes.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / LEAF_DOCUMENTS), F.ceil(F.sum("n") / LEAF_GRAMS)).alias("parts"))
-    leaves = checkpointed(nodes.join(parts, "family").select(
-        "key", "doc_id", F.xxhash64("family", F.pmod(F.xxhash64("key"), "parts")).alias("leaf")))
-
-    placed = cells.join(leaves, "key").select("cell", "agreeing", "leaf").distinct()
-    other = placed.select("cell", "agreeing", F.col("leaf").alias("right"))
-    crossing = checkpointed(placed.withColumnRenamed("leaf", "left").join(other, ["cell", "agreeing"]).where("left < right")
-                            .groupBy("left", "right", "agreeing").agg(F.count("*").alias("shared"))
-                            .where("shared >= agreeing").select("left", "right").distinct())
-    met = crossing.select(F.explode(F.array("left", "right")).alias("leaf"))
-    alone = leaves.select("leaf").distinct().join(met, "leaf", "left_anti")
-    pairs = crossing.unionByName(alone.select(F.col("leaf").alias("left"), F.col("leaf").alias("right")))
-    wanted = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("leaf"))
 
+def _read_sets(docs: DataFrame, leaves: DataFrame, likeness: Likeness) -> DataFrame:
+    """(leaf, key, grams) of the sets in the leaves, from their texts."""
     def read(batches):
         for batch in batches:
             for low, high, grams, bounds in gram_sets(batch.column("text"), likeness.size):
@@ -223,9 +206,69 @@ def link_sets(docs: DataFrame, described: DataFrame, likeness: Likeness, buckets
                     [batch.column("leaf")[low:high].take(pa.array(fits)), pa.array(keys[fits]),
                      pa.array([grams[bounds[i]:bounds[i + 1]].tobytes() for i in fits], pa.binary())], names=["leaf", "key", "grams"])
 
-    sets = (docs.select("doc_id", "text").join(leaves, "doc_id").select("leaf", "key", "text")
+    return (docs.select("doc_id", "text").join(leaves.select("doc_id", "key", "leaf"), "doc_id").select("leaf", "key", "text")
             .mapInArrow(read, "leaf long, key long, grams binary"))
-    return wanted.join(sets, "leaf").groupBy("left", "right").applyInArrow(_link_leaves(likeness), "a long, b long")
+
+
+def link_upwards(docs: DataFrame, leaves: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
+    """Link the sets of each leaf, then the roots of these groups in the nodes above, up to one node per family.
+
+    Returns the links (a, b) and what they connect (node, root). A family of
+    near copies costs about one comparison per leaf this way. Levels end where
+    they no longer halve a family.
+    """
+    level, links = leaves, None
+    while True:
+        found = checkpointed(_read_sets(docs, level, likeness).groupBy("leaf").applyInArrow(_link_leaves(likeness), "a long, b long"))
+        links = found if links is None else links.unionByName(found)
+        roots = component_roots(links)
+        heads = level.where("leaves > 1").join(roots.withColumnRenamed("node", "key"), "key", "left").where("root is null or root = key")
+        halved = heads.groupBy("family").agg(F.count("*").alias("heads"), F.first("members").alias("members")).where("2 * heads <= members")
+        above = checkpointed(heads.select("key", "doc_id", "n", "family").join(halved.select("family"), "family", "left_semi"))
+        if above.isEmpty():
+            return links, roots
+        level = _in_leaves(above)
+
+
+def unconnected_leaves(cells: DataFrame, leaves: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of leaves (left, right) that may hold alike sets not connected yet, and the sets (key, doc_id, leaf) to compare.
+
+    Alike sets share `agreeing` cells, so only cells in which several groups meet count.
+    """
+    cell = ["cell", "agreeing"]
+    rooted = leaves.join(roots.withColumnRenamed("node", "key"), "key", "left").select("key", "doc_id", "leaf", F.coalesce("root", "key").alias("root"))
+    placed = cells.select(*cell, "key").join(rooted, "key")
+    several = placed.groupBy(*cell).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    placed = checkpointed(placed.join(several.select(*cell), cell, "left_semi"))
+    sides = placed.select(*cell, "leaf", "root").distinct()
+    other = sides.select(*cell, F.col("leaf").alias("right"), F.col("root").alias("other"))
+    pairs = (sides.withColumnRenamed("leaf", "left").join(other, cell).where("left < right and root <> other")
+             .select(*cell, "left", "right").distinct().groupBy("left", "right", "agreeing").agg(F.count("*").alias("shared"))
+             .where("shared >= agreeing").select("left", "right").distinct())
+    return checkpointed(pairs), placed.select("key", "doc_id", "leaf").distinct()
+
+
+def link_sets(docs: DataFrame, described: DataFrame, likeness: Likeness, buckets: int) -> DataFrame:
+    """(a, b) links between keys of alike sets that connect all that are alike.
+
+    Sets that share a cell lie in leaves of bounded size, sorted by family, and
+    leaves in nodes of the same size above. Within a node each set is a point of
+    gram counts in COORDINATES groups, the sum of the smaller coordinates bounds
+    the overlap of two sets, and the pairs left are counted exactly. Leaves are
+    then compared in pairs only where alike sets may still be unconnected.
+    """
+    cells = checkpointed(shared_cells(docs, likeness, buckets))
+    holder = described.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    nodes = (cells.groupBy("key", "agreeing").agg(F.count("*").alias("shared"), F.min("family").alias("family"))
+             .where("shared >= agreeing").groupBy("key").agg(F.min("family").alias("family")).join(holder, "key"))
+    leaves = _in_leaves(nodes)
+    links, roots = link_upwards(docs, leaves, likeness)
+    pairs, members = unconnected_leaves(cells, leaves, roots)
+    wanted = pairs.select("left", "right", F.explode(F.array("left", "right")).alias("leaf"))
+    members = members.join(wanted.select("leaf").distinct(), "leaf", "left_semi")
+    crossing = (wanted.join(_read_sets(docs, members, likeness), "leaf").groupBy("left", "right")
+                .applyInArrow(_link_leaves(likeness), "a long, b long"))
+    return links.unionByName(crossing)
 
 
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

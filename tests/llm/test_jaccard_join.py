@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from strata.llm import jaccard_join
 from strata.llm.components import component_roots
 from strata.llm.jaccard_join import Likeness, near_duplicate_groups
 
@@ -46,6 +47,22 @@ def test_groups_equal_brute_force(documents, size, percent, leaf, monkeypatch):
     assert got == expected(rows, size, percent)
 
 
+@pytest.mark.parametrize("copies", [60, 120])
+def test_large_groups_of_near_copies_leave_no_pairs_of_leaves(documents, copies, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LEAF_DOCUMENTS", 8)
+    pairs = []
+
+    def watched(*args, find=jaccard_join.unconnected_leaves):
+        found = find(*args)
+        pairs.append(found[0].count())
+        return found
+    monkeypatch.setattr(jaccard_join, "unconnected_leaves", watched)
+    words = [f"w{i}" for i in range(200)]
+    rows = [(n, " ".join(words[:n] + [f"new{n}"] + words[n + 1:])) for n in range(copies)]
+    assert {r.component_id for r in near_duplicate_groups(documents(rows)).collect()} == {0}
+    assert pairs == [0]
+
+
 def test_repeated_rows_and_empty_table(documents):
     rows = [(5, "a b c d e f"), (5, "a b c d e f"), (None, "a b c d e f"), (3, "a b c d e f")]
     got = near_duplicate_groups(documents(rows)).collect()
