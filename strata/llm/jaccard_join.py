@@ -240,10 +240,11 @@ def unconnected_leaves(cells: DataFrame, leaves: DataFrame, roots: DataFrame) ->
     placed = cells.select(*cell, "key").join(rooted, "key")
     several = placed.groupBy(*cell).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     placed = checkpointed(placed.join(several.select(*cell), cell, "left_semi"))
-    sides = placed.select(*cell, "leaf", "root").distinct()
-    other = sides.select(*cell, F.col("leaf").alias("right"), F.col("root").alias("other"))
-    pairs = (sides.withColumnRenamed("leaf", "left").join(other, cell).where("left < right and root <> other")
-             .select(*cell, "left", "right").distinct().groupBy("left", "right", "agreeing").agg(F.count("*").alias("shared"))
+    sides = placed.groupBy(*cell, "leaf").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    other = sides.select(*cell, F.col("leaf").alias("right"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    pairs = (sides.withColumnRenamed("leaf", "left").join(other, cell)
+             .where("left < right and least(low, other_low) < greatest(high, other_high)")
+             .groupBy("left", "right", "agreeing").agg(F.count("*").alias("shared"))
              .where("shared >= agreeing").select("left", "right").distinct())
     return checkpointed(pairs), placed.select("key", "doc_id", "leaf").distinct()
 
