@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from strata.operators.discovery import discover_paths
+from strata.operators.discovery import discover_paths, explode_nodes
 from strata.operators.flatten import flatten_json
 from strata.operators.profile import path_frequencies, path_listing, path_profile
 from strata.operators.snapshots import filter_latest_load
@@ -124,6 +124,16 @@ def test_deep_documents_are_walked_to_the_end(spark):
     assert shares["k"] == 1.0 and shares[deepest] == 0.5 and len(shares) == 21
 
 
+def test_documents_of_one_shape_are_walked_once(spark):
+    docs = [{"id": i, "raw_json": {"a`b: <x>": {"c": 2.5}, "OBJECT": [{"in": {"array": i}}, i], "e": {}, "": None, "é": True}}
+            for i in range(50)]
+    nodes = explode_nodes(_raw(spark, [("r", None, json.dumps(d)) for d in docs]), "data", payload_key="raw_json",
+                          ignore=["id"]).where("kind <> 'number'").collect()
+    assert {(tuple(n.path), n.kind, n.branch, n.documents) for n in nodes} == {
+        (("a`b: <x>",), "object", True, 50), (("OBJECT",), "array", False, 50), (("e",), "object", False, 50),
+        (("",), "null", False, 50), (("é",), "boolean", False, 50)} and len(nodes) < 50
+
+
 def test_thousands_of_paths_are_listed_in_order(spark):
     docs = [("r", None, json.dumps({"e": {"x": 1}, "raw_json": {f"key-{i:04d}": 0 for i in range(n, n + 1000)}}))
             for n in range(0, 6000, 1000)]
