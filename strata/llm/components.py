@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_dir
+from strata.session import checkpoint_dir, shuffles_freed
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it from there afterwards."""
+    """Write a table to the shared checkpoint folder and read it from there afterwards.
+
+    The shuffle files that led to it are deleted at once.
+    """
     context = frame.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(checkpoint_dir(frame.sparkSession))
-    return frame.checkpoint(eager=True)
+    with shuffles_freed(frame.sparkSession):
+        return frame.select("*").checkpoint(eager=True)
 
 
 def _pull(links: DataFrame) -> DataFrame:
