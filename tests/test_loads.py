@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.plans import football_audit, football_history
 from strata.sources.keyed import KeyedState
@@ -37,10 +38,12 @@ def test_later_loads_and_backfills_are_merged(spark, tmp_path, merge):
     assert merge(spark, str(tmp_path)).inputFiles() == before
 
 
-def test_many_loads_rewrite_the_state_once_and_survive_a_stop(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("unit", ["run_id", "load_day"])
+def test_many_loads_rewrite_the_state_once_and_survive_a_stop(spark, tmp_path, monkeypatch, unit):
     rows = [(f"r{i:02d}", f"2025-01-{i:02d} 06:00:00", match(i % 5, "TIMED", i)) for i in range(1, 21)]
     spark.createDataFrame(rows, RAW).write.parquet(f"{tmp_path}/football_matches.parquet")
     observed = football_history.match_observations(spark.read.parquet(f"{tmp_path}/football_matches.parquet"))
+    observed = observed.withColumn("load_day", F.to_date("load_ts"))
     root = f"{tmp_path}/state_of_matches"
 
     def stop(*_):
@@ -49,8 +52,8 @@ def test_many_loads_rewrite_the_state_once_and_survive_a_stop(spark, tmp_path, m
     with monkeypatch.context() as patched:
         patched.setattr(KeyedState, "merge", stop)
         with pytest.raises(KeyboardInterrupt):
-            football_history.merge_loads(observed, "run_id", root)
-    merged = football_history.merge_loads(observed, "run_id", root)
+            football_history.merge_loads(observed, unit, root)
+    merged = football_history.merge_loads(observed, unit, root)
     assert {r.match_id: (r.run_id, r.full_time_home) for r in merged.collect()} == {i % 5: (f"r{i}", i) for i in range(16, 21)}
     assert KeyedState(spark, f"{root}/state", football_history.STATE_SCHEMA, "match_id").versions() == [1]
 
