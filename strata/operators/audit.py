@@ -3,10 +3,10 @@ newest load, and quarantine of unreadable documents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.json import document, json_field
+from strata.functions.json import document, json_field, with_document
 from strata.operators.snapshots import day_of
 
 
@@ -70,21 +70,24 @@ def newest_load(df: DataFrame, run_col: str, loaded_at: str) -> DataFrame:
                  F.count_distinct("run_id").alias("runs_on_day")))
 
 
-def invalid_reason(doc_col: str, payload_key: str):
-    """Why a raw document cannot be flattened, or NULL when it can:
-    'null_data', 'unparseable' (not a JSON object) or 'no_payload' (the
-    payload key is missing, null or not an object)."""
-    doc = document(doc_col)
-    obj = doc.try_cast("map<string,variant>")
-    payload = json_field(doc, [payload_key]).try_cast("map<string,variant>")
-    return (F.when(F.col(doc_col).isNull(), "null_data")
-            .when(obj.isNull(), "unparseable")
-            .when(payload.isNull(), "no_payload"))
+def has_payload(doc: Column, payload_key: str) -> Column:
+    """Whether a parsed document can be flattened: an object with an object under the payload key."""
+    return json_field(doc, [payload_key]).try_cast("map<string,variant>").isNotNull()
 
 
 def split_invalid(df: DataFrame, doc_col: str, payload_key: str) -> tuple[DataFrame, DataFrame]:
-    """(valid rows unchanged, invalid rows with a ``reason`` column)."""
-    tagged = df.withColumn("reason", invalid_reason(doc_col, payload_key))
+    """(valid rows unchanged, invalid rows with a ``reason`` column).
+
+    Reasons: 'null_data', 'unparseable' (not a JSON object) or 'no_payload'
+    (the payload key is missing, null or not an object). Each document is
+    parsed once.
+    """
+    doc = F.col("__doc")
+    reason = F.when(~has_payload(doc, payload_key),
+                    F.when(F.col(doc_col).isNull(), "null_data")
+                    .when(doc.try_cast("map<string,variant>").isNull(), "unparseable")
+                    .otherwise("no_payload"))
+    tagged = with_document(df, doc_col, keep=df.columns).withColumn("reason", reason).drop("__doc")
     valid = tagged.where(F.col("reason").isNull()).drop("reason")
     invalid = tagged.where(F.col("reason").isNotNull())
     return valid, invalid

@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType
 from strata.functions.json import json_scalar, with_document
 from strata.functions.scalars import cast_int64
 from strata.operators.audit import (
-    invalid_reason, missing_days, newest_load, reload_days, run_audit, split_invalid,
+    has_payload, missing_days, newest_load, reload_days, run_audit, split_invalid,
 )
 from strata.operators.flatten import flatten_json
 from strata.plans.football import (
@@ -71,7 +71,7 @@ def bronze_from_valid(raw: DataFrame, feed: str) -> DataFrame:
     that brought nothing valid gives an empty table.
     """
     valid = flatten_json(raw, DOC, payload_key=PAYLOAD, keep=PASS_THROUGH, levels=LEVELS, max_depth=LEVELS,
-                         where=invalid_reason(DOC, PAYLOAD).isNull(), latest_by=LOADED_AT)
+                         where=lambda doc: has_payload(doc, PAYLOAD), latest_by=LOADED_AT)
     return replace_table(valid, BRONZE, table_name(BRONZE, f"{feed.removeprefix('football_')}_valid"))
 
 

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from strata.operators.audit import split_invalid
 from strata.operators.quality import (
     check_accepted_values,
     check_business_rule,
@@ -30,3 +31,12 @@ def test_checks_find_known_violations(spark):
     assert got == {"not_null": (1, False), "unique": (1, False), "accepted": (1, False),
                    "relationships": (1, False), "single": (1, False), "rule": (1, False),
                    "clean": (0, True)}
+
+
+def test_invalid_documents_are_told_apart_in_one_parse(spark):
+    rows = [(1, None), (2, "{cut"), (3, "[1]"), (4, '{"p": null}'), (5, '{"p": [1]}'), (6, '{"p": {}}'), (7, "{}")]
+    valid, invalid = split_invalid(spark.createDataFrame(rows, "id int, doc string"), "doc", "p")
+    assert [tuple(r) for r in valid.collect()] == [(6, '{"p": {}}')]
+    assert {r.id: r.reason for r in invalid.collect()} == {
+        1: "null_data", 2: "unparseable", 3: "unparseable", 4: "no_payload", 5: "no_payload", 7: "no_payload"}
+    assert valid._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson") == 1
