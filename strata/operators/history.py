@@ -143,10 +143,10 @@ def field_changes(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, na
 
     ``values`` is an array of text with one place per field of ``names``; NULL
     equals NULL. Returns the keys, ts and tiebreak of the later observation,
-    path, old_value and new_value. A whole observation travels as one row, so
-    fields are only taken apart where something changed.
+    path, old_value and new_value. A whole observation travels once, as one row,
+    and fields are only taken apart where something changed.
     """
-    obs = collapse_repeats(df, keys, ts, tiebreak, [values])
+    obs = collapse_repeats(df.repartition(*keys), keys, ts, tiebreak, [values])
     order = Window.partitionBy(*keys).orderBy(F.col(ts), F.col(tiebreak))
     fields = F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("path"), F.col("__old").alias("old_value"),
                           F.col(values).alias("new_value"))

@@ -5,6 +5,7 @@ import json
 
 import pytest
 
+from strata.operators.history import field_changes
 from strata.operators.modelling import broken_keys
 from strata.plans import football_history, football_star
 
@@ -37,6 +38,15 @@ def test_field_changes_follow_load_time(spark, tmp_path):
         (1, last, "c", "x.y", "q", "p"), (1, last, "c", "x.deep.er.est", "true", None)], key=str)
 
 
+def test_field_changes_shuffle_each_observation_once(spark, capsys):
+    seen = spark.createDataFrame([(1, "2025-01-01", "a", ["x"]), (1, "2025-01-02", "b", ["y"]), (1, "2025-01-02", "b", ["y"])],
+                                 "match_id long, day string, run_id string, known array<string>")
+    changes = field_changes(seen, ["match_id"], "day", "run_id", ["status"], "known")
+    assert [tuple(r) for r in changes.collect()] == [(1, "2025-01-02", "b", "status", "x", "y")]
+    changes.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1
+
+
 @pytest.fixture
 def feeds(spark, tmp_path):
     def person(number, **known):
