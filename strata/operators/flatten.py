@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.json import json_scalar, with_document
-from strata.operators.discovery import collect_paths, discover_paths
+from strata.functions.json import json_field, json_scalar, with_document
+from strata.operators.discovery import ENVELOPE, PAYLOAD, collect_paths, discover_paths
 from strata.operators.snapshots import filter_latest_load
 
 _SEPARATORS = re.compile(r"[ \-]")
@@ -38,12 +38,15 @@ def project_paths(df: DataFrame, column: str, payload_paths: Sequence[Sequence[s
                   payload_key: str | None = None,
                   envelope_paths: Sequence[Sequence[str]] = (),
                   keep: Iterable[str | Column] = (),
-                  doc_where: Callable[[Column], Column] | None = None) -> DataFrame:
+                  doc_where: Callable[[Column], Column] | None = None,
+                  scalars: Collection[tuple[int, tuple[str, ...]]] = ()) -> DataFrame:
     """One select: kept columns, then envelope scalars, then payload scalars.
 
     The document is parsed once, behind a one-element generator, and every
     column reads that VARIANT. ``doc_where`` filters rows by a predicate on
-    the parsed document, so the filter reads the same VARIANT.
+    the parsed document, so the filter reads the same VARIANT. ``scalars``
+    names paths, as (part, path), that hold no object or array in any row;
+    these are read without a look at the type of each value.
     """
     keep = [F.expr(c) if isinstance(c, str) else c for c in keep]
     keep_names = [df.select(c).columns[0] for c in keep]
@@ -59,10 +62,13 @@ def project_paths(df: DataFrame, column: str, payload_paths: Sequence[Sequence[s
     if doc_where is not None:
         parsed = parsed.where(doc_where(doc))
     prefix = [] if payload_key is None else [payload_key]
-    cols = [F.col(n) for n in keep_names]
-    cols += [json_scalar(doc, list(p)).alias(column_name(p)) for p in env]
-    cols += [json_scalar(doc, prefix + list(p)).alias(column_name(p)) for p in pay]
-    return parsed.select(*cols)
+
+    def text(part: int, path: tuple[str, ...]) -> Column:
+        segments = [*prefix, *path] if part == PAYLOAD else list(path)
+        value = json_field(doc, segments, "string") if (part, path) in scalars else json_scalar(doc, segments)
+        return value.alias(column_name(path))
+
+    return parsed.select(*[F.col(n) for n in keep_names], *[text(ENVELOPE, p) for p in env], *[text(PAYLOAD, p) for p in pay])
 
 
 def flatten_json(df: DataFrame, column: str, *, payload_key: str | None = None,
@@ -104,6 +110,7 @@ def flatten_json(df: DataFrame, column: str, *, payload_key: str | None = None,
     found = discover_paths(df, column, payload_key=payload_key, where=where,
                            ignore=ignore, levels=levels, max_depth=max_depth,
                            sample_rows=sample_rows)
-    envelope, payload = collect_paths(found, max_paths)
+    envelope, payload, scalars = collect_paths(found, max_paths)
     return project_paths(selected, column, payload, payload_key=payload_key,
-                         envelope_paths=envelope, keep=keep, doc_where=doc_where)
+                         envelope_paths=envelope, keep=keep, doc_where=doc_where,
+                         scalars=scalars if sample_rows is None else ())

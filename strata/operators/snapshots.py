@@ -24,7 +24,9 @@ def filter_latest_load(df: DataFrame, column: str) -> DataFrame:
     The maximum is taken over the whole input, before any other predicate,
     and is planned as a scalar subquery so that a table partitioned by day
     is pruned to one partition. Rows with unreadable dates never match, and
-    several loads on the newest day all survive.
+    several loads on the newest day all survive. One day's rows tend to lie
+    in few files, so they are dealt evenly to all tasks for the work that
+    follows.
     """
     newest = latest_day(df, column).scalar()
-    return df.where(day_of(df, column) == newest)
+    return df.where(day_of(df, column) == newest).hint("rebalance")

@@ -157,3 +157,24 @@ def test_a_dotted_key_collides_with_a_nested_one(spark):
         flatten_json(raw, "data", payload_key="raw_json", levels=2)
     with pytest.raises(Exception, match="both map to column a__b"):
         path_listing(raw, "data", payload_key="raw_json", levels=2).collect()
+
+
+def test_newest_day_in_one_file_is_dealt_to_many_tasks(spark, tmp_path):
+    text = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{part}")), 512) for part in range(8)])
+    spark.range(20000).select(F.lit("2025-05-31 06:00:00").alias("execution_date"), text.alias("data")
+                              ).coalesce(1).write.parquet(f"{tmp_path}/feed")
+    newest = filter_latest_load(spark.read.parquet(f"{tmp_path}/feed"), "execution_date")
+    dealt = newest.groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count("*").alias("documents"), F.sum(F.length("data")).alias("characters")).collect()
+    assert len(dealt) > 1
+    assert sum(r.documents for r in dealt) == 20000
+
+
+def test_fields_that_hold_objects_in_some_rows_give_text_only_elsewhere(spark):
+    docs = [{"a": 1, "b": "x", "c": {"d": {"e": 1}}}, {"a": [1], "b": 2.50, "c": {"d": "{y}"}}, {"a": "[z]", "b": None, "c": 3}]
+    rows = [(str(i), "2025-01-01", json.dumps({"k": i, "raw_json": doc})) for i, doc in enumerate(docs)]
+    out = flatten_json(_raw(spark, rows), "data", payload_key="raw_json", levels=2, max_depth=2)
+    assert sorted(tuple(r) for r in out.select("k", "a", "b", "c__d").collect()) == [
+        ("0", "1", "x", None), ("1", None, "2.5", "{y}"), ("2", "[z]", None, None)]
+    types_looked_at = out._jdf.queryExecution().analyzed().toString().count("schema_of_variant")
+    assert types_looked_at == 2
