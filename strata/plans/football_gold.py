@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.json import document, json_field, json_scalar, with_document
 from strata.functions.scalars import cast_int64, load_timestamp, safe_divide, utc_timestamp
+from strata.operators.iterative import Materializer
 from strata.operators.snapshots import filter_latest_load
 from strata.plans import football
 from strata.plans.football import (
@@ -214,18 +215,21 @@ def team_form_last_five(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.max("match_ts").alias("last_match_ts"))
 
 
-def home_away_splits(spark: SparkSession, raw_dir: str) -> DataFrame:
+def home_away_splits_of(fact: DataFrame) -> DataFrame:
     """Home and away records and goals of each team."""
-    results = team_results(match_fact(spark, raw_dir)).where(F.col("team_id").isNotNull())
+    results = team_results(fact).where(F.col("team_id").isNotNull())
     keys = ["team_id", "venue"]
     return (results.groupBy(*keys).agg(*_record(keys))
             .withColumn("points", 3 * F.col("won") + F.col("drawn"))
             .withColumn("points_per_game", safe_divide("points", "played")))
 
 
-def result_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+def home_away_splits(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return home_away_splits_of(match_fact(spark, raw_dir))
+
+
+def result_distribution_of(fact: DataFrame) -> DataFrame:
     """Share of home wins, draws and away wins per competition and season."""
-    fact = match_fact(spark, raw_dir)
     counts = fact.groupBy("competition_id", "season").agg(
         F.count(F.lit(1)).alias("matches"),
         F.count_if(F.col("result") == "HOME_TEAM").alias("home_wins"),
@@ -236,16 +240,23 @@ def result_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
                                  ("away_wins", "away_win"))])
 
 
-def goals_by_matchday(spark: SparkSession, raw_dir: str) -> DataFrame:
+def result_distribution(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return result_distribution_of(match_fact(spark, raw_dir))
+
+
+def goals_by_matchday_of(fact: DataFrame) -> DataFrame:
     """Goals per competition and matchday with the average per match."""
-    fact = match_fact(spark, raw_dir).where(F.col("matchday").isNotNull())
     total = F.col("full_time_home") + F.col("full_time_away")
-    return fact.groupBy("competition_id", "matchday").agg(
+    return fact.where(F.col("matchday").isNotNull()).groupBy("competition_id", "matchday").agg(
         F.count(F.lit(1)).alias("matches"), F.sum(total).alias("goals"),
         F.try_divide(F.sum(total).cast("double"), F.count(total).cast("double"))
         .alias("goals_per_match"))
 
 
+def goals_by_matchday(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return goals_by_matchday_of(match_fact(spark, raw_dir))
+
+
 def points_progression(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cumulative league points of each team after every matchday played."""
     fact = match_fact(spark, raw_dir).where(
@@ -352,20 +363,27 @@ def standings_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def gold_metrics_for_bi(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Build and store the gold reporting tables; returns rows per table."""
+    """Build and store the gold reporting tables; returns rows per table.
+
+    The match feed is read and deduplicated once for all of them.
+    """
+    keep = Materializer(spark, "gold_metrics")
+    matches = keep(_deduplicated(spark, raw_dir))
+    fact = matches.select(*FACT_COLUMNS)
     tables = {
-        "league_table": league_table(spark, raw_dir),
-        "home_away_splits": home_away_splits(spark, raw_dir),
-        "result_distribution": result_distribution(spark, raw_dir),
-        "goals_by_matchday": goals_by_matchday(spark, raw_dir),
+        "league_table": league_table_of(fact),
+        "home_away_splits": home_away_splits_of(fact),
+        "result_distribution": result_distribution_of(fact),
+        "goals_by_matchday": goals_by_matchday_of(fact),
         "top_scorers": top_scorers_ranking(spark, raw_dir),
-        "team_dimension": team_dimension(spark, raw_dir),
-        "match_fact": match_fact(spark, raw_dir),
+        "team_dimension": team_dimension_of(matches),
+        "match_fact": fact,
     }
     rows = []
     for name, df in tables.items():
         stored = replace_table(df, GOLD, table_name(GOLD, name))
         rows.append((GOLD, table_name(GOLD, name), stored.count()))
+    keep.close()
     return spark.createDataFrame(rows, "namespace string, table_name string, row_count bigint")
 
 

@@ -53,3 +53,21 @@ def test_league_table_and_referees(spark):
     refs = {r.referee_id: (r.matches, r.as_referee, r.competitions)
             for r in football_gold.referee_workload(spark, folder).collect()}
     assert refs == {7: (1, 1, 1), 8: (2, 0, 2)}
+
+
+def _feed_scans(spark, folder, monkeypatch, query, module):
+    reads = []
+    read = module.read_feed
+    monkeypatch.setattr(module, "read_feed", lambda s, d, name: reads.append(name) or read(s, d, name))
+    return query(spark, folder), reads
+
+
+def test_gold_tables_share_one_reading_of_the_matches(spark, monkeypatch):
+    folder = _feed(spark)
+    for name in ("football_standings", "football_top_scorers"):
+        spark.createDataFrame([], SCHEMA).write.parquet(f"{folder}/{name}.parquet")
+    report, reads = _feed_scans(spark, folder, monkeypatch, football_gold.gold_metrics_for_bi, football_gold)
+    assert reads.count("football_matches") == 1
+    assert {r.table_name.removeprefix("gld_football__"): r.row_count for r in report.collect()} == {
+        "league_table": 4, "home_away_splits": 4, "result_distribution": 2, "goals_by_matchday": 2,
+        "top_scorers": 0, "team_dimension": 3, "match_fact": 2}
