@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.iterative import connected_components, pagerank, replay_ratings
+from strata.operators.iterative import Materializer, connected_components, pagerank, replay_ratings
 from strata.operators.poisson import poisson_strengths
 from strata.plans.football_gold import match_fact, scored, team_results
 
@@ -106,9 +106,11 @@ def predict_match_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
     on, from a multinomial logistic regression trained on earlier matches.
 
     Features are each side's points and goal difference per game before
-    the cut-off; teams unseen in training get the training means.
+    the cut-off; teams unseen in training get the training means. The
+    matches are read from the feed once and kept for every step that follows.
     """
-    fact = _decided(spark, raw_dir)
+    keep = Materializer(spark, "match_outcomes")
+    fact = keep(_decided(spark, raw_dir))
     train = fact.where(F.col("match_ts") < F.lit(TRAIN_BEFORE))
     test = fact.where(F.col("match_ts") >= F.lit(TRAIN_BEFORE))
     form = team_form_features(train)
@@ -136,4 +138,4 @@ def predict_match_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
     ]).fit(with_features(train).withColumn("label", label))
     scored_test = model.transform(with_features(test))
     p = vector_to_array("probability")
-    return scored_test.select("match_id", *[p[i].alias(f"p_{o}") for i, o in enumerate(OUTCOMES)])
+    return keep.finish(scored_test.select("match_id", *[p[i].alias(f"p_{o}") for i, o in enumerate(OUTCOMES)]))

@@ -1,6 +1,7 @@
 """Rating queries over the sf0.01 match feed: held-out accuracy of the
 outcome model and the Elo query against a plain one-by-one replay."""
 
+import json
 import math
 
 import pytest
@@ -74,3 +75,17 @@ def test_poisson_strengths_zero_the_gradient_on_the_feed(spark, data_dir):
     assert grad_mu == pytest.approx(0.0, abs=1e-6)
     assert grad_home == pytest.approx(0.0, abs=1e-6)
     assert max(abs(v) for v in grad_att.values()) < 1e-6
+
+
+def test_predictions_are_kept_and_read_no_feed_again(spark, tmp_path):
+    # Made-up matches of three teams; the last two are played after the cut-off.
+    scores = [(2, 0), (1, 1), (0, 1), (3, 1), (2, 2), (0, 2), (1, 0), (1, 1)]
+    rows = [("r", "2025-05-31 06:00:00", json.dumps({"match_id": i, "season": 2024, "raw_json": {
+        "utcDate": f"2025-0{2 if i < 6 else 4}-1{i}T18:00:00Z", "status": "FINISHED", "homeTeam": {"id": i % 3},
+        "awayTeam": {"id": (i + 1) % 3}, "score": {"fullTime": {"home": home, "away": away}}}}))
+        for i, (home, away) in enumerate(scores)]
+    spark.createDataFrame(rows, "run_id string, execution_date string, data string").write.parquet(
+        f"{tmp_path}/football_matches.parquet")
+    predicted = predict_match_outcomes(spark, str(tmp_path))
+    assert predicted.inputFiles() == []
+    assert sorted(r.match_id for r in predicted.collect()) == [6, 7]
