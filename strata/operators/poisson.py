@@ -14,11 +14,11 @@ checkpoint directory and read back, so later iterations never recompute the
 match input.
 
 Each Newton iteration is then one Spark job over the pair table: it joins
-the current parameters, computes each pair's share of the objective, the
-gradient and the Hessian, and sums the shares by parameter index. Only
-those sums come back to the driver, which solves for the Newton step. Their
-size depends on the number of teams and of pairs that met, not on the
-number of matches.
+the current parameters, computes each pair's share of the objective and the
+gradient, and sums the shares by parameter index. Only those sums, one number
+per parameter, come back to the driver, which solves for the Newton step. The
+step's matrix follows from the parameters and from how often each pair met,
+which the driver reads once before the first step.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,14 +45,11 @@ def _pair_table(matches: DataFrame, home: str, away: str, home_goals: str,
 
 
 def _entries(teams: int) -> F.Column:
-    """Objective, gradient and Hessian shares of one pair of teams.
-
-    Entry (-1, -1) is the log-likelihood (without the constant factorial
-    terms), (i, -1) the gradient at parameter i and (i, j) the Fisher
-    information; the matrix is symmetric, so each pair emits one triangle
-    and the reader adds the off-diagonal entries at (j, i) too. Parameter 0
-    is mu, 1 home advantage, 2 + k the attack and 2 + teams + k the defence
-    of the team with index k.
+    """Objective and gradient shares of one pair of teams.
+
+    Entry -1 is the log-likelihood (without the constant factorial terms) and
+    entry i the gradient at parameter i. Parameter 0 is mu, 1 home advantage,
+    2 + k the attack and 2 + teams + k the defence of the team with index k.
     """
     mu, adv = F.col("mu"), F.col("adv")
     eta_h = mu + adv + F.col("att_h") - F.col("def_a")
@@ -62,22 +60,31 @@ def _entries(teams: int) -> F.Column:
     res_a = F.col("ag") - rate_a
     att_h, att_a = F.col("ih") + 2, F.col("ia") + 2
     def_h, def_a = F.col("ih") + 2 + teams, F.col("ia") + 2 + teams
-
-    def entry(i, j, v):
-        return F.struct(F.lit(i).cast("int").alias("i") if isinstance(i, int) else i.alias("i"),
-                        F.lit(j).cast("int").alias("j") if isinstance(j, int) else j.alias("j"),
-                        v.alias("v"))
-
-    out = [entry(-1, -1, F.col("hg") * eta_h - rate_h + F.col("ag") * eta_a - rate_a)]
-    for sign, idx, res in ((1, 0, res_h + res_a), (1, 1, res_h), (1, att_h, res_h),
-                           (-1, def_a, res_h), (1, att_a, res_a), (-1, def_h, res_a)):
-        out.append(entry(idx, -1, res * sign))
-    for support, rate in (([(0, 1), (1, 1), (att_h, 1), (def_a, -1)], rate_h),
-                          ([(0, 1), (att_a, 1), (def_h, -1)], rate_a)):
-        for pos, (i, si) in enumerate(support):
-            for j, sj in support[pos:]:
-                out.append(entry(i, j, rate * (si * sj)))
-    return F.array(*out)
+    shares = [(F.lit(-1), F.col("hg") * eta_h - rate_h + F.col("ag") * eta_a - rate_a),
+              (F.lit(0), res_h + res_a), (F.lit(1), res_h),
+              (att_h, res_h), (def_a, -res_h), (att_a, res_a), (def_h, -res_a)]
+    return F.array(*[F.struct(i.cast("int").alias("i"), v.alias("v")) for i, v in shares])
+
+
+def _information(home: np.ndarray, away: np.ndarray, n: np.ndarray, teams: int) -> Callable:
+    """The sparse Fisher information as a function of the parameters, from how often each pair met."""
+    # A side's attack meets the other's defence, whoever is at home.
+    met, place = np.unique(np.r_[home * teams + away, away * teams + home], return_inverse=True)
+    attack, defence = met // teams + 2, met % teams + 2 + teams
+    each = np.arange(2, 2 + 2 * teams)
+
+    def at(theta: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        at_home = n * np.exp(theta[0] + theta[1] + theta[home + 2] - theta[away + 2 + teams])
+        on_road = n * np.exp(theta[0] + theta[away + 2] - theta[home + 2 + teams])
+        rate = np.bincount(place, np.r_[at_home, on_road])
+        with_mu = np.bincount(attack, rate, 2 + 2 * teams) - np.bincount(defence, rate, 2 + 2 * teams)
+        with_home = np.bincount(home + 2, at_home, 2 + 2 * teams) - np.bincount(away + 2 + teams, at_home, 2 + 2 * teams)
+        i = np.r_[0, 1, each, 0, 0 * each, 0 * each + 1, attack]
+        j = np.r_[0, 1, each, 1, each, each, defence]
+        v = np.r_[rate.sum(), at_home.sum(), np.abs(with_mu[2:]), at_home.sum(), with_mu[2:], with_home[2:], -rate]
+        off = slice(2 + len(each), None)
+        return np.r_[i, j[off]], np.r_[j, i[off]], np.r_[v, v[off]]
+    return at
 
 
 def _solve(info_i: np.ndarray, info_j: np.ndarray, info_v: np.ndarray, grad: np.ndarray
@@ -173,13 +180,15 @@ def poisson_strengths(matches: DataFrame, *, home: str = "home", away: str = "aw
                .select("ih", "ia", "n", "hg", "ag"))
     indexed = keep(indexed)
     shares = _entries(teams)
+    met = indexed.select("ih", "ia", F.col("n").cast("int").alias("n")).toArrow()
+    information = _information(*[met.column(c).to_numpy().astype(np.int64) for c in ("ih", "ia", "n")], teams)
     penalised = np.r_[0.0, 0.0, np.ones(2 * teams)]
+    diagonal = np.arange(2, size)
 
     def evaluate(theta):
-        params = spark.createDataFrame(
-            [(k, float(theta[2 + k]), float(theta[2 + teams + k])) for k in range(teams)],
-            "k int, att double, def double")
-        rows = (indexed
+        params = spark.createDataFrame(pa.table({
+            "k": np.arange(teams, dtype=np.int32), "att": theta[2:2 + teams], "def": theta[2 + teams:]}))
+        sums = (indexed
                 .join(params.select(F.col("k").alias("ih"), F.col("att").alias("att_h"),
                                     F.col("def").alias("def_h")), "ih")
                 .join(params.select(F.col("k").alias("ia"), F.col("att").alias("att_a"),
@@ -187,23 +196,14 @@ def poisson_strengths(matches: DataFrame, *, home: str = "home", away: str = "aw
                 .withColumn("mu", F.lit(float(theta[0])))
                 .withColumn("adv", F.lit(float(theta[1])))
                 .select(F.inline(shares))
-                .groupBy("i", "j").agg(F.sum("v").alias("v"))
-                .collect())
-        arr = np.array([(r.i, r.j, r.v) for r in rows])
-        i, j, v = arr[:, 0].astype(np.int64), arr[:, 1].astype(np.int64), arr[:, 2]
-        objective = float(v[(i == -1) & (j == -1)].sum()) - penalty * float(
-            (penalised * theta ** 2).sum())
-        grad = np.zeros(size)
-        g = (i >= 0) & (j == -1)
-        np.add.at(grad, i[g], v[g])
-        grad -= 2 * penalty * penalised * theta
-        h = (i >= 0) & (j >= 0)
-        off = h & (i != j)
-        diag = np.arange(size)[penalised > 0]
-        info_i = np.r_[i[h], j[off], diag]
-        info_j = np.r_[j[h], i[off], diag]
-        info_v = np.r_[v[h], v[off], np.full(diag.shape[0], 2 * penalty)]
-        return objective, grad, (info_i, info_j, info_v)
+                .groupBy("i").agg(F.sum("v").alias("v"))
+                .toArrow())
+        by_index = np.zeros(1 + size)
+        by_index[sums.column("i").to_numpy() + 1] = sums.column("v").to_numpy()
+        objective = float(by_index[0]) - penalty * float((penalised * theta ** 2).sum())
+        grad = by_index[1:] - 2 * penalty * penalised * theta
+        i, j, v = information(theta)
+        return objective, grad, (np.r_[i, diagonal], np.r_[j, diagonal], np.r_[v, np.full(2 * teams, 2 * penalty)])
 
     theta = _maximise(evaluate, theta, tol, max_iter)
 

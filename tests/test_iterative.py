@@ -113,6 +113,26 @@ def test_poisson_strengths_of_an_empty_input(spark):
     assert poisson_strengths(df).count() == 0
 
 
+def test_poisson_steps_fetch_one_number_per_parameter(spark, monkeypatch):
+    teams, fetched = 24, []
+    # Invented results: every team meets every other one at home.
+    matches = spark.createDataFrame([(h, a, (h + a) % 4, (h * a) % 3) for h in range(teams) for a in range(teams) if h != a],
+                                    "home long, away long, home_goals int, away_goals int")
+
+    def counted(fetch):
+        def run(df):
+            result = fetch(df)
+            fetched.append(len(result))
+            return result
+        return run
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(type(matches), name, counted(getattr(type(matches), name)))
+    poisson_strengths(matches)
+    # Only the table of who met whom is longer than the parameters, and it comes once.
+    assert [n for n in fetched if n > 2 * teams + 3] == [teams * (teams - 1)]
+
+
 def test_each_state_is_computed_once_and_scratch_is_removed(spark):
     keep = Materializer(spark, "cleanup_check")
     calls = spark.sparkContext.accumulator(0)
