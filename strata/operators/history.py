@@ -148,7 +148,7 @@ def field_changes(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: str, na
     """
     obs = collapse_repeats(df.repartition(*keys), keys, ts, tiebreak, [values])
     order = Window.partitionBy(*keys).orderBy(F.col(ts), F.col(tiebreak))
-    fields = F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("path"), F.col("__old").alias("old_value"),
+    fields = F.arrays_zip(F.array(*[F.lit(n) for n in names]).cast("array<string>").alias("path"), F.col("__old").alias("old_value"),
                           F.col(values).alias("new_value"))
     return (obs.withColumn("__old", F.lag(values).over(order)).where(F.col("__old").isNotNull())
             .select(*keys, ts, tiebreak, F.inline(F.filter(fields, lambda f: ~f["old_value"].eqNullSafe(f["new_value"])))))

@@ -38,6 +38,25 @@ def test_field_changes_follow_load_time(spark, tmp_path):
         (1, last, "c", "x.y", "q", "p"), (1, last, "c", "x.deep.er.est", "true", None)], key=str)
 
 
+def test_field_changes_read_each_field_once(spark, tmp_path, capsys):
+    write(spark, tmp_path, "football_matches", [
+        (run, f"2025-01-0{day} 06:00:00", {"match_id": 1, "raw_json": {"status": run, "tags": [{"name": run}], "empty": None}})
+        for day, run in enumerate("ab", 1)])
+    changes = football_history.match_field_changes(spark, str(tmp_path))
+    assert [(r.path, r.old_value, r.new_value) for r in changes.collect()] == [("status", "a", "b")]
+    changes.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert [plan.count(f'["{key}"]') for key in ("status", "tags", "empty")] == [1, 0, 0]
+
+
+@pytest.mark.parametrize("payload", [{}, {"tags": [1]}, {"score": None}, {"score": {}}, None])
+def test_no_field_changes_without_values(spark, tmp_path, payload):
+    write(spark, tmp_path, "football_matches", [
+        (run, f"2025-01-0{day} 06:00:00", {"match_id": 1, "raw_json": payload}) for day, run in enumerate("ab", 1)])
+    changes = football_history.match_field_changes(spark, str(tmp_path))
+    assert changes.collect() == [] and dict(changes.dtypes)["path"] == "string"
+
+
 def test_field_changes_shuffle_each_observation_once(spark, capsys):
     seen = spark.createDataFrame([(1, "2025-01-01", "a", ["x"]), (1, "2025-01-02", "b", ["y"]), (1, "2025-01-02", "b", ["y"])],
                                  "match_id long, day string, run_id string, known array<string>")
