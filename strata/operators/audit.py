quarantine_invalid_documents: parse each document once for both tables

Symptom: quarantine_invalid_documents reads every feed four times and parses all documents twice.
Evidence: the quarantine table, the search for columns, the search for the newest day and the flattening each scanned the feed: 4,645,089 rows read for 1.16 million rows of input.
Fix: one scan parses the documents. Until both tables are stored, the executors' disks keep the invalid rows and, of valid documents, only the shape. The searches for columns and for the newest day read that. bronze_teams_quarantined does the same. Whether a payload is an object is told without copying its values.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1686 -> 1067 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.50 GB, longest task 60 -> 48 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8917 -> 5114 s, shuffle 2.10 -> 2.10 GB, spill 1.42 -> 1.42 GB, read 22.72 -> 15.81 GB, longest task 75 -> 58 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1601 -> 1154 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.50 GB, longest task 56 -> 57 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.json import document, json_field, with_document
+from strata.operators.discovery import as_object
 from strata.operators.snapshots import day_of
 
 
@@ -72,7 +73,7 @@ def newest_load(df: DataFrame, run_col: str, loaded_at: str) -> DataFrame:
 
 def has_payload(doc: Column, payload_key: str) -> Column:
     """Whether a parsed document can be flattened: an object with an object under the payload key."""
-    return json_field(doc, [payload_key]).try_cast("map<string,variant>").isNotNull()
+    return as_object(json_field(doc, [payload_key])).isNotNull()
 
 
 def split_invalid(df: DataFrame, doc_col: str, payload_key: str) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ distinct paths; only that small set ever reaches the driver.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,9 +83,20 @@ def shape_nodes(shape: Column, *, payload_key: str | None = None, max_depth: int
     return F.udf(nodes, _NODES)(shape)
 
 
-def _nodes(parsed: DataFrame, keep: Sequence[str], **kwargs) -> DataFrame:
-    """Nodes of the distinct shapes of parsed documents (``__doc``), and how many documents have each shape."""
-    shapes = parsed.groupBy(*keep, F.schema_of_variant("__doc").alias("__shape")).agg(F.count("*").alias("documents"))
+def with_shapes(df: DataFrame, column: str, qualifies: Callable[[Column], Column]) -> DataFrame:
+    """The rows of ``df`` with the ``shape`` of each document that ``qualifies``, a predicate on the parsed document.
+
+    Such a document is NULL in ``column``: what is left of its row is small and
+    repeats, so it costs little to store. Other rows are unchanged, with a NULL shape.
+    """
+    doc = F.col("__doc")
+    shaped = with_document(df, column, keep=df.columns).withColumn("shape", F.when(qualifies(doc), F.schema_of_variant(doc)))
+    return shaped.drop("__doc").withColumn(column, F.when(F.col("shape").isNull(), F.col(column)))
+
+
+def _nodes(documents: DataFrame, shape: Column, keep: Sequence[str], **kwargs) -> DataFrame:
+    """Nodes of the distinct shapes of documents, and how many documents have each shape."""
+    shapes = documents.groupBy(*keep, shape.alias("__shape")).agg(F.count("*").alias("documents"))
     return (shapes.select(*keep, "documents", F.explode(shape_nodes(F.col("__shape"), **kwargs)).alias("n"))
             .select(*keep, "n.part", "n.path", "n.depth", "n.branch", "n.kind", "documents"))
 
@@ -97,14 +108,14 @@ def explode_nodes(df: DataFrame, column: str, *, keep: Sequence[str] = (), **kwa
     documents, the number of rows with that shape. Without ``max_depth`` every
     document is walked to its end.
     """
-    return _nodes(with_document(df, column, keep=keep), keep, **kwargs)
+    return _nodes(with_document(df, column, keep=keep), F.schema_of_variant("__doc"), keep, **kwargs)
 
 
 def discover_paths(df: DataFrame, column: str, *, payload_key: str | None = None,
                    where=None, ignore: Iterable[str] = (),
                    levels: int = 1, max_depth: int | None = None,
                    sample_rows: int | None = None,
-                   with_envelope: bool = True) -> DataFrame:
+                   with_envelope: bool = True, shapes: DataFrame | None = None) -> DataFrame:
     """Distinct paths that flattening at ``levels`` turns into columns.
 
     Returns ``part`` (0 envelope, 1 payload), ``path`` (array of keys),
@@ -117,20 +128,25 @@ def discover_paths(df: DataFrame, column: str, *, payload_key: str | None = None
     ``max_depth`` ends the walk, so objects at that depth are leaves.
     ``where`` (a predicate on the input columns, or a function of the parsed
     document) restricts the rows looked at; ``sample_rows`` looks at only
-    that many of them (the cheap mode, which can miss keys).
+    that many of them (the cheap mode, which can miss keys). ``shapes``, the
+    result of ``with_shapes`` for the same rows and predicate, is read instead
+    of ``df``.
     """
     if levels < 1:
         raise ValueError("levels must be at least 1")
     if levels == 1:
         max_depth = 1
     expanded = F.col("is_object") & (F.col("part") == PAYLOAD) & (F.col("depth") < min(levels, max_depth or levels))
-    if callable(where):
+    shape = F.schema_of_variant("__doc")
+    if shapes is not None:
+        src, shape = shapes.where("shape is not null"), F.col("shape")
+    elif callable(where):
         src = with_document(df, column).where(where(F.col("__doc")))
     else:
         src = with_document(df if where is None else df.where(where), column)
     if sample_rows is not None:
         src = src.limit(sample_rows)
-    nodes = _nodes(src, (), payload_key=payload_key, max_depth=max_depth,
+    nodes = _nodes(src, shape, (), payload_key=payload_key, max_depth=max_depth,
                    ignore=tuple(ignore), with_envelope=with_envelope)
     return (nodes.groupBy("part", "path")
             .agg(F.max("depth").alias("depth"), F.max("branch").alias("is_object"),

@@ -77,7 +77,8 @@ def flatten_json(df: DataFrame, column: str, *, payload_key: str | None = None,
                  ignore: Iterable[str] = (), levels: int = 1, max_depth: int | None = None,
                  latest_by: str | None = None,
                  paths: Sequence[str | Sequence[str]] | None = None,
-                 sample_rows: int | None = None, max_paths: int | None = None) -> DataFrame:
+                 sample_rows: int | None = None, max_paths: int | None = None,
+                 shapes: DataFrame | None = None) -> DataFrame:
     """Flatten the JSON documents in ``column`` into string columns.
 
     - ``payload_key``: the documents are envelopes; their other top-level
@@ -96,11 +97,13 @@ def flatten_json(df: DataFrame, column: str, *, payload_key: str | None = None,
       columns and ``ignore``.
     - ``sample_rows``: discover from that many qualifying rows only.
     - ``max_paths``: fail if discovery finds more paths than this.
+    - ``shapes``: ``with_shapes`` of the same input and ``where``, if stored
+      already; discovery and the search for the newest day read it instead.
 
     Discovery runs over all qualifying rows before the day filter, so a day
     with no qualifying rows still yields every column.
     """
-    selected = df if latest_by is None else filter_latest_load(df, latest_by)
+    selected = df if latest_by is None else filter_latest_load(df, latest_by, shapes)
     doc_where = where if callable(where) else None
     if where is not None and doc_where is None:
         selected = selected.where(where)
@@ -109,7 +112,7 @@ def flatten_json(df: DataFrame, column: str, *, payload_key: str | None = None,
                              payload_key=payload_key, keep=keep, doc_where=doc_where)
     found = discover_paths(df, column, payload_key=payload_key, where=where,
                            ignore=ignore, levels=levels, max_depth=max_depth,
-                           sample_rows=sample_rows)
+                           sample_rows=sample_rows, shapes=shapes)
     envelope, payload, scalars = collect_paths(found, max_paths)
     return project_paths(selected, column, payload, payload_key=payload_key,
                          envelope_paths=envelope, keep=keep, doc_where=doc_where,

@@ -18,7 +18,7 @@ def latest_day(df: DataFrame, column: str) -> DataFrame:
     return df.select(F.max(day_of(df, column)).alias("latest_day"))
 
 
-def filter_latest_load(df: DataFrame, column: str) -> DataFrame:
+def filter_latest_load(df: DataFrame, column: str, loads: DataFrame | None = None) -> DataFrame:
     """Keep every row whose load day is the newest one in ``df``.
 
     The maximum is taken over the whole input, before any other predicate,
@@ -26,7 +26,8 @@ def filter_latest_load(df: DataFrame, column: str) -> DataFrame:
     is pruned to one partition. Rows with unreadable dates never match, and
     several loads on the newest day all survive. One day's rows tend to lie
     in few files, so they are dealt evenly to all tasks for the work that
-    follows.
+    follows. ``loads``, if given, holds ``column`` of all rows of ``df`` and is
+    cheaper to read.
     """
-    newest = latest_day(df, column).scalar()
+    newest = latest_day(df if loads is None else loads, column).scalar()
     return df.where(day_of(df, column) == newest).hint("rebalance")

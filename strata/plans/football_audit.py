@@ -7,6 +7,7 @@ from __future__ import annotations
 from functools import reduce
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -16,6 +17,7 @@ from strata.functions.scalars import cast_int64
 from strata.operators.audit import (
     has_payload, missing_days, newest_load, reload_days, run_audit, split_invalid,
 )
+from strata.operators.discovery import with_shapes
 from strata.operators.flatten import flatten_json
 from strata.plans.football import (
     BRONZE, DOC, FEEDS, LEVELS, LOADED_AT, MATCHES, PASS_THROUGH, PAYLOAD, STANDINGS, TEAMS,
@@ -64,34 +66,45 @@ def quarantine_feed(raw: DataFrame, feed: str) -> DataFrame:
     return replace_table(rows, QUARANTINE, table_name(QUARANTINE, feed.removeprefix("football_")))
 
 
-def bronze_from_valid(raw: DataFrame, feed: str) -> DataFrame:
+def bronze_from_valid(raw: DataFrame, feed: str, shapes: DataFrame | None = None) -> DataFrame:
     """Flatten and store the valid rows of a feed's newest load day.
 
     The newest day is taken over all rows, invalid ones included, so a day
-    that brought nothing valid gives an empty table.
+    that brought nothing valid gives an empty table. ``shapes`` are those of
+    the valid documents, if stored already.
     """
     valid = flatten_json(raw, DOC, payload_key=PAYLOAD, keep=PASS_THROUGH, levels=LEVELS, max_depth=LEVELS,
-                         where=lambda doc: has_payload(doc, PAYLOAD), latest_by=LOADED_AT)
+                         where=lambda doc: has_payload(doc, PAYLOAD), latest_by=LOADED_AT, shapes=shapes)
     return replace_table(valid, BRONZE, table_name(BRONZE, f"{feed.removeprefix('football_')}_valid"))
 
 
+def separate_invalid(raw: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+    """Quarantine a feed's invalid rows and flatten its valid ones; returns both stored tables.
+
+    All documents are parsed once, for both. Until both tables are stored, the
+    executors' disks keep the invalid rows and the shapes of valid documents.
+    """
+    checked = with_shapes(raw, DOC, lambda doc: has_payload(doc, PAYLOAD)).persist(StorageLevel.DISK_ONLY)
+    try:
+        invalid = checked.where("shape is null").select(*raw.columns)
+        return quarantine_feed(invalid, feed), bronze_from_valid(raw, feed, checked)
+    finally:
+        checked.unpersist()
+
+
 def bronze_teams_quarantined(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Team details of the newest day from valid rows; invalid rows are stored aside."""
     raw = read_feed(configure(spark), raw_dir, TEAMS)
-    quarantine_feed(raw, TEAMS)
-    return bronze_from_valid(raw, TEAMS)
+    _, valid = separate_invalid(raw, TEAMS)
+    return valid
 
 
 def quarantine_invalid_documents(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Quarantine every feed's invalid documents and return them; the valid
     rows of each feed are flattened and stored."""
     configure(spark)
-    stored = []
-    for feed in FEEDS:
-        raw = read_feed(spark, raw_dir, feed)
-        stored.append(quarantine_feed(raw, feed))
-        bronze_from_valid(raw, feed)
-    return reduce(DataFrame.unionByName, stored)
+    stored = [separate_invalid(read_feed(spark, raw_dir, feed), feed) for feed in FEEDS]
+    return reduce(DataFrame.unionByName, [invalid for invalid, _ in stored])
 
 
 @F.pandas_udf(StringType())
